@@ -41,7 +41,7 @@ def lenient_float(c: Column | str) -> Column:
     ``NaN`` and ``Infinity`` are accepted, anything unparseable gives NULL,
     so ``'7.3'`` becomes 7.300000190734863 and ``'7,3'`` NULL.
     """
-    return F.trim(_col(c), " \t\r\n").try_cast("float").cast("double")
+    return F.trim(_col(c), F.lit(" \t\r\n")).try_cast("float").cast("double")
 
 
 def payload_text(c: Column | str) -> Column:

@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans import cast, exports, feeds, integrity, movies, people
+from reelhouse.plans.load import load_batch as load_exports
+from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
+from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
-from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds
+from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stream_feed, stream_feeds
+from reelhouse.sources.warehouse import create_tables, read_warehouse_table, table_location
+from reelhouse.streaming import reports
+from reelhouse.streaming.ingest import read_ingested, start_ingest
+from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
+from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 
 
 # -- inputs -----------------------------------------------------------------
@@ -274,3 +282,99 @@ def late_record_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_feed_records(spark: SparkSession, root: str) -> DataFrame:
     return feeds.quarantine_feed_records(read_feeds(spark, root))
+
+
+
+# -- stream ingests and stream reports ------------------------------------------
+#
+# These jobs drain the staged feeds with an ``availableNow`` trigger into a
+# fresh folder under the shared checkpoint folder, then read the result back.
+# Live deployments start the same queries on Kafka with a processing-time
+# trigger (``streaming.ingest.start_ingest`` with ``read_topic``).
+
+def _ingest(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    base = run_dir(spark, f"ingest-{spec.table}")
+    warehouse = f"{base}/warehouse"
+    create_tables(spark, warehouse, (spec.table,))
+    records = stream_feed(spark, feed_table_path(root, spec.topic))
+    drain(start_ingest(records, spec, warehouse, f"{base}/checkpoint", available_now=True))
+    return read_ingested(spark, warehouse, spec)
+
+
+def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the movie feed into the movies table; rows with a usable score."""
+    return _ingest(spark, root, MOVIES)
+
+
+def ingest_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the role feed into the roles table; rows with a role field."""
+    return _ingest(spark, root, ROLES)
+
+
+def ingest_movie_directors(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the movie-director links into movies_directors; rows with a director."""
+    return _ingest(spark, root, MOVIE_DIRECTORS)
+
+
+def _drain_report(spark: SparkSession, name: str, sdf: DataFrame, output_mode: str, transform=None) -> DataFrame:
+    base = run_dir(spark, name)
+    out = f"{base}/result"
+    drain(stream_to_folder(sdf, out, f"{base}/checkpoint", output_mode=output_mode, transform=transform))
+    if output_mode == "complete":
+        return spark.read.parquet(out)
+    return read_batches(spark, out, sdf.schema if transform is None else transform(sdf).schema)
+
+
+def windowed_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per topic in 15-minute windows, counted over the three feed streams."""
+    return _drain_report(spark, "windowed-counts", reports.windowed_record_counts(stream_feeds(spark, root)), "complete")
+
+
+def sliding_score_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean incoming movie score over one-hour windows sliding every 15 minutes."""
+    sdf = reports.sliding_score_average(stream_feed(spark, feed_table_path(root, "movies")))
+    return _drain_report(spark, "sliding-scores", sdf, "complete")
+
+
+def feed_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Producer activity sessions per topic partition, split at five silent minutes."""
+    return _drain_report(spark, "feed-sessions", reports.feed_activity_sessions(stream_feeds(spark, root)), "complete")
+
+
+def daily_top_movies_by_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, the ten movies with the most role records in the stream."""
+    sdf = reports.role_records_per_day(stream_feed(spark, feed_table_path(root, "roles")))
+    return _drain_report(spark, "daily-top", sdf, "complete", transform=reports.top_movies_per_day)
+
+
+def dedupe_role_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream roles into the roles table, dropping producer redeliveries."""
+    base = run_dir(spark, "dedupe-roles")
+    warehouse = f"{base}/warehouse"
+    create_tables(spark, warehouse, ("roles",))
+    sdf = reports.dedupe_roles(stream_feed(spark, feed_table_path(root, "roles")))
+    drain(stream_to_folder(sdf.to(table_schema("roles")), table_location(warehouse, "roles"), f"{base}/checkpoint"))
+    return read_ingested(spark, warehouse, ROLES)
+
+
+def stream_roles_with_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed role rows enriched with the actor's name and gender class."""
+    sdf = reports.roles_with_actors(stream_feed(spark, feed_table_path(root, "roles")), actor_records(spark, root))
+    return _drain_report(spark, "roles-with-actors", sdf, "append")
+
+
+def stream_movie_director_join(spark: SparkSession, root: str) -> DataFrame:
+    """Movie and director-link records joined on id when produced within an hour of each other."""
+    sdf = reports.movie_director_join(
+        stream_feed(spark, feed_table_path(root, "movies")), stream_feed(spark, feed_table_path(root, "directors"))
+    )
+    return _drain_report(spark, "movie-director-join", sdf, "append")
+
+
+def upsert_movies_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the movie stream into a table keyed by id; returns the table after draining."""
+    base = run_dir(spark, "movie-upsert")
+    table = f"{base}/movies_by_id"
+    records = stream_feed(spark, feed_table_path(root, "movies"))
+    drain(start_movie_upsert(records, table, f"{base}/checkpoint", available_now=True))
+    return read_movie_table(spark, table)
