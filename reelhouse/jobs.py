@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import cast, exports, feeds, integrity, movies, people
+from reelhouse.operators.sampling import bernoulli_sample
+from reelhouse.plans import cast, exports, feeds, graphs, integrity, models, movies, people
 from reelhouse.plans.load import load_batch as load_exports
 from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
 from reelhouse.session import run_dir
@@ -378,3 +379,46 @@ def upsert_movies_table(spark: SparkSession, root: str) -> DataFrame:
     records = stream_feed(spark, feed_table_path(root, "movies"))
     drain(start_movie_upsert(records, table, f"{base}/checkpoint", available_now=True))
     return read_movie_table(spark, table)
+
+
+# -- graph analyses -------------------------------------------------------------
+
+def costar_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.costar_components(cast_pairs(spark, root))
+
+
+def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.degrees_of_separation(cast_pairs(spark, root))
+
+
+def actor_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.actor_pagerank(cast_pairs(spark, root))
+
+
+# -- learned models and sampling ------------------------------------------------
+
+def predict_missing_gender(spark: SparkSession, root: str) -> DataFrame:
+    return models.predict_missing_gender(directors_export(spark, root), actors_export(spark, root))
+
+
+def movie_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.movie_score_model(
+        movie_state(spark, root), canonical_genres(spark, root), cast.cast_size_per_movie(role_records(spark, root))
+    )
+
+
+def movie_genre_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.movie_genre_clusters(
+        movie_state(spark, root), canonical_genres(spark, root), cast.cast_size_per_movie(role_records(spark, root))
+    )
+
+
+def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    pairs = cast_pairs(spark, root)
+    return models.actor_recommendations(pairs, director_links(spark, root), cast.co_star_pairs(pairs))
+
+
+def stratified_movie_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A one-percent Bernoulli sample of (genre, movie) pairs, decided per pair by a seeded hash."""
+    pairs = canonical_genres(spark, root).select("genre", "id")
+    return bernoulli_sample(pairs, fraction, seed, ["genre", "id"])

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans.exports import female_count, female_people, movie_genres
+from reelhouse.schemas import FEEDS, TABLE_DDL
 from reelhouse.sources.exports import read_csv
-from reelhouse.sources.warehouse import append_table
+from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table
+from reelhouse.streaming.ingest import start_ingest
+from reelhouse.streaming.sinks import drain
 
 LOAD_ORDER = ("directors", "actors", "movies_genres", "female_count")
 
@@ -64,3 +67,38 @@ def publish_lines(spark: SparkSession, path: str, sink: str, *, kafka: dict[str,
         return records
     records.write.mode("errorifexists").parquet(sink)
     return spark.read.parquet(sink)
+
+
+def run_all_loads(
+    spark: SparkSession,
+    directors_csv: str,
+    actors_csv: str,
+    genres_csv: str,
+    feeds: dict[str, DataFrame],
+    warehouse: str,
+    checkpoints: str,
+    *,
+    available_now: bool = True,
+) -> DataFrame:
+    """Create the seven tables, run the batch load, then the three stream ingests.
+
+    ``feeds`` maps topic ('movies', 'roles', 'directors') to a record
+    stream.  With ``available_now`` the streams drain their backlog and
+    stop; a failing stream stops the others and fails the run.  Returns
+    ``table_name, rows`` for every table afterwards.
+    """
+    create_tables(spark, warehouse)
+    load_batch(spark, directors_csv, actors_csv, genres_csv, warehouse)
+    running = [
+        start_ingest(feeds[topic], spec, warehouse, f"{checkpoints}/{spec.table}", available_now=available_now)
+        for topic, spec in FEEDS.items()
+    ]
+    try:
+        for query in running:
+            drain(query)
+    finally:
+        for query in running:
+            if query.isActive:
+                query.stop()
+    counts = [(name, read_warehouse_table(spark, warehouse, name).count()) for name in TABLE_DDL]
+    return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
