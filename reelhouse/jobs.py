@@ -229,6 +229,12 @@ def heavy_hitter_roles(spark: SparkSession, root: str) -> DataFrame:
     return cast.heavy_hitter_roles(role_records(spark, root))
 
 
+def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return cast.movie_profiles(
+        movie_state(spark, root), canonical_genres(spark, root), director_links(spark, root), cast_pairs(spark, root)
+    )
+
+
 def movie_director_pairs(spark: SparkSession, root: str) -> DataFrame:
     return director_links(spark, root)
 

@@ -176,3 +176,25 @@ def heavy_hitter_roles(role_records: DataFrame, phi: float = 0.01) -> DataFrame:
     counts = roles.groupBy("role").agg(F.count(F.lit(1)).alias("estimated_count"))
     total = counts.agg(F.sum("estimated_count")).scalar()
     return counts.where(F.col("estimated_count") >= F.lit(phi) * total)
+
+
+def movie_profiles(state: DataFrame, genres: DataFrame, links: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One nested record per current movie: fields, sorted genres and director ids, cast size.
+
+    Each side is first aggregated to one row per movie id (lists of a few
+    genres and directors; the cast only as a count), then joined to the
+    state, so no movie's cast is ever gathered into a list.
+    """
+    g = genres.groupBy("id").agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+    d = links.groupBy("id").agg(F.sort_array(F.collect_set("director_id")).alias("director_ids"))
+    c = cast_sizes(pairs).withColumnRenamed("distinct_actors", "cast_size")
+    out = state.select("id", "title", "year", "score").join(g, "id", "left").join(d, "id", "left").join(c, "id", "left")
+    return out.select(
+        "id",
+        "title",
+        "year",
+        "score",
+        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
+        F.coalesce("director_ids", F.array().cast("array<bigint>")).alias("director_ids"),
+        F.coalesce("cast_size", F.lit(0).cast("bigint")).alias("cast_size"),
+    )
