@@ -132,21 +132,27 @@ def movie_genre_clusters(state: DataFrame, genres: DataFrame, cast_sizes: DataFr
     )
 
 
-def actor_recommendations(pairs: DataFrame, links: DataFrame, co_stars: DataFrame, k: int = 10) -> DataFrame:
-    """Suggest to each director the actors most connected to the actors they already cast.
-
-    score(director, actor) sums the shared movies between the candidate and
-    each of the director's past actors (co-star counts of casts up to the
-    co-star cap); past collaborators are excluded.  The ``k`` best per
-    director, ties to the smaller actor id, with a per-task group limit
-    ahead of the shuffle.
+def actor_recommendations(
+    pairs: DataFrame, links: DataFrame, co_stars: DataFrame, k: int = 10, neighbours: int = 20
+) -> DataFrame:
+    """Suggest to each director actors similar to the actors they already cast.
+
+    Item-to-item collaborative filtering on the co-star graph: each actor's
+    ``neighbours`` nearest co-stars (most shared movies, ties to the smaller
+    id) form its neighbourhood, and a candidate's score for a director sums
+    the shared movies with the director's past actors whose neighbourhood
+    holds it.  Past collaborators are excluded and the ``k`` best per
+    director are kept.  Work grows with the director's cast times
+    ``neighbours``, never with the square of a cast.
     """
     worked = pairs.join(links.select("id", "director_id"), "id").select("director_id", "actor_id").distinct()
     both_ways = co_stars.select(
         F.col("actor_a").alias("actor_id"), F.col("actor_b").alias("candidate"), "shared_movies"
     ).unionByName(co_stars.select(F.col("actor_b").alias("actor_id"), F.col("actor_a").alias("candidate"), "shared_movies"))
+    nearest = Window.partitionBy("actor_id").orderBy(F.desc("shared_movies"), F.asc("candidate"))
+    knn = both_ways.withColumn("r", F.row_number().over(nearest)).where(F.col("r") <= neighbours).drop("r")
     scored = (
-        worked.join(both_ways, "actor_id")
+        worked.join(knn, "actor_id")
         .groupBy("director_id", "candidate")
         .agg(F.sum("shared_movies").alias("score"), F.count(F.lit(1)).alias("via_actors"))
     )
