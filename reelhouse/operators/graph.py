@@ -95,9 +95,9 @@ def bipartite_hops(edges: DataFrame, source, checkpoint_every: int = 3) -> DataF
 def bipartite_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 2e-5,
     max_iterations: int = 200,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 4,
 ) -> tuple[DataFrame, DataFrame]:
     """PageRank over all nodes of the undirected bipartite graph.
 
@@ -106,34 +106,58 @@ def bipartite_pagerank(
     node has an edge, so no rank leaks and ranks sum to 1.  One pass
     updates the right ranks from the left ones and then the left ranks
     from the new right ones (same fixed point, half the passes of a
-    synchronous update).  Stops when no rank moves by more than
-    ``tolerance`` relative.  Returns ``(left ranks, right ranks)`` with
-    columns ``left, rank`` and ``right, rank``.
+    synchronous update, contraction ``damping ** 2`` per pass).  It stops
+    when no rank moves by more than ``tolerance`` relative in a pass, which
+    leaves every rank within about ``2.6 * tolerance`` of the fixed point.
+
+    The edge list is kept in two copies, hash-partitioned by each endpoint,
+    and every per-node table is aggregated into the same partitioning, so a
+    pass shuffles only partially summed rank shares, never the edges.
+    Returns ``(left ranks, right ranks)`` with columns ``left, rank`` and
+    ``right, rank``.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = _prepare(edges)
-    left = edges.groupBy("left").agg(F.count(F.lit(1)).alias("degree"))
-    right = edges.groupBy("right").agg(F.count(F.lit(1)).alias("degree"))
+    by_left = edges.repartition(parts, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    by_right = edges.repartition(parts, "right").persist(StorageLevel.MEMORY_AND_DISK)
+    left = by_left.groupBy("left").agg(F.count(F.lit(1)).alias("degree"))
+    right = by_right.groupBy("right").agg(F.count(F.lit(1)).alias("degree"))
     n = left.count() + right.count()
+    m = edges.count()
     base = (1.0 - damping) / n
-    left = left.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    right = right.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    # An undirected random walk settles at degree / (2 * edges); mixed with the
+    # teleport term this starts close to the damped fixed point.
+    start = F.lit(base) + F.lit(damping) * F.col("degree") / F.lit(2.0 * m)
+    left = left.withColumn("rank", start).checkpoint(eager=True)
+    right = right.withColumn("rank", start).checkpoint(eager=True)
 
-    def spread(ranks: DataFrame, key: str, other: str, degrees: DataFrame) -> DataFrame:
+    def spread(ranks: DataFrame, key: str, other: str, edge_copy: DataFrame, degrees: DataFrame) -> DataFrame:
         share = ranks.select(key, (F.col("rank") / F.col("degree")).alias("share"))
-        summed = edges.join(share, key).groupBy(other).agg(F.sum("share").alias("incoming"))
+        summed = edge_copy.join(share, key).groupBy(other).agg(F.sum("share").alias("incoming"))
         return degrees.join(summed, other).select(
             other, "degree", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank")
         )
 
+    kept: list[DataFrame] = []
     for i in range(1, max_iterations + 1):
-        new_right = _materialise(spread(left, "left", "right", right.select("right", "degree")), i, checkpoint_every)
-        new_left = _materialise(spread(new_right, "right", "left", left.select("left", "degree")), i, checkpoint_every)
+        new_right = spread(left, "left", "right", by_left, right.select("right", "degree"))
+        new_right = new_right.persist(StorageLevel.MEMORY_AND_DISK)
+        new_left = spread(new_right, "right", "left", by_right, left.select("left", "degree"))
+        if i % checkpoint_every == 0:
+            new_right = new_right.checkpoint(eager=True)
+            new_left = new_left.checkpoint(eager=True)
+        else:
+            new_left = new_left.persist(StorageLevel.MEMORY_AND_DISK)
         delta = (
             new_left.alias("n")
             .join(left.alias("o"), "left")
             .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")))
             .first()[0]
         )
+        for old in kept:
+            old.unpersist()
+        kept = [new_left, new_right]
         left, right = new_left, new_right
         if delta is not None and delta < tolerance:
             break

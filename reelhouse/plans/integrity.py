@@ -19,9 +19,13 @@ def role_rows(role_records: DataFrame) -> DataFrame:
 
 
 def roles_without_movie(role_records: DataFrame, state: DataFrame) -> DataFrame:
-    """Movie ids with role rows but no movie state, with their role row count."""
-    dangling = role_rows(role_records).join(state.select("id"), "id", "left_anti")
-    return dangling.groupBy("id").agg(F.count(F.lit(1)).alias("role_records"))
+    """Movie ids with role rows but no movie state, with their role row count.
+
+    Role rows are counted per movie first (a partial aggregate), so the
+    anti-join sees one row per movie and the crowded title is no skew.
+    """
+    per_movie = role_rows(role_records).groupBy("id").agg(F.count(F.lit(1)).alias("role_records"))
+    return per_movie.join(state.select("id"), "id", "left_anti")
 
 
 def movies_without_director(state: DataFrame, links: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def reference_check_summary(
     movie_ids = state.select("id")
 
     def distinct_missing(ids: DataFrame, col: str, known: DataFrame) -> DataFrame:
-        return ids.select(F.col(col).alias("id")).join(known, "id", "left_anti").agg(F.count_distinct("id").alias("n"))
+        distinct_ids = ids.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
+        return distinct_ids.join(known, "id", "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
     checks = {
         "role_movie": distinct_missing(role_rows(role_records), "id", movie_ids),

@@ -129,20 +129,31 @@ def score_histogram(state: DataFrame) -> DataFrame:
     )
 
 
-def score_percentiles_by_genre(state: DataFrame, genres: DataFrame) -> DataFrame:
-    """Exact quartiles of finite scores per genre.
+def exact_quantiles(values: DataFrame, group: str, value: str, fractions: dict[str, tuple[int, int]]) -> DataFrame:
+    """Exact p-quantiles per group: the smallest value with at least a fraction p at or below it.
 
-    The p-quantile is the smallest score with at least a fraction p of the
-    scores at or below it, i.e. ``percentile_disc``; Spark computes it per
-    genre with a sort-based aggregate.
+    Values are first counted per (group, value), so a group holding a third
+    of all rows shrinks to one row per distinct value before any window
+    runs; the running count over those rows then locates each quantile.
+    Fractions are given as (numerator, denominator) to compare in integers.
     """
-    scores = genre_scores(state, genres)
-    return scores.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("movies"),
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY score)").alias("p25"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY score)").alias("p50"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY score)").alias("p75"),
+    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy(group)
+    cum = hist.select(
+        group, value, F.sum("n").over(upto).alias("cum"), F.sum("n").over(everything).alias("total")
     )
+    picks = [
+        F.min(F.when(F.col("cum") * den >= F.col("total") * num, F.col(value))).alias(name)
+        for name, (num, den) in fractions.items()
+    ]
+    return cum.groupBy(group).agg(F.max("total").alias("movies"), *picks)
+
+
+def score_percentiles_by_genre(state: DataFrame, genres: DataFrame) -> DataFrame:
+    """Exact quartiles of finite scores per genre (the ``percentile_disc`` definition)."""
+    scores = genre_scores(state, genres)
+    return exact_quantiles(scores, "genre", "score", {"p25": (1, 4), "p50": (1, 2), "p75": (3, 4)})
 
 
 def approx_score_quantiles(state: DataFrame, genres: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -206,22 +217,26 @@ def movie_corrections(movie_records: DataFrame) -> DataFrame:
 
     ``first_score``/``last_score`` are the scores of the oldest and newest
     records in the state's order (offset within a partition; timestamp,
-    partition, offset across partitions).
+    partition, offset across partitions).  Versions are counted as distinct
+    (id, version) rows first, so a movie re-sent a billion times is spread
+    over many tasks; the oldest and newest picks are partial ``min``/``max``.
     """
     cands = movie_candidates(movie_records)
     per_partition = cands.groupBy("id", "partition").agg(
         F.max(F.struct("offset", "timestamp", "score")).alias("hi"),
         F.min(F.struct("offset", "timestamp", "score")).alias("lo"),
-        F.collect_set(F.struct("title", "year", "score", "genre_id")).alias("versions"),
     )
     hi = F.struct(F.col("hi.timestamp"), F.col("partition"), F.col("hi.offset"), F.col("hi.score").alias("score"))
     lo = F.struct(F.col("lo.timestamp"), F.col("partition"), F.col("lo.offset"), F.col("lo.score").alias("score"))
-    per_id = per_partition.groupBy("id").agg(
-        F.max(hi).alias("newest"),
-        F.min(lo).alias("oldest"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-    )
-    return per_id.where(F.col("versions") >= 2).select(
+    ends = per_partition.groupBy("id").agg(F.max(hi).alias("newest"), F.min(lo).alias("oldest"))
+    versions = (
+        cands.select("id", "title", "year", "score", "genre_id")
+        .distinct()
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("versions"))
+        .where(F.col("versions") >= 2)
+    )
+    return versions.join(ends, "id").select(
         F.col("id").cast("bigint").alias("id"),
         F.col("versions").cast("bigint").alias("versions"),
         F.col("oldest.score").alias("first_score"),
