@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import full_name, lenient_int
+from reelhouse.operators.relational import (
+    count_by,
+    drop_missing,
+    filter_equals,
+    join_on_key,
+    select_columns,
+    sort_by_key,
+)
 
 
 def female_rows(raw: DataFrame) -> DataFrame:
     """Rows whose gender is exactly 'F' (case and spaces matter)."""
-    return raw.where(F.col("gender") == "F")
+    return filter_equals(raw, "gender", "F")
 
 
 def female_people(raw: DataFrame) -> DataFrame:
@@ -24,25 +32,25 @@ def female_people(raw: DataFrame) -> DataFrame:
     Keeps gender exactly 'F', builds ``first_name + ' ' + last_name`` and
     drops rows whose name is NULL; repeated rows stay repeated.
     """
-    return (
-        female_rows(raw)
-        .select(
-            lenient_int("id").cast("bigint").alias("id"),
-            full_name("first_name", "last_name").alias("name"),
-            lenient_int("year").cast("bigint").alias("year"),
-            F.col("gender"),
-        )
-        .na.drop(subset=["name"])
+    cleaned = select_columns(
+        female_rows(raw),
+        lenient_int("id").cast("bigint").alias("id"),
+        full_name("first_name", "last_name").alias("name"),
+        lenient_int("year").cast("bigint").alias("year"),
+        F.col("gender"),
     )
+    return drop_missing(cleaned, ["name"])
 
 
 def movie_genres(raw: DataFrame) -> DataFrame:
     """Clean the genre export into ``id, genre, year``; only a NULL genre drops a row."""
-    return raw.where(F.col("genre").isNotNull()).select(
+    cleaned = select_columns(
+        raw,
         lenient_int("id").cast("bigint").alias("id"),
         F.col("genre"),
         lenient_int("year").cast("bigint").alias("year"),
     )
+    return drop_missing(cleaned, ["genre"])
 
 
 def female_per_year(raw: DataFrame, count_name: str) -> DataFrame:
@@ -51,11 +59,7 @@ def female_per_year(raw: DataFrame, count_name: str) -> DataFrame:
     Counts every female row, including nameless and repeated ones; the
     partial (map-side) count keeps the shuffle at one row per year per task.
     """
-    return (
-        female_rows(raw)
-        .groupBy(lenient_int("year").alias("year"))
-        .agg(F.count(F.lit(1)).alias(count_name))
-    )
+    return count_by(female_rows(raw), lenient_int("year").alias("year"), count_name)
 
 
 def female_directors_per_year(raw_directors: DataFrame) -> DataFrame:
@@ -75,12 +79,10 @@ def female_count(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
     """
     directors = female_directors_per_year(raw_directors)
     actors = female_actors_per_year(raw_actors)
-    return (
-        directors.join(actors, "year", "inner")
-        .select(
-            F.col("year").cast("bigint").alias("year"),
-            "Count_Female_directors",
-            "Count_Female_actors",
-        )
-        .orderBy("year")
+    joined = select_columns(
+        join_on_key(directors, actors, "year"),
+        F.col("year").cast("bigint").alias("year"),
+        "Count_Female_directors",
+        "Count_Female_actors",
     )
+    return sort_by_key(joined, "year")
