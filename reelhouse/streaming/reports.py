@@ -89,12 +89,19 @@ def top_movies_per_day(per_day: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def dedupe_roles(role_records: DataFrame) -> DataFrame:
+def dedupe_roles(role_records: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Role rows without producer redeliveries (same partition, value and timestamp).
 
-    The first copy seen wins; the state keeps one key per distinct record.
+    The first copy seen wins.  Without ``max_lateness`` the state keeps one
+    key per distinct record for the life of the query, which keeps records
+    however late; with it, keys expire once the watermark passes them
+    (records later than the bound are then dropped by the watermark).
     """
-    unique = role_records.dropDuplicates(["partition", "value", "timestamp"])
+    key = ["partition", "value", "timestamp"]
+    if max_lateness:
+        unique = role_records.withWatermark("timestamp", max_lateness).dropDuplicatesWithinWatermark(key)
+    else:
+        unique = role_records.dropDuplicates(key)
     return ingest_roles(unique)
 
 
@@ -111,12 +118,18 @@ def roles_with_actors(role_records: DataFrame, actors: DataFrame) -> DataFrame:
     return rows.join(people, "actor_id", "left").select("id", "actor_id", "role", "name", "gender_class")
 
 
-def movie_director_join(movie_records: DataFrame, link_records: DataFrame, within: str = "1 hour") -> DataFrame:
+def movie_director_join(
+    movie_records: DataFrame, link_records: DataFrame, within: str = "1 hour", max_lateness: str | None = None
+) -> DataFrame:
     """Stream-stream inner join of movie and link records on movie id, produced within ``within``.
 
     Both bounds are inclusive.  Without watermarks both sides stay in
-    state, which keeps late records joinable however late.
+    state, which keeps late records joinable however late; ``max_lateness``
+    sets a watermark on both sides so Spark can evict rows the time bound
+    can no longer match.
     """
+    movie_records = _watermarked(movie_records, max_lateness)
+    link_records = _watermarked(link_records, max_lateness)
     movies = ingest_movies(movie_records, keep=("offset", "timestamp")).where(F.col("id").isNotNull()).select(
         F.col("id").alias("m_id"), "title", F.col("offset").alias("movie_offset"), F.col("timestamp").alias("m_ts")
     )
