@@ -28,20 +28,16 @@ def feed_field_counts(records: DataFrame) -> DataFrame:
 def distinct_feed_records(records: DataFrame) -> DataFrame:
     """One row per distinct payload in each topic partition, with its first offset and copies.
 
-    ``min`` over (offset, timestamp) is a partial aggregate, so a payload
+    ``min`` and ``min_by`` are partial hash aggregates, so a payload
     repeated a million times shuffles one row per task.
     """
     return (
         records.where(F.col("value").isNotNull())
         .groupBy("topic", "partition", "value")
-        .agg(F.min(F.struct("offset", "timestamp")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select(
-            "topic",
-            "partition",
-            "value",
-            F.col("first.offset").alias("first_offset"),
-            F.col("first.timestamp").alias("first_timestamp"),
-            "copies",
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.min_by("timestamp", "offset").alias("first_timestamp"),
+            F.count(F.lit(1)).alias("copies"),
         )
     )
 
@@ -63,8 +59,8 @@ def records_per_hour(records: DataFrame) -> DataFrame:
     firsts = (
         records.where(F.col("value").isNotNull())
         .groupBy("topic", "partition", "value")
-        .agg(F.min(F.struct("offset", "timestamp")).alias("first"))
-        .groupBy("topic", utc_hour("first.timestamp").alias("hour"))
+        .agg(F.min_by("timestamp", "offset").alias("first_timestamp"))
+        .groupBy("topic", utc_hour("first_timestamp").alias("hour"))
         .agg(F.count(F.lit(1)).alias("firsts"))
     )
     return volume.join(firsts, ["topic", "hour"], "left").select(
