@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str | None:
+def plain_sql(name: str) -> str | None:
     """The plain-SQL statement of report ``name``, or None when there is none."""
     path = _HERE / f"{name}.sql"
     return path.read_text() if path.exists() else None

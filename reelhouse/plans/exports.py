@@ -86,3 +86,13 @@ def female_count(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
         "Count_Female_actors",
     )
     return sort_by_key(joined, "year")
+
+
+def female_directors(raw_directors: DataFrame) -> DataFrame:
+    """The directors table: female rows of the directors export (``_c0`` and ``index`` dropped)."""
+    return female_people(raw_directors)
+
+
+def female_actors(raw_actors: DataFrame) -> DataFrame:
+    """The actors table: female rows of the actors export (``index`` dropped)."""
+    return female_people(raw_actors)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import exports, people
 from reelhouse.plans.movies import normalized_movie_genres
 
+# Names, ids and years below are made up for the test.
 DIRECTORS = [
     ("0", "0", "10", "Ada", "Stone", "F", "1999"),
     ("1", "1", "2", "Bea", "Marsh", "F", "1999.0"),

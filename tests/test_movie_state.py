@@ -18,6 +18,7 @@ def rec(partition, offset, minutes, payload):
     return (offset, partition, T0 + dt.timedelta(minutes=minutes), None if payload is None else bytearray(payload))
 
 
+# Titles, scores and delivery times below are made up for the test.
 RECORDS = [
     rec(0, 0, 0, b"id;title;year;score;genre_id\n"),
     rec(0, 1, 10, b"1;Dawn;1999;7.3;4\n"),

@@ -89,6 +89,7 @@ def feed(spark, payloads):
 
 
 def test_movie_records(spark):
+    # payloads are made up for the test
     payloads = [
         b"1;Dawn;1999;7.3;4\n",
         b"2;Dusk;2000;;4\n",

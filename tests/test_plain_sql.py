@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 from reelhouse import jobs
-from reelhouse.plans import reference_sql
+from reelhouse.plans import plain_sql
 
 from conftest import data_dir
 
@@ -46,9 +46,9 @@ def duckdb_rows(root: str, sql: str):
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
-@pytest.mark.parametrize("sf", ["sf0.01"])
-def test_matches_reference_sql(spark, name, sf):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_plain_sql(spark, name, sf):
     root = data_dir(sf)
     got = getattr(jobs, name)(spark, root).collect()
-    expected = duckdb_rows(root, reference_sql(name))
+    expected = duckdb_rows(root, plain_sql(name))
     assert Counter(tuple(_norm(x) for x in r) for r in got) == Counter(tuple(_norm(x) for x in r) for r in expected)
