@@ -235,6 +235,14 @@ def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeat_casting_by_director(spark: SparkSession, root: str) -> DataFrame:
+    return cast.repeat_casting_by_director(cast_pairs(spark, root), director_links(spark, root), movie_state(spark, root))
+
+
+def genre_decade_trend(spark: SparkSession, root: str) -> DataFrame:
+    return movies.genre_decade_trend(movie_state(spark, root), canonical_genres(spark, root))
+
+
 def movie_director_pairs(spark: SparkSession, root: str) -> DataFrame:
     return director_links(spark, root)
 

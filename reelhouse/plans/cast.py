@@ -198,3 +198,25 @@ def movie_profiles(state: DataFrame, genres: DataFrame, links: DataFrame, pairs:
         F.coalesce("director_ids", F.array().cast("array<bigint>")).alias("director_ids"),
         F.coalesce("cast_size", F.lit(0).cast("bigint")).alias("cast_size"),
     )
+
+
+def repeat_casting_by_director(pairs: DataFrame, links: DataFrame, state: DataFrame) -> DataFrame:
+    """Per director: cast places in dated movies, and how many went to actors they had cast before.
+
+    A cast place is a (director, movie, actor) triple from the director links
+    and cast pairs, for movies whose state has a year.  It is a repeat when
+    the director cast that actor in a movie of an earlier year.  The first
+    year per (director, actor) is a partial ``min`` joined back on that key,
+    so a director with a huge filmography is spread over many tasks.
+    """
+    dated = state.where(F.col("year").isNotNull()).select("id", "year")
+    places = (
+        links.select("id", "director_id").join(pairs, "id").join(dated, "id").select("director_id", "id", "actor_id", "year")
+    )
+    first = places.groupBy("director_id", "actor_id").agg(F.min("year").alias("first_year"))
+    flagged = places.join(first, ["director_id", "actor_id"])
+    return flagged.groupBy("director_id").agg(
+        F.count(F.lit(1)).alias("cast_places"),
+        F.count_if(F.col("year") > F.col("first_year")).alias("repeat_places"),
+        F.count_distinct("actor_id").alias("distinct_actors"),
+    ).withColumn("repeat_share", F.col("repeat_places") / F.col("cast_places"))

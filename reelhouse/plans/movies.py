@@ -242,3 +242,21 @@ def movie_corrections(movie_records: DataFrame) -> DataFrame:
         F.col("oldest.score").alias("first_score"),
         F.col("newest.score").alias("last_score"),
     )
+
+
+def genre_decade_trend(state: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per canonical genre and release decade: current movies, finite-scored movies, mean score."""
+    dated = state.where(F.col("year").isNotNull()).select(
+        "id", (F.col("year") - F.col("year") % 10).alias("decade"), "score"
+    )
+    ok = finite_score()
+    return (
+        genres.select("genre", "id")
+        .join(dated, "id")
+        .groupBy("genre", "decade")
+        .agg(
+            F.count(F.lit(1)).alias("movies"),
+            F.count_if(ok).alias("scored_movies"),
+            F.avg(F.when(ok, F.col("score"))).alias("avg_score"),
+        )
+    )
