@@ -39,22 +39,26 @@ def bipartite_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFra
     ``edges`` has columns ``left`` and ``right``.  Min-label propagation:
     right nodes take the least label of their left neighbours, left nodes
     the least label of their right neighbours, until no label changes.
-    The number of rounds is about half the component diameter.  Returns
+    The number of rounds is about half the component diameter.  Labels
+    never grow, so "no label changed" is "the label sum did not drop",
+    one aggregate per round that also materialises the round.  Returns
     ``left, component``.
     """
     edges = _prepare(edges)
-    labels = edges.select("left").distinct().withColumn("label", F.col("left"))
-    labels = labels.checkpoint(eager=True)
+    labels = edges.select("left").distinct().withColumn("label", F.col("left")).checkpoint(eager=True)
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     i = 0
     while True:
         i += 1
         right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
         new = edges.join(right, "right").groupBy("left").agg(F.min("label").alias("label"))
-        new = _materialise(new, i, checkpoint_every)
-        changed = new.alias("n").join(labels.alias("o"), "left").where(F.col("n.label") < F.col("o.label")).count()
+        new = new.checkpoint(eager=False) if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        labels.unpersist()
         labels = new
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
     return labels.select("left", F.col("label").alias("component"))
 
 
@@ -64,30 +68,31 @@ def bipartite_hops(edges: DataFrame, source, checkpoint_every: int = 3) -> DataF
     Two left nodes are adjacent when they share a right node.  Breadth-first
     search alternates "frontier -> unvisited right nodes -> unvisited left
     nodes"; the crowded right node is expanded once, like any other, and
-    no left-left adjacency list is ever built.  Returns ``left, hops``.
+    no left-left adjacency list is ever built.  Each round materialises its
+    new frontier once; the visited sets are checkpointed every few rounds.
+    Returns ``left, hops``.
     """
     edges = _prepare(edges)
     spark = edges.sparkSession
     frontier = spark.createDataFrame([(source,)], "left BIGINT")
-    visited_left = frontier.withColumn("hops", F.lit(0)).checkpoint(eager=True)
+    visited_left = frontier.withColumn("hops", F.lit(0))
     visited_right = spark.createDataFrame([], "right BIGINT")
     hops = 0
     while True:
         hops += 1
         new_right = (
             edges.join(frontier, "left", "left_semi").select("right").distinct().join(visited_right, "right", "left_anti")
-        )
-        new_right = _materialise(new_right, hops, checkpoint_every)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         new_left = (
             edges.join(new_right, "right", "left_semi").select("left").distinct().join(visited_left, "left", "left_anti")
-        )
-        new_left = _materialise(new_left, hops, checkpoint_every)
-        if new_left.isEmpty():
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        if new_left.count() == 0:
             break
-        visited_right = _materialise(visited_right.unionByName(new_right), hops, checkpoint_every)
-        visited_left = _materialise(
-            visited_left.unionByName(new_left.withColumn("hops", F.lit(hops))), hops, checkpoint_every
-        )
+        visited_right = visited_right.unionByName(new_right)
+        visited_left = visited_left.unionByName(new_left.withColumn("hops", F.lit(hops)))
+        if hops % checkpoint_every == 0:
+            visited_right = visited_right.checkpoint(eager=True)
+            visited_left = visited_left.checkpoint(eager=True)
         frontier = new_left
     return visited_left.select("left", F.col("hops").cast("int").alias("hops"))
 

@@ -45,3 +45,9 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, table: str) -> Dat
     """Read a table back with its declared schema; bookkeeping columns are hidden."""
     df = spark.read.schema(table_schema(table)).parquet(table_location(warehouse, table))
     return df.select(*table_schema(table).fieldNames())
+
+
+def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:
+    """Create all seven warehouse tables that are absent (directors, actors, movies_genres,
+    female_count, movies, roles, movies_directors)."""
+    return create_tables(spark, warehouse)
