@@ -29,7 +29,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a text-only frame as a CSV export that ``read_csv`` reads back unchanged.
 
     Leading and trailing spaces are kept (Spark trims them by default when
-    writing), NULL is an empty field and an empty string is written quoted.
+    writing) and quotes and commas are quoted.  NULL is written as an empty
+    field; as in the spreadsheet exports an empty field reads back as NULL,
+    so an empty string does too.
     """
     (
         df.write.mode("errorifexists")
