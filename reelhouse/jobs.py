@@ -11,16 +11,14 @@ folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators.sampling import bernoulli_sample
 from reelhouse.plans import cast, exports, feeds, graphs, integrity, models, movies, people
-from reelhouse.plans.load import load_batch as load_exports
-from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
+from reelhouse.schemas import MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
 from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
 from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stream_feed, stream_feeds
-from reelhouse.sources.warehouse import create_tables, read_warehouse_table, table_location
+from reelhouse.sources.warehouse import create_tables, table_location
 from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, start_ingest
 from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
