@@ -5,4 +5,4 @@ WITH allfeeds AS (
   UNION ALL SELECT 'directors', "partition", "offset", "timestamp", value FROM movie_director_feed
 ),
 b AS (SELECT topic, CAST(floor(epoch_us("timestamp") / 900000000) AS BIGINT) * 900000000 AS s FROM allfeeds)
-SELECT topic, make_timestamp(s) AS window_start, make_timestamp(s + 900000000) AS window_end, count(*) AS records FROM b GROUP BY topic, s
+SELECT topic, to_timestamp((s) / 1000000) AS window_start, to_timestamp((s + 900000000) / 1000000) AS window_end, count(*) AS records FROM b GROUP BY topic, s
