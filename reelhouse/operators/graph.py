@@ -59,7 +59,9 @@ def bipartite_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFra
         if new_total == total:
             break
         total = new_total
-    return labels.select("left", F.col("label").alias("component"))
+    result = labels.select("left", F.col("label").alias("component")).checkpoint(eager=True)
+    labels.unpersist()
+    return result
 
 
 def bipartite_hops(edges: DataFrame, source, checkpoint_every: int = 3) -> DataFrame:
@@ -77,6 +79,7 @@ def bipartite_hops(edges: DataFrame, source, checkpoint_every: int = 3) -> DataF
     frontier = spark.createDataFrame([(source,)], "left BIGINT")
     visited_left = frontier.withColumn("hops", F.lit(0))
     visited_right = spark.createDataFrame([], "right BIGINT")
+    held: list[DataFrame] = []
     hops = 0
     while True:
         hops += 1
@@ -93,8 +96,15 @@ def bipartite_hops(edges: DataFrame, source, checkpoint_every: int = 3) -> DataF
         if hops % checkpoint_every == 0:
             visited_right = visited_right.checkpoint(eager=True)
             visited_left = visited_left.checkpoint(eager=True)
+            for cached in held:
+                cached.unpersist()
+            held = []
+        held += [new_right, new_left]
         frontier = new_left
-    return visited_left.select("left", F.col("hops").cast("int").alias("hops"))
+    result = visited_left.select("left", F.col("hops").cast("int").alias("hops")).checkpoint(eager=True)
+    for cached in held + [new_right, new_left]:
+        cached.unpersist()
+    return result
 
 
 def bipartite_pagerank(
@@ -166,4 +176,8 @@ def bipartite_pagerank(
         left, right = new_left, new_right
         if delta is not None and delta < tolerance:
             break
-    return left.select("left", "rank"), right.select("right", "rank")
+    left_ranks = left.select("left", "rank").checkpoint(eager=True)
+    right_ranks = right.select("right", "rank").checkpoint(eager=True)
+    for cached in kept + [by_left, by_right]:
+        cached.unpersist()
+    return left_ranks, right_ranks
