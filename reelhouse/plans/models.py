@@ -116,7 +116,7 @@ def movie_score_model(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame
     feats, inputs = movie_features(rows, genres, cast_sizes)
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(feats)
     train = assembled.where(~held_out()).withColumn("label", F.col("score"))
-    model = GBTRegressor(maxIter=40, maxDepth=5, stepSize=0.1, lossType="absolute", seed=7).fit(train)
+    model = GBTRegressor(maxIter=20, maxDepth=4, stepSize=0.1, lossType="absolute", seed=7).fit(train)
     return model.transform(assembled).select("id", "score", F.col("prediction").alias("predicted"))
 
 
