@@ -7,8 +7,6 @@ batch jobs and Structured Streaming jobs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +31,20 @@ def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(feed_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(local)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file, on whatever file system it lives (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read_topic(
     spark: SparkSession,
     servers: str,
