@@ -31,7 +31,7 @@ def people_first_names(raw_directors: DataFrame, raw_actors: DataFrame) -> DataF
     people = people_with_kind(raw_directors, raw_actors).select(
         "kind",
         lenient_int("id").cast("bigint").alias("id"),
-        F.struct(F.col("index").try_cast("bigint").alias("idx"), "index", "first_name", "last_name", "gender", "year").alias("row"),
+        F.struct(F.col("index").try_cast("bigint").isNull().alias("no_idx"), F.col("index").try_cast("bigint").alias("idx"), "index", "first_name", "last_name", "gender", "year").alias("row"),
     )
     chosen = people.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.min("row").alias("row"))
     return chosen.select(

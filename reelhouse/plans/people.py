@@ -27,8 +27,9 @@ def people_with_kind(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFra
 def distinct_people(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
     """One record per kind and person id, repeated export rows folded.
 
-    The row with the smallest integer ``index`` is chosen (ties broken by
-    its other fields, so the choice is deterministic); ``rows`` counts the
+    The row with the smallest integer ``index`` is chosen (an index that is
+    not an integer sorts last; ties are broken by the other fields, so the
+    choice is deterministic); ``rows`` counts the
     export rows with that id.  ``min`` over a struct is a partial
     aggregate, so a person exported many times never gathers in one task.
     """
@@ -36,6 +37,7 @@ def distinct_people(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFram
         "kind",
         lenient_int("id").cast("bigint").alias("id"),
         F.struct(
+            F.col("index").try_cast("bigint").isNull().alias("no_idx"),
             F.col("index").try_cast("bigint").alias("idx"),
             F.col("index"),
             F.col("first_name"),

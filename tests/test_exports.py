@@ -120,3 +120,11 @@ def test_name_duplicates(spark):
     got = [tuple(r) for r in people.people_name_duplicates(d, a).collect()]
     assert got == [("actors", "ada stone", [1, 2])]
     assert people.people_name_duplicates(d, a).where(F.size("ids") < 2).count() == 0
+
+
+def test_distinct_people_prefers_integer_index(spark):
+    rows = [("x", "1", "Late", "Row", "M", "1990"), ("5", "1", "Early", "Row", "F", "1991"), ("7", "1", "Later", "Row", "M", "1992")]
+    a = spark.createDataFrame(rows, "index string, id string, first_name string, last_name string, gender string, year string")
+    d = spark.createDataFrame([], "_c0 string, index string, id string, first_name string, last_name string, gender string, year string")
+    got = [tuple(r) for r in people.distinct_people(d, a).collect()]
+    assert got == [("actors", 1, "Early Row", "F", 1991, 3)]
