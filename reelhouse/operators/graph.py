@@ -139,6 +139,9 @@ def bipartite_pagerank(
     left = by_left.groupBy("left").agg(F.count(F.lit(1)).alias("degree"))
     right = by_right.groupBy("right").agg(F.count(F.lit(1)).alias("degree"))
     n = left.count() + right.count()
+    if n == 0:
+        empty = edges.sparkSession
+        return empty.createDataFrame([], "left BIGINT, rank DOUBLE"), empty.createDataFrame([], "right BIGINT, rank DOUBLE")
     m = edges.count()
     base = (1.0 - damping) / n
     # An undirected random walk settles at degree / (2 * edges); mixed with the

@@ -116,3 +116,10 @@ def test_graph_reports_on_generated_tables(spark):
     source = min(counts, key=lambda a: (-counts[a], a))
     hops = {r.actor_id: r.hops for r in jobs.degrees_of_separation(spark, root).collect()}
     assert hops == brute_hops(pairs, source)
+
+
+def test_empty_graph(spark):
+    empty = spark.createDataFrame([], "id bigint, actor_id bigint")
+    assert graphs.actor_pagerank(empty).count() == 0
+    assert graphs.costar_components(empty).count() == 0
+    assert graphs.degrees_of_separation(empty).count() == 0
