@@ -26,11 +26,13 @@ def female_rows(raw: DataFrame) -> DataFrame:
     return filter_equals(raw, "gender", "F")
 
 
-def female_people(raw: DataFrame) -> DataFrame:
+def female_people(raw: DataFrame, sort: bool = False) -> DataFrame:
     """Clean a people export into ``id, name, year, gender`` for its table.
 
     Keeps gender exactly 'F', builds ``first_name + ' ' + last_name`` and
-    drops rows whose name is NULL; repeated rows stay repeated.
+    drops rows whose name is NULL; repeated rows stay repeated.  ``sort``
+    orders the rows by id (NULL first) with a global range sort; stored
+    tables promise no order, so the load leaves it off.
     """
     cleaned = select_columns(
         female_rows(raw),
@@ -39,18 +41,23 @@ def female_people(raw: DataFrame) -> DataFrame:
         lenient_int("year").cast("bigint").alias("year"),
         F.col("gender"),
     )
-    return drop_missing(cleaned, ["name"])
+    kept = drop_missing(cleaned, ["name"])
+    return sort_by_key(kept, "id") if sort else kept
 
 
-def movie_genres(raw: DataFrame) -> DataFrame:
-    """Clean the genre export into ``id, genre, year``; only a NULL genre drops a row."""
+def movie_genres(raw: DataFrame, sort: bool = False) -> DataFrame:
+    """Clean the genre export into ``id, genre, year``; only a NULL genre drops a row.
+
+    ``sort`` orders the rows by id (NULL first).
+    """
     cleaned = select_columns(
         raw,
         lenient_int("id").cast("bigint").alias("id"),
         F.col("genre"),
         lenient_int("year").cast("bigint").alias("year"),
     )
-    return drop_missing(cleaned, ["genre"])
+    kept = drop_missing(cleaned, ["genre"])
+    return sort_by_key(kept, "id") if sort else kept
 
 
 def female_per_year(raw: DataFrame, count_name: str) -> DataFrame:
@@ -88,11 +95,11 @@ def female_count(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
     return sort_by_key(joined, "year")
 
 
-def female_directors(raw_directors: DataFrame) -> DataFrame:
+def female_directors(raw_directors: DataFrame, sort: bool = False) -> DataFrame:
     """The directors table: female rows of the directors export (``_c0`` and ``index`` dropped)."""
-    return female_people(raw_directors)
+    return female_people(raw_directors, sort)
 
 
-def female_actors(raw_actors: DataFrame) -> DataFrame:
+def female_actors(raw_actors: DataFrame, sort: bool = False) -> DataFrame:
     """The actors table: female rows of the actors export (``index`` dropped)."""
-    return female_people(raw_actors)
+    return female_people(raw_actors, sort)

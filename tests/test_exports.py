@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from reelhouse.operators.relational import sort_by_count
 from reelhouse.plans import exports, people
 from reelhouse.plans.movies import normalized_movie_genres
 
@@ -128,3 +129,12 @@ def test_distinct_people_prefers_integer_index(spark):
     d = spark.createDataFrame([], "_c0 string, index string, id string, first_name string, last_name string, gender string, year string")
     got = [tuple(r) for r in people.distinct_people(d, a).collect()]
     assert got == [("actors", 1, "Early Row", "F", 1991, 3)]
+
+
+def test_sorted_output_orders_ids_nulls_first(spark):
+    d, _, g = frames(spark)
+    ids = [r.id for r in exports.female_directors(d, sort=True).collect()]
+    assert ids == [None, 2, 6, 7, 10]
+    assert [r.id for r in exports.movie_genres(g, sort=True).collect()] == [1, 1, 2]
+    counts = [r.Count_Female_directors for r in sort_by_count(exports.female_directors_per_year(d), "Count_Female_directors").collect()]
+    assert counts == sorted(counts, reverse=True)
