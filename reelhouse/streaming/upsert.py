@@ -34,10 +34,12 @@ def _per_partition(rows: DataFrame) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(StructType.fromDDL(SNAPSHOT_DDL + f", {VERSION} BIGINT")).parquet(path)
-    except Exception:
+    """All snapshots at ``path``, or None when nothing has been written there yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return None
+    return spark.read.schema(StructType.fromDDL(SNAPSHOT_DDL + f", {VERSION} BIGINT")).parquet(path)
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -94,8 +96,12 @@ def start_movie_upsert(
 
 
 def read_movie_table(spark: SparkSession, path: str) -> DataFrame:
-    """Current row per movie id from the latest snapshot."""
+    """Current row per movie id from the latest snapshot (empty before the first merge)."""
     snaps = _snapshots(spark, path)
+    if snaps is None:
+        return spark.createDataFrame(
+            [], "id BIGINT, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT, partition INT, offset BIGINT"
+        )
     latest = snaps.agg(F.max(VERSION)).first()[0]
     rows = snaps.where(F.col(VERSION) == latest)
     newest = rows.groupBy("id").agg(

@@ -59,3 +59,8 @@ def test_upsert_stream_matches_batch_and_survives_restart(spark):
     again = stream_feed(spark, feed)
     drain(start_movie_upsert(again.select(*again.columns), f"{base}/table", f"{base}/ckpt", available_now=True))
     assert sorted(map(tuple, read_movie_table(spark, f"{base}/table").collect())) == expected
+
+
+def test_upsert_table_is_empty_before_any_merge(spark):
+    base = tempfile.mkdtemp(prefix="upsert-empty-")
+    assert read_movie_table(spark, f"{base}/never-written").count() == 0
