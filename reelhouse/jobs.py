@@ -18,7 +18,7 @@ from reelhouse.schemas import MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_sc
 from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
 from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stream_feed, stream_feeds
-from reelhouse.sources.warehouse import create_tables, table_location
+from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, table_location
 from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, start_ingest
 from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
@@ -81,16 +81,27 @@ def director_links(spark: SparkSession, root: str) -> DataFrame:
 
 # -- batch cleaning and the yearly female counts ------------------------------
 
+def _append_and_read(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Append ``rows`` to ``table`` of a fresh warehouse and return what the table holds."""
+    warehouse = f"{run_dir(spark, f'load-{table}')}/warehouse"
+    create_tables(spark, warehouse, (table,))
+    append_table(rows, warehouse, table)
+    return read_warehouse_table(spark, warehouse, table)
+
+
 def female_directors(spark: SparkSession, root: str) -> DataFrame:
-    return exports.female_people(directors_export(spark, root))
+    """Append the cleaned female directors to the directors table."""
+    return _append_and_read(spark, exports.female_directors(directors_export(spark, root)), "directors")
 
 
 def female_actors(spark: SparkSession, root: str) -> DataFrame:
-    return exports.female_people(actors_export(spark, root))
+    """Append the cleaned female actors to the actors table."""
+    return _append_and_read(spark, exports.female_actors(actors_export(spark, root)), "actors")
 
 
 def movie_genres(spark: SparkSession, root: str) -> DataFrame:
-    return exports.movie_genres(genres_export(spark, root))
+    """Append the cleaned genre rows to the movies_genres table."""
+    return _append_and_read(spark, exports.movie_genres(genres_export(spark, root)), "movies_genres")
 
 
 def female_directors_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +113,9 @@ def female_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def female_count(spark: SparkSession, root: str) -> DataFrame:
-    return exports.female_count(directors_export(spark, root), actors_export(spark, root))
+    """Append the yearly female director and actor counts to the female_count table."""
+    counts = exports.female_count(directors_export(spark, root), actors_export(spark, root))
+    return _append_and_read(spark, counts, "female_count")
 
 
 # -- people reports -----------------------------------------------------------

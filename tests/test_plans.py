@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reelhouse import jobs
+from reelhouse.plans import exports
 from reelhouse.plans.records import ingest_roles
 from reelhouse.sources.feeds import feed_table_path, read_feed
 
@@ -20,7 +21,8 @@ def test_feed_parse_has_no_shuffle_and_no_python(spark):
 
 
 def test_female_count_prunes_and_pushes_the_gender_filter(spark):
-    p = plan(jobs.female_count(spark, data_dir("sf0.001")))
+    root = data_dir("sf0.001")
+    p = plan(exports.female_count(jobs.directors_export(spark, root), jobs.actors_export(spark, root)))
     assert "PushedFilters: [IsNotNull(gender), EqualTo(gender,F)]" in p
     assert "ReadSchema: struct<gender:string,year:string>" in p
     assert p.count("Sort [") == 1
