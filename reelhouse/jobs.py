@@ -115,7 +115,7 @@ def female_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
 def female_count(spark: SparkSession, root: str) -> DataFrame:
     """Append the yearly female director and actor counts to the female_count table."""
     counts = exports.female_count(directors_export(spark, root), actors_export(spark, root))
-    return _append_and_read(spark, counts, "female_count")
+    return _append_and_read(spark, counts, "female_count").orderBy("year")
 
 
 # -- people reports -----------------------------------------------------------
