@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files reelhouse.zip -m reelhouse female_count /data/tables /data/out/female_count
+    spark-submit --py-files reelhouse.zip reelhouse/__main__.py female_count /data/tables /data/out/female_count
     python -m reelhouse --list
 
 The result is written as Parquet (``--format`` picks another file format);
