@@ -7,7 +7,9 @@ always-NULL ``movies.index`` column and widens ints and floats).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.schemas import TABLE_DDL, table_schema
@@ -29,16 +31,35 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.to(table_schema(table))
 
 
+LOAD_COLUMN = "load_id"
+
+
 def append_table(df: DataFrame, warehouse: str, table: str) -> int:
     """Append ``df`` to a table and return the number of rows this write added.
 
-    The count is observed while writing, so the input is computed once.
+    Each append lands in its own ``load_id=<id>`` folder, so the input is
+    computed once and the rows of this load are counted from the Parquet
+    footers of that folder alone; readers hide the column.
     """
-    seen = Observation(f"append_{table}")
-    conform(df, table).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-        table_location(warehouse, table)
+    load_id = uuid.uuid4().hex
+    location = table_location(warehouse, table)
+    (
+        conform(df, table)
+        .withColumn(LOAD_COLUMN, F.lit(load_id))
+        .write.mode("append")
+        .partitionBy(LOAD_COLUMN)
+        .parquet(location)
     )
-    return int(seen.get["rows"])
+    written = f"{location}/{LOAD_COLUMN}={load_id}"
+    if not _exists(df.sparkSession, written):
+        return 0
+    return df.sparkSession.read.schema(table_schema(table)).parquet(written).count()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
