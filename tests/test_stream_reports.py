@@ -67,3 +67,17 @@ def test_reports_over_many_batches(spark):
     )
     joined = run(spark, reports.movie_director_join(feed("movies"), feed("directors")), base, "joined", "append")
     assert rows(joined) == rows(jobs.stream_movie_director_join(spark, root))
+
+
+def test_watermarked_variants_emit_finished_windows_only(spark):
+    root = data_dir("sf0.001")
+    base = tempfile.mkdtemp(prefix="stream-watermark-")
+    paths = split_feeds(spark, root, base)
+    roles = stream_feed(spark, paths["roles"], max_files_per_trigger=1).withColumn("topic", F.lit("roles"))
+    bounded = reports.windowed_record_counts(roles, max_lateness="30 minutes")
+    emitted = {(r.window_start, r.records) for r in run(spark, bounded, base, "bounded", "append").collect()}
+    exact = {r.window_start: r.records for r in jobs.windowed_record_counts(spark, root).where("topic = 'roles'").collect()}
+    assert emitted
+    assert all(start in exact and n <= exact[start] for start, n in emitted)
+    deduped = reports.dedupe_roles(stream_feed(spark, paths["roles"], max_files_per_trigger=1), max_lateness="1 day")
+    assert run(spark, deduped, base, "dedupe-bounded", "append").count() > 0
