@@ -1,14 +1,18 @@
 """Merge the movie stream into a table keyed by movie id.
 
-Plain Parquet has no MERGE, so every micro-batch writes a new snapshot
-``version=<batch_id>`` of the table: the previous snapshot merged with the
-batch's candidates.  The snapshot keeps, per (id, partition), the record
-with the highest offset; the newest version of a movie is chosen across
-its partitions when the table is read (latest timestamp, then partition,
-then offset).  Merging is therefore order-independent: a late or
-repeated older record never overwrites, and a re-run batch rewrites its
-own snapshot from the one before it.  A partition folder only appears
-when its write commits, so readers always see a complete snapshot.
+Plain Parquet has no MERGE, so the table is copy-on-write in buckets: rows
+are spread over ``buckets`` buckets by a hash of the id, and every
+micro-batch writes a new version ``bucket=<b>/version=<batch_id>`` of just
+the buckets its records touch (the bucket's previous version merged with
+the batch's candidates).  A small live batch rewrites a few buckets; a
+backfill batch rewrites each bucket once.  The table keeps, per
+(id, partition), the record with the highest offset; the newest version of
+a movie is chosen across its partitions when the table is read (latest
+timestamp, then partition, then offset).  Merging is therefore
+order-independent: a late or repeated older record never overwrites, and a
+re-run batch rewrites its own versions from the ones before it.  A
+partition folder only appears when its write commits, so readers always
+see complete versions.
 """
 
 from __future__ import annotations
@@ -17,44 +21,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from reelhouse.plans.movies import movie_candidates
 from reelhouse.streaming.sinks import micro_batch, start_batches
 
 VERSION = "version"
+BUCKET = "bucket"
 SNAPSHOT_DDL = (
     "id BIGINT, partition INT, offset BIGINT, timestamp TIMESTAMP, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT"
 )
 FIELDS = ("offset", "timestamp", "title", "year", "score", "genre_id")
 
 
-def _per_partition(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("id", "partition").agg(F.max(F.struct(*FIELDS)).alias("r"))
-    return best.select("id", "partition", *[F.col(f"r.{f}").alias(f) for f in FIELDS])
+def _per_partition_bucketed(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy(BUCKET, "id", "partition").agg(F.max(F.struct(*FIELDS)).alias("r"))
+    return best.select(BUCKET, "id", "partition", *[F.col(f"r.{f}").alias(f) for f in FIELDS])
 
 
 def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
-    """All snapshots at ``path``, or None when nothing has been written there yet."""
+    """All bucket versions at ``path``, or None when nothing has been written there yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return None
-    return spark.read.schema(StructType.fromDDL(SNAPSHOT_DDL + f", {VERSION} BIGINT")).parquet(path)
+    schema = StructType.fromDDL(SNAPSHOT_DDL + f", {BUCKET} INT, {VERSION} BIGINT")
+    return spark.read.schema(schema).parquet(path)
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    snaps = _snapshots(spark, path)
-    if snaps is None:
-        return None
-    older = snaps.where(F.col(VERSION) < batch_id)
-    latest = older.agg(F.max(VERSION)).first()[0]
-    if latest is None:
-        return None
-    return older.where(F.col(VERSION) == latest).drop(VERSION)
+def _latest_versions(snaps: DataFrame) -> DataFrame:
+    """Rows of the newest version of every bucket (a join with one row per bucket)."""
+    newest = snaps.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return snaps.join(newest, [BUCKET, VERSION], "left_semi")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> None:
-    """Merge one micro-batch of movie records into snapshot ``version=batch_id``."""
+def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int, buckets: int = 64) -> None:
+    """Merge one micro-batch of movie records into versions ``batch_id`` of the buckets it touches."""
     cands = movie_candidates(batch).select(
         F.col("id").cast("bigint").alias("id"),
         "partition",
@@ -64,17 +66,26 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int)
         F.col("year").cast("bigint").alias("year"),
         "score",
         F.col("genre_id").cast("bigint").alias("genre_id"),
-    )
-    previous = _latest_before(spark, path, batch_id)
-    merged = cands if previous is None else previous.unionByName(cands)
+    ).withColumn(BUCKET, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    cands = _per_partition_bucketed(cands).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = [r[0] for r in cands.select(BUCKET).distinct().collect()]
+    if not touched:
+        cands.unpersist()
+        return
+    snaps = _snapshots(spark, path)
+    merged = cands
+    if snaps is not None:
+        previous = _latest_versions(snaps.where(F.col(BUCKET).isin(touched) & (F.col(VERSION) < batch_id)))
+        merged = previous.drop(VERSION).unionByName(cands)
     (
-        _per_partition(merged)
+        _per_partition_bucketed(merged)
         .withColumn(VERSION, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
+        .partitionBy(BUCKET, VERSION)
         .parquet(path)
     )
+    cands.unpersist()
 
 
 def start_movie_upsert(
@@ -84,12 +95,16 @@ def start_movie_upsert(
     *,
     interval: str | None = "15 seconds",
     available_now: bool = False,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Start merging a movie record stream into the keyed table at ``path``."""
+    """Start merging a movie record stream into the keyed table at ``path``.
+
+    ``buckets`` must stay the same for the life of a table.
+    """
     spark = movie_records.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, path, batch_id)
+        merge_batch(spark, batch, path, batch_id, buckets)
 
     writer = micro_batch(movie_records, interval, available_now=available_now)
     return start_batches(writer, handle, checkpoint)
@@ -102,8 +117,7 @@ def read_movie_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame(
             [], "id BIGINT, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT, partition INT, offset BIGINT"
         )
-    latest = snaps.agg(F.max(VERSION)).first()[0]
-    rows = snaps.where(F.col(VERSION) == latest)
+    rows = _latest_versions(snaps)
     newest = rows.groupBy("id").agg(
         F.max(F.struct("timestamp", "partition", "offset", "title", "year", "score", "genre_id")).alias("s")
     )

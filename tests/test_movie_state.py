@@ -64,3 +64,19 @@ def test_upsert_stream_matches_batch_and_survives_restart(spark):
 def test_upsert_table_is_empty_before_any_merge(spark):
     base = tempfile.mkdtemp(prefix="upsert-empty-")
     assert read_movie_table(spark, f"{base}/never-written").count() == 0
+
+
+def test_small_batch_rewrites_only_touched_buckets(spark):
+    import glob
+
+    from reelhouse.streaming.upsert import merge_batch
+
+    base = tempfile.mkdtemp(prefix="upsert-buckets-")
+    first = spark.createDataFrame([rec(0, i, i, f"{i};T{i};2000;5.0;1\n".encode()) for i in range(1, 200)], feed_schema())
+    merge_batch(spark, first, f"{base}/t", 0, buckets=16)
+    second = spark.createDataFrame([rec(0, 500, 500, b"7;T7 again;2000;9.0;1\n")], feed_schema())
+    merge_batch(spark, second, f"{base}/t", 1, buckets=16)
+    assert len(glob.glob(f"{base}/t/bucket=*/version=0")) == 16
+    assert len(glob.glob(f"{base}/t/bucket=*/version=1")) == 1
+    table = {r.id: (r.title, r.score) for r in read_movie_table(spark, f"{base}/t").collect()}
+    assert len(table) == 199 and table[7] == ("T7 again", 9.0) and table[8] == ("T8", 5.0)
