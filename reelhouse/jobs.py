@@ -21,7 +21,7 @@ from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stre
 from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, table_location
 from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, start_ingest
-from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
+from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
 from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 
 
@@ -351,15 +351,26 @@ def _drain_report(spark: SparkSession, name: str, sdf: DataFrame, output_mode: s
     return read_batches(spark, out, sdf.schema if transform is None else transform(sdf).schema)
 
 
+def _drain_keyed(spark: SparkSession, name: str, sdf: DataFrame, keys: list[str]) -> DataFrame:
+    base = run_dir(spark, name)
+    out = f"{base}/result"
+    drain(stream_to_keyed_table(sdf, out, f"{base}/checkpoint", keys))
+    return read_keyed(spark, out, sdf.schema)
+
+
 def windowed_record_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Records per topic in 15-minute windows, counted over the three feed streams."""
-    return _drain_report(spark, "windowed-counts", reports.windowed_record_counts(stream_feeds(spark, root)), "complete")
+    """Records per topic in 15-minute windows, counted over the three feed streams.
+
+    Runs in update mode: each trigger rewrites only the windows it changed.
+    """
+    sdf = reports.windowed_record_counts(stream_feeds(spark, root))
+    return _drain_keyed(spark, "windowed-counts", sdf, ["topic", "window_start"])
 
 
 def sliding_score_average(spark: SparkSession, root: str) -> DataFrame:
-    """Mean incoming movie score over one-hour windows sliding every 15 minutes."""
+    """Mean incoming movie score over one-hour windows sliding every 15 minutes (update mode)."""
     sdf = reports.sliding_score_average(stream_feed(spark, feed_table_path(root, "movies")))
-    return _drain_report(spark, "sliding-scores", sdf, "complete")
+    return _drain_keyed(spark, "sliding-scores", sdf, ["window_start"])
 
 
 def feed_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -368,9 +379,13 @@ def feed_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_top_movies_by_roles(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day, the ten movies with the most role records in the stream."""
+    """Per UTC day, the ten movies with the most role records in the stream.
+
+    The stream keeps (day, movie) counts in update mode; the ranking runs on
+    the counts table when it is read.
+    """
     sdf = reports.role_records_per_day(stream_feed(spark, feed_table_path(root, "roles")))
-    return _drain_report(spark, "daily-top", sdf, "complete", transform=reports.top_movies_per_day)
+    return reports.top_movies_per_day(_drain_keyed(spark, "daily-top", sdf, ["day", "id"]))
 
 
 def dedupe_role_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -115,3 +116,83 @@ def stream_to_folder(
 
     writer = micro_batch(sdf, interval, available_now=available_now)
     return start_batches(writer, handle, checkpoint, output_mode)
+
+
+BUCKET_COLUMN = "bucket"
+VERSION_COLUMN = "version"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    newest = versions.groupBy(BUCKET_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return versions.join(newest, [BUCKET_COLUMN, VERSION_COLUMN], "left_semi")
+
+
+def merge_by_key(batch: DataFrame, path: str, batch_id: int, keys: list[str], buckets: int = 64) -> None:
+    """Replace the rows of ``keys`` present in ``batch``; other keys keep their values.
+
+    The table is copy-on-write in hash buckets of the key: only the buckets
+    the batch touches get a new version ``bucket=<b>/version=<batch_id>``,
+    built from their previous version, so a re-run batch rewrites the same
+    versions from the same inputs.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    rows = rows.persist()
+    touched = [r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect()]
+    if touched:
+        merged = rows
+        if _exists(spark, path):
+            schema = StructType([*rows.schema.fields, StructField(VERSION_COLUMN, LongType())])
+            older = spark.read.schema(schema).parquet(path).where(
+                F.col(BUCKET_COLUMN).isin(touched) & (F.col(VERSION_COLUMN) < batch_id)
+            )
+            kept = _newest_versions(older).drop(VERSION_COLUMN).join(rows.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(rows)
+        (
+            merged.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN, VERSION_COLUMN)
+            .parquet(path)
+        )
+    rows.unpersist()
+
+
+def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Current rows of a keyed table written by ``merge_by_key`` (empty before the first batch)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = StructType(
+        [*schema.fields, StructField(BUCKET_COLUMN, IntegerType()), StructField(VERSION_COLUMN, LongType())]
+    )
+    return _newest_versions(spark.read.schema(full).parquet(path)).select(*schema.fieldNames())
+
+
+def stream_to_keyed_table(
+    sdf: DataFrame,
+    path: str,
+    checkpoint: str,
+    keys: list[str],
+    *,
+    buckets: int = 64,
+    available_now: bool = True,
+    interval: str | None = "15 seconds",
+) -> StreamingQuery:
+    """Run an aggregating stream in update mode into a table keyed by ``keys``.
+
+    Each trigger emits only the groups whose value changed; they replace
+    their previous rows, so neither the stream nor the sink ever rewrites
+    the full result.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(batch, path, batch_id, keys, buckets)
+
+    writer = micro_batch(sdf, interval, available_now=available_now)
+    return start_batches(writer, handle, checkpoint, output_mode="update")

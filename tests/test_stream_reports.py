@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse import jobs
 from reelhouse.sources.feeds import FEED_TABLES, feed_table_path, read_feed, stream_feed
 from reelhouse.streaming import reports
-from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
+from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
 
 from conftest import data_dir
 
@@ -28,6 +28,12 @@ def rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def run_keyed(spark, sdf, base, name, keys):
+    out = f"{base}/{name}"
+    drain(stream_to_keyed_table(sdf, out, f"{base}/{name}-ckpt", keys, buckets=8))
+    return read_keyed(spark, out, sdf.schema)
+
+
 def run(spark, sdf, base, name, mode, transform=None):
     out = f"{base}/{name}"
     drain(stream_to_folder(sdf, out, f"{base}/{name}-ckpt", output_mode=mode, transform=transform))
@@ -51,15 +57,17 @@ def test_reports_over_many_batches(spark):
             out = one if out is None else out.unionByName(one)
         return out
 
-    windows = run(spark, reports.windowed_record_counts(all_feeds()), base, "windows", "complete")
+    windows = run_keyed(spark, reports.windowed_record_counts(all_feeds()), base, "windows", ["topic", "window_start"])
     assert rows(windows) == rows(jobs.windowed_record_counts(spark, root))
+    complete = run(spark, reports.windowed_record_counts(all_feeds()), base, "windows-complete", "complete")
+    assert rows(complete) == rows(windows)
     sessions = run(spark, reports.feed_activity_sessions(all_feeds()), base, "sessions", "complete")
     assert rows(sessions) == rows(jobs.feed_activity_sessions(spark, root))
-    sliding = run(spark, reports.sliding_score_average(feed("movies")), base, "sliding", "complete")
+    sliding = run_keyed(spark, reports.sliding_score_average(feed("movies")), base, "sliding", ["window_start"])
     assert Counter((r[0], r[1], r[2], round(r[3], 9)) for r in sliding.collect()) == Counter(
         (r[0], r[1], r[2], round(r[3], 9)) for r in jobs.sliding_score_average(spark, root).collect()
     )
-    daily = run(spark, reports.role_records_per_day(feed("roles")), base, "daily", "complete", reports.top_movies_per_day)
+    daily = reports.top_movies_per_day(run_keyed(spark, reports.role_records_per_day(feed("roles")), base, "daily", ["day", "id"]))
     assert rows(daily) == rows(jobs.daily_top_movies_by_roles(spark, root))
     dedupe = run(spark, reports.dedupe_roles(feed("roles")), base, "dedupe", "append")
     assert rows(dedupe.select(F.col("id").cast("bigint"), F.col("actor_id").cast("bigint"), "role")) == rows(
