@@ -133,7 +133,7 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
     return versions.join(newest, [BUCKET_COLUMN, VERSION_COLUMN], "left_semi")
 
 
-def merge_by_key(batch: DataFrame, path: str, batch_id: int, keys: list[str], buckets: int = 64) -> None:
+def merge_by_key(batch: DataFrame, path: str, batch_id: int, keys: list[str], buckets: int = 16) -> None:
     """Replace the rows of ``keys`` present in ``batch``; other keys keep their values.
 
     The table is copy-on-write in hash buckets of the key: only the buckets
@@ -155,7 +155,8 @@ def merge_by_key(batch: DataFrame, path: str, batch_id: int, keys: list[str], bu
             kept = _newest_versions(older).drop(VERSION_COLUMN).join(rows.select(*keys), keys, "left_anti")
             merged = kept.unionByName(rows)
         (
-            merged.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
+            merged.repartition(BUCKET_COLUMN)
+            .withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN, VERSION_COLUMN)
@@ -180,7 +181,7 @@ def stream_to_keyed_table(
     checkpoint: str,
     keys: list[str],
     *,
-    buckets: int = 64,
+    buckets: int = 16,
     available_now: bool = True,
     interval: str | None = "15 seconds",
 ) -> StreamingQuery:
@@ -188,7 +189,8 @@ def stream_to_keyed_table(
 
     Each trigger emits only the groups whose value changed; they replace
     their previous rows, so neither the stream nor the sink ever rewrites
-    the full result.
+    the full result.  Raise ``buckets`` with the size of the result so a
+    trigger's rewrite stays small; keep it fixed for the life of a table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

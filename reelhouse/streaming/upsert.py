@@ -79,6 +79,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int,
         merged = previous.drop(VERSION).unionByName(cands)
     (
         _per_partition_bucketed(merged)
+        .repartition(BUCKET)
         .withColumn(VERSION, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
