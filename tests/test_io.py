@@ -65,3 +65,13 @@ def test_load_batch_appends_in_order_and_reruns_append_again(spark):
     load_batch(spark, f"{base}/directors.csv", f"{base}/actors.csv", f"{base}/genres.csv", f"{base}/wh")
     assert read_warehouse_table(spark, f"{base}/wh", "female_count").count() == 2
     assert [tuple(r) for r in read_warehouse_table(spark, f"{base}/wh", "female_count").limit(1).collect()] == [(1999, 1, 1)]
+
+
+def test_kafka_source_is_requested_by_name(spark):
+    # no Kafka connector is installed here: the reader must ask Spark for the "kafka" source
+    import pytest
+
+    from reelhouse.sources.feeds import read_topic
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic(spark, "broker:9092", "roles", min_partitions=4, max_offsets_per_trigger=1000)
