@@ -28,54 +28,67 @@ from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 # -- inputs -----------------------------------------------------------------
 
 def directors_export(spark: SparkSession, root: str) -> DataFrame:
+    """The directors export (all columns text)."""
     return read_export(spark, root, "director_extract")
 
 
 def actors_export(spark: SparkSession, root: str) -> DataFrame:
+    """The actors export (all columns text)."""
     return read_export(spark, root, "actor_extract")
 
 
 def genres_export(spark: SparkSession, root: str) -> DataFrame:
+    """The movie genre export (all columns text)."""
     return read_export(spark, root, "genre_extract")
 
 
 def movie_records(spark: SparkSession, root: str) -> DataFrame:
+    """The movie feed as a batch frame."""
     return read_feed(spark, feed_table_path(root, "movies"))
 
 
 def role_records(spark: SparkSession, root: str) -> DataFrame:
+    """The role feed as a batch frame."""
     return read_feed(spark, feed_table_path(root, "roles"))
 
 
 def link_records(spark: SparkSession, root: str) -> DataFrame:
+    """The movie-director link feed as a batch frame."""
     return read_feed(spark, feed_table_path(root, "directors"))
 
 
 def movie_state(spark: SparkSession, root: str) -> DataFrame:
+    """Newest usable record per movie id."""
     return movies.latest_movie_version(movie_records(spark, root))
 
 
 def canonical_genres(spark: SparkSession, root: str) -> DataFrame:
+    """(movie id, genre) rows with spelling variants merged."""
     return movies.normalized_movie_genres(genres_export(spark, root))
 
 
 def people_records(spark: SparkSession, root: str) -> DataFrame:
+    """One folded record per kind and person id."""
     return people.distinct_people(directors_export(spark, root), actors_export(spark, root))
 
 
 def actor_records(spark: SparkSession, root: str) -> DataFrame:
+    """Folded person records of the actors export."""
     return people.people_of_kind(people_records(spark, root), "actors")
 
 
 def director_records(spark: SparkSession, root: str) -> DataFrame:
+    """Folded person records of the directors export."""
     return people.people_of_kind(people_records(spark, root), "directors")
 
 
 def cast_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (movie, actor) pairs of the role feed."""
     return cast.cast_pairs(role_records(spark, root))
 
 
 def director_links(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct usable (movie, director) links."""
     return cast.movie_director_pairs(link_records(spark, root))
 
 
@@ -105,10 +118,12 @@ def movie_genres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def female_directors_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Female director rows per year, NULL year included."""
     return exports.female_directors_per_year(directors_export(spark, root))
 
 
 def female_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Female actor rows per year, NULL year included."""
     return exports.female_actors_per_year(actors_export(spark, root))
 
 
@@ -141,6 +156,7 @@ people_name_duplicates = _people_report(people.people_name_duplicates)
 
 
 def extract_row_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per export and kind of defect."""
     return people.extract_row_quality(
         directors_export(spark, root), actors_export(spark, root), genres_export(spark, root)
     )
@@ -149,134 +165,165 @@ def extract_row_quality(spark: SparkSession, root: str) -> DataFrame:
 # -- movie state and catalogue statistics ------------------------------------
 
 def latest_movie_version(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every movie, corrections applied."""
     return movie_state(spark, root)
 
 
 def normalized_movie_genres(spark: SparkSession, root: str) -> DataFrame:
+    """One row per movie and canonical genre."""
     return canonical_genres(spark, root)
 
 
 def genre_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Movies, scored movies and mean score per genre."""
     return movies.genre_score_summary(movie_state(spark, root), canonical_genres(spark, root))
 
 
 def top_movies_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scored current movies of each genre."""
     return movies.top_movies_per_genre(movie_state(spark, root), canonical_genres(spark, root))
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Current scores counted in half-point buckets."""
     return movies.score_histogram(movie_state(spark, root))
 
 
 def score_percentiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Exact score quartiles per genre."""
     return movies.score_percentiles_by_genre(movie_state(spark, root), canonical_genres(spark, root))
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of scores per genre."""
     return movies.approx_score_quantiles(movie_state(spark, root), canonical_genres(spark, root))
 
 
 def score_outliers_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Movies more than three deviations from their genre's mean score."""
     return movies.score_outliers_by_genre(movie_state(spark, root), canonical_genres(spark, root))
 
 
 def movies_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Current movies, scored movies and mean score per release year."""
     return movies.movies_per_year(movie_state(spark, root))
 
 
 def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Movies per title word."""
     return movies.title_word_counts(movie_state(spark, root))
 
 
 def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles shared by several movies, ignoring case and spacing."""
     return movies.duplicate_titles(movie_state(spark, root))
 
 
 def movie_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Movies sent in several versions, with their first and last score."""
     return movies.movie_corrections(movie_records(spark, root))
 
 
 # -- cast and crew ------------------------------------------------------------
 
 def cast_size_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Role records and distinct actors per movie."""
     return cast.cast_size_per_movie(role_records(spark, root))
 
 
 def top_cast_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred movies with the largest casts."""
     return cast.top_cast_movies(cast_pairs(spark, root), movie_state(spark, root))
 
 
 def cast_gender_share(spark: SparkSession, root: str) -> DataFrame:
+    """Women, men and unknown among each movie's actors."""
     return cast.cast_gender_share(cast_pairs(spark, root), actor_records(spark, root))
 
 
 def female_roles_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cast places held by women per release year."""
     return cast.female_roles_per_year(cast_pairs(spark, root), actor_records(spark, root), movie_state(spark, root))
 
 
 def female_directed_share_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Share of known-gender-directed movies with a female director, per genre."""
     return cast.female_directed_share_by_genre(
         director_links(spark, root), director_records(spark, root), canonical_genres(spark, root)
     )
 
 
 def director_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Movies, scores and active years per director."""
     return cast.director_filmography(director_links(spark, root), movie_state(spark, root), director_records(spark, root))
 
 
 def actor_director_collaborations(spark: SparkSession, root: str) -> DataFrame:
+    """Shared movies per actor and director."""
     return cast.actor_director_collaborations(cast_pairs(spark, root), director_links(spark, root))
 
 
 def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Shared movies per actor pair, crowd productions skipped."""
     return cast.co_star_pairs(cast_pairs(spark, root))
 
 
 def approx_distinct_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct actors per release year."""
     return cast.approx_distinct_actors_per_year(cast_pairs(spark, root), movie_state(spark, root))
 
 
 def heavy_hitter_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Role names making up at least one percent of role records."""
     return cast.heavy_hitter_roles(role_records(spark, root))
 
 
 def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One nested record per current movie with genres, directors and cast size."""
     return cast.movie_profiles(
         movie_state(spark, root), canonical_genres(spark, root), director_links(spark, root), cast_pairs(spark, root)
     )
 
 
 def repeat_casting_by_director(spark: SparkSession, root: str) -> DataFrame:
+    """Per director, the share of cast places going to actors cast before."""
     return cast.repeat_casting_by_director(cast_pairs(spark, root), director_links(spark, root), movie_state(spark, root))
 
 
 def genre_decade_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Movies and mean score per genre and decade."""
     return movies.genre_decade_trend(movie_state(spark, root), canonical_genres(spark, root))
 
 
 def movie_director_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct usable movie-director links with their record counts."""
     return director_links(spark, root)
 
 
 # -- integrity checks ---------------------------------------------------------
 
 def roles_without_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Movie ids with role records but no usable movie record."""
     return integrity.roles_without_movie(role_records(spark, root), movie_state(spark, root))
 
 
 def movies_without_director(spark: SparkSession, root: str) -> DataFrame:
+    """Current movies that no director link mentions."""
     return integrity.movies_without_director(movie_state(spark, root), director_links(spark, root))
 
 
 def actors_without_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Exported actors that no role record mentions."""
     return integrity.actors_without_roles(actor_records(spark, root), cast_pairs(spark, root))
 
 
 def unknown_role_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Actor ids of role records missing from the actors export."""
     return integrity.unknown_role_actors(cast_pairs(spark, root), actor_records(spark, root))
 
 
 def reference_check_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ids failing each cross-reference check."""
     return integrity.reference_check_summary(
         role_records(spark, root),
         movie_state(spark, root),
@@ -291,22 +338,27 @@ def reference_check_summary(spark: SparkSession, root: str) -> DataFrame:
 # -- feed audits ----------------------------------------------------------------
 
 def feed_field_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per topic and number of ';'-separated fields."""
     return feeds.feed_field_counts(read_feeds(spark, root))
 
 
 def distinct_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct payload per topic partition."""
     return feeds.distinct_feed_records(read_feeds(spark, root))
 
 
 def records_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Feed volume per topic and hour, with empty and repeated deliveries."""
     return feeds.records_per_hour(read_feeds(spark, root))
 
 
 def late_record_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records more than a minute behind the time already seen in their partition."""
     return feeds.late_record_report(read_feeds(spark, root))
 
 
 def quarantine_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record an ingest drops, with the reason."""
     return feeds.quarantine_feed_records(read_feeds(spark, root))
 
 
@@ -424,36 +476,43 @@ def upsert_movies_table(spark: SparkSession, root: str) -> DataFrame:
 # -- graph analyses -------------------------------------------------------------
 
 def costar_components(spark: SparkSession, root: str) -> DataFrame:
+    """Co-star networks: each actor with the smallest actor id linked to it."""
     return graphs.costar_components(cast_pairs(spark, root))
 
 
 def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Co-star distance from the most prolific actor."""
     return graphs.degrees_of_separation(cast_pairs(spark, root))
 
 
 def actor_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of every actor on the actor-movie graph."""
     return graphs.actor_pagerank(cast_pairs(spark, root))
 
 
 # -- learned models and sampling ------------------------------------------------
 
 def predict_missing_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Gender learned from first names, scored for every person."""
     return models.predict_missing_gender(directors_export(spark, root), actors_export(spark, root))
 
 
 def movie_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Movie scores predicted from genre, year and cast size."""
     return models.movie_score_model(
         movie_state(spark, root), canonical_genres(spark, root), cast.cast_size_per_movie(role_records(spark, root))
     )
 
 
 def movie_genre_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Movies grouped by genre mix, year and cast size."""
     return models.movie_genre_clusters(
         movie_state(spark, root), canonical_genres(spark, root), cast.cast_size_per_movie(role_records(spark, root))
     )
 
 
 def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Actors suggested to each director from the co-star graph."""
     pairs = cast_pairs(spark, root)
     return models.actor_recommendations(pairs, director_links(spark, root), cast.co_star_pairs(pairs))
 
