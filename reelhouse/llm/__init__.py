@@ -4,3 +4,10 @@ Each module holds one operator over plain DataFrames; ``queries`` applies
 them to a folder of tables.  Nothing else in the library imports this
 package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Executors get the functions of this package with each job and need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

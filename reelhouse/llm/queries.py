@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import find_contamination
 from reelhouse.llm.exact_dedup import find_exact_duplicates
+from reelhouse.llm.licenses import scan_licenses
+from reelhouse.llm.mixing import mix_sources, words_taken
+from reelhouse.llm.near_dedup import find_near_duplicates
+from reelhouse.llm.page_text import extract_pages
+from reelhouse.llm.quality import score_quality, train_quality_model
 from reelhouse.llm.sharding import assign_shards
+from reelhouse.llm.token_files import read_token_files, write_token_files
 from reelhouse.llm.url_filter import filter_urls
+from reelhouse.session import run_dir
 from reelhouse.sources.tables import read_table
 
 #: Standing decisions on hosts and sections.
@@ -38,3 +48,44 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard of every document, with at most 32 MB of text in each."""
     return assign_shards(read_table(spark, root, "documents"), max_bytes=32 << 20)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document among near duplicates, and the one of each group that stays."""
+    return find_near_duplicates(read_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a model that has not seen the labels of the held-out third."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_quality_model(docs, read_table(spark, root, "labels").filter(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def token_index(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in freshly written token files."""
+    folder = run_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_table(spark, root, "documents"), folder, tokenizer)
+    return read_token_files(spark, folder)
+
+
+def mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the weighted mixture of all sources takes from every document."""
+    return words_taken(*mix_sources(read_table(spark, root, "documents")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every crawled page."""
+    return extract_pages(read_table(spark, root, "pages"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document."""
+    return scan_licenses(read_table(spark, root, "documents"))
