@@ -23,7 +23,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 #: Slots that are computed together.
 CHUNK = 1 << 16
 #: Documents of a source that one task puts in order.
-RUN = 50_000
+RUN = 8_192
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, cap: float = 3.0) -> np.ndarray:

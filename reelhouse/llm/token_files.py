@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.text import settled
 
-#: A word with the white space before it. The byte-level pre-tokeniser never
-#: joins across such a border, so pieces can be encoded one by one.
-PIECE = re.compile(r"\s*\S+|\s+")
+#: Runs of letters and digits, or of other characters, with the white space before
+#: them; a run with an apostrophe takes the letters behind it along, as in ``don't``.
+#: The byte-level pre-tokeniser always splits between these pieces, so they can be
+#: encoded one by one.
+PIECE = re.compile(r"\s*[^\W_]+|\s*(?:[^\w\s']|_)++(?!')|\s*(?:[^\w\s]|_)+[^\W_]*|\s+")
 #: Control characters that count as white space for one regex engine but not for the other.
 AMBIGUOUS = re.compile(r"[\x1c-\x1f\x85\u180e]")
-#: Distinct pieces that one task remembers before it starts anew (about 60 MB).
-REMEMBERED = 400_000
+#: Distinct pieces that a worker remembers (about 200 MB).
+REMEMBERED = 1_000_000
 TOKEN = np.dtype("<u2")
 ENTRY = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 
@@ -60,13 +62,14 @@ class PieceEncoder:
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
         pieces = PIECE.findall(text)
         known = self.known
-        if missing := set(pieces).difference(known):
-            if len(known) > REMEMBERED:
-                known.clear()
-                missing = set(pieces)
+        missing = set(pieces).difference(known)
+        for piece in missing:
+            known[piece] = self._pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        packed = b"".join(map(known.__getitem__, pieces)) + self.end
+        if len(known) > REMEMBERED:  # common pieces were learned long before
             for piece in missing:
-                known[piece] = self._pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        return b"".join(map(known.__getitem__, pieces)) + self.end
+                del known[piece]
+        return packed
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -91,8 +94,13 @@ def write_token_files(
     steps = [i / parts for i in range(1, parts)]
     cuts = np.array(sorted(set(rows.approxQuantile("doc_id", steps, 0.2 / parts))) if steps else [], "f8")
 
+    # A Python worker keeps its copy of a broadcast value from task to task, and with it what it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({})
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file, end_id)
+        if not shared.value:
+            shared.value["encoder"] = PieceEncoder(tokenizer_file, end_id)
+        encoder = shared.value["encoder"]
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 piece = batch.slice(at, 512)

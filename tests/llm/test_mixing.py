@@ -16,7 +16,7 @@ def table(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, slot string")
 
 
-@pytest.mark.parametrize("run", [50_000, 40])
+@pytest.mark.parametrize("run", [8_192, 40])
 def test_sources_meet_their_targets(spark, monkeypatch, run):
     monkeypatch.setattr(mixing, "RUN", run)
     docs = table(spark)
