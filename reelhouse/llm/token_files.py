@@ -33,7 +33,7 @@ from reelhouse.llm.text import settled
 #: encoded one by one.
 PIECE = re.compile(r"\s*[^\W_]+|\s*(?:[^\w\s']|_)++(?!')|\s*(?:[^\w\s]|_)+[^\W_]*|\s+")
 #: Control characters that count as white space for one regex engine but not for the other.
-AMBIGUOUS = re.compile(r"[\x1c-\x1f\x85\u180e]")
+AMBIGUOUS = r"[\x1c-\x1f\x85\u180e]"
 #: Distinct pieces that a worker remembers (about 200 MB).
 REMEMBERED = 1_000_000
 TOKEN = np.dtype("<u2")
@@ -47,6 +47,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.undivided = re.compile("|".join([AMBIGUOUS, *added]))
         self.end = self._pack([end_id])
         self.known: dict[str, bytes] = {}
 
@@ -58,7 +60,7 @@ class PieceEncoder:
     def __call__(self, text: str | None) -> bytes:
         """Packed ids of the whole text, then the end id."""
         text = text or ""
-        if AMBIGUOUS.search(text):
+        if self.undivided.search(text):
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
         pieces = PIECE.findall(text)
         known = self.known
