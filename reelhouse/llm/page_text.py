@@ -45,6 +45,8 @@ BOILERPLATE_NAMES = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_\"'-])",
     re.I,
 )
+#: Largest table of templates that is sent to every executor; beyond it, pages and templates are shuffled by host.
+BROADCAST_BYTES = 32 << 20
 
 
 def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]:
@@ -158,6 +160,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     own = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
     templates = settled(site_templates(own))
+    size = templates.agg(F.sum(F.octet_length("host") + 8 * F.size("recurring"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # spares moving the pages, which would gather a large host in one task
+        templates = F.broadcast(templates)
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
