@@ -19,6 +19,9 @@ from pyspark.sql.types import StringType
 # and more digits, with surrounding white space.  Group 1 is the integer part.
 LENIENT_INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 
+# Text accepted as a score: a decimal number with an optional exponent, NaN or Infinity.
+FLOAT_PATTERN = r"^(?i:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|[+-]?inf(inity)?)$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -41,7 +44,8 @@ def lenient_float(c: Column | str) -> Column:
     ``NaN`` and ``Infinity`` are accepted, anything unparseable gives NULL,
     so ``'7.3'`` becomes 7.300000190734863 and ``'7,3'`` NULL.
     """
-    return F.trim(_col(c), F.lit(" \t\r\n")).try_cast("float").cast("double")
+    text = F.trim(_col(c), F.lit(" \t\r\n"))
+    return F.when(text.rlike(FLOAT_PATTERN), text.try_cast("float").cast("double"))
 
 
 def payload_text(c: Column | str) -> Column:
@@ -69,7 +73,7 @@ def gender_class(c: Column | str) -> Column:
 
     Comparison ignores surrounding white space and case.
     """
-    g = F.lower(F.trim(_col(c)))
+    g = F.lower(F.trim(_col(c), F.lit(" \t\r\n\x0b\x0c")))
     return F.when(g.isin("f", "female"), F.lit("F")).when(g.isin("m", "male"), F.lit("M"))
 
 

@@ -512,9 +512,8 @@ def movie_genre_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Actors suggested to each director from the co-star graph."""
-    pairs = cast_pairs(spark, root)
-    return models.actor_recommendations(pairs, director_links(spark, root), cast.co_star_pairs(pairs))
+    """Actors suggested to each director from their past collaborations."""
+    return models.actor_recommendations(cast_pairs(spark, root), director_links(spark, root), movie_state(spark, root))
 
 
 def stratified_movie_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

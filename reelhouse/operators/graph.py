@@ -19,15 +19,6 @@ from pyspark.storagelevel import StorageLevel
 from reelhouse.session import shared_dir
 
 
-def _materialise(df: DataFrame, iteration: int, every: int) -> DataFrame:
-    """Checkpoint every ``every`` iterations, otherwise persist, so plans stay short."""
-    if iteration % every == 0:
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 def _prepare(edges: DataFrame) -> DataFrame:
     shared_dir(edges.sparkSession)
     return edges.select("left", "right").distinct().checkpoint(eager=True)
@@ -179,6 +170,8 @@ def bipartite_pagerank(
         left, right = new_left, new_right
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {delta} after {max_iterations} passes; raise max_iterations")
     left_ranks = left.select("left", "rank").checkpoint(eager=True)
     right_ranks = right.select("right", "rank").checkpoint(eager=True)
     for cached in kept + [by_left, by_right]:

@@ -85,24 +85,24 @@ def predict_missing_gender(raw_directors: DataFrame, raw_actors: DataFrame) -> D
 
 
 def movie_features(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per movie state: year, genre code, cast size and one 0/1 column per canonical genre.
+    """Per movie state: year, whether it is missing, genre code, cast size and the hashed genre mix.
 
-    The genre columns come from a pivot over the canonical genre names,
-    whose number is small and read from the data (not fixed in code).
+    A missing year takes the mean of all years.  Genres are hashed into a
+    fixed number of 0/1 features, however many names the data holds.
     """
-    names = [r["genre"] for r in genres.select("genre").distinct().orderBy("genre").collect()]
-    multi = genres.groupBy("id").pivot("genre", names).agg(F.lit(1.0)).fillna(0.0)
-    cols = [f"g_{i}" for i in range(len(names))]
-    multi = multi.select("id", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
+    mixes = genres.groupBy("id").agg(F.collect_set("genre").alias("genres"))
+    middle = state.agg(F.avg("year")).first()[0] or 0.0
     feats = (
         state.join(cast_sizes.select("id", "distinct_actors"), "id", "left")
-        .join(multi, "id", "left")
-        .fillna(0.0, subset=cols)
+        .join(mixes, "id", "left")
+        .withColumn("genres", F.coalesce("genres", F.array().cast("array<string>")))
         .withColumn("cast_size", F.coalesce(F.col("distinct_actors"), F.lit(0)).cast("double"))
         .withColumn("genre_code", F.coalesce(F.col("genre_id"), F.lit(0)).cast("double"))
-        .withColumn("year_d", F.col("year").cast("double"))
+        .withColumn("year_d", F.coalesce(F.col("year").cast("double"), F.lit(float(middle))))
+        .withColumn("year_missing", F.col("year").isNull().cast("double"))
     )
-    return feats, ["year_d", "genre_code", "cast_size", *cols]
+    mixed = HashingTF(inputCol="genres", outputCol="genre_mix", numFeatures=64, binary=True).transform(feats)
+    return mixed, ["year_d", "year_missing", "genre_code", "cast_size", "genre_mix"]
 
 
 def movie_score_model(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def movie_score_model(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame
 
 def movie_genre_clusters(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame, k: int = 8) -> DataFrame:
     """Group movies by genre mix, release year and cast size with k-means (standardised features)."""
-    feats, inputs = movie_features(state.where(F.col("year").isNotNull()), genres, cast_sizes)
+    feats, inputs = movie_features(state, genres, cast_sizes)
     feats = feats.withColumn("cast_size", F.log1p("cast_size"))
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
@@ -132,36 +132,26 @@ def movie_genre_clusters(state: DataFrame, genres: DataFrame, cast_sizes: DataFr
     )
 
 
-def actor_recommendations(
-    pairs: DataFrame, links: DataFrame, co_stars: DataFrame, k: int = 10, neighbours: int = 20
-) -> DataFrame:
-    """Suggest to each director actors similar to the actors they already cast.
+def actor_recommendations(pairs: DataFrame, links: DataFrame, state: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` actors to suggest to each director, from all of their past collaborations.
 
-    Item-to-item collaborative filtering on the co-star graph: each actor's
-    ``neighbours`` nearest co-stars (most shared movies, ties to the smaller
-    id) form its neighbourhood, and a candidate's score for a director sums
-    the shared movies with the director's past actors whose neighbourhood
-    holds it.  Past collaborators are excluded and the ``k`` best per
-    director are kept.  Work grows with the director's cast times
-    ``neighbours``, never with the square of a cast.
+    Actors rank by the number of movies made together, then by the mean score
+    of these movies, then by the latest year, then by id.  Unscored movies and
+    movies without a year count as shared all the same.
     """
-    worked = pairs.join(links.select("id", "director_id"), "id").select("director_id", "actor_id").distinct()
-    both_ways = co_stars.select(
-        F.col("actor_a").alias("actor_id"), F.col("actor_b").alias("candidate"), "shared_movies"
-    ).unionByName(co_stars.select(F.col("actor_b").alias("actor_id"), F.col("actor_a").alias("candidate"), "shared_movies"))
-    nearest = Window.partitionBy("actor_id").orderBy(F.desc("shared_movies"), F.asc("candidate"))
-    knn = both_ways.withColumn("r", F.row_number().over(nearest)).where(F.col("r") <= neighbours).drop("r")
-    scored = (
-        worked.join(knn, "actor_id")
-        .groupBy("director_id", "candidate")
-        .agg(F.sum("shared_movies").alias("score"), F.count(F.lit(1)).alias("via_actors"))
+    known = state.select("id", F.when(finite_score(), F.col("score")).alias("score"), "year")
+    together = (
+        pairs.join(links.select("id", "director_id").distinct(), "id")
+        .join(known, "id", "left")
+        .groupBy("director_id", "actor_id")
+        .agg(
+            F.count(F.lit(1)).alias("shared_movies"), F.avg("score").alias("mean_score"), F.max("year").alias("latest_year")
+        )
     )
-    fresh = scored.join(
-        worked.select("director_id", F.col("actor_id").alias("candidate")), ["director_id", "candidate"], "left_anti"
+    order = Window.partitionBy("director_id").orderBy(
+        F.desc("shared_movies"), F.desc_nulls_last("mean_score"), F.desc_nulls_last("latest_year"), "actor_id"
     )
-    order = Window.partitionBy("director_id").orderBy(F.desc("score"), F.asc("candidate"))
-    return (
-        fresh.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("director_id", F.col("rank").cast("int").alias("rank"), F.col("candidate").alias("actor_id"), "score", "via_actors")
+    ranked = together.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(
+        "director_id", F.col("rank").cast("int").alias("rank"), "actor_id", "shared_movies", "mean_score", "latest_year"
     )

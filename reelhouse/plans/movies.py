@@ -77,7 +77,8 @@ def normalized_movie_genres(raw_genres: DataFrame) -> DataFrame:
         lenient_int("id").cast("bigint").alias("id"),
         F.regexp_replace(F.col("genre"), r"^\s+|\s+$", "").alias("spelling"),
     ).where(F.col("id").isNotNull() & F.col("spelling").isNotNull())
-    rows = rows.withColumn("key", F.lower("spelling")).where(F.col("key") != "")
+    # Lower case of upper case folds letters such as the German sharp s, which has no capital.
+    rows = rows.withColumn("key", F.lower(F.upper("spelling"))).where(F.col("key") != "")
     spellings = rows.groupBy("key", "spelling").agg(F.count(F.lit(1)).alias("n"))
     canonical = spellings.groupBy("key").agg(
         F.min_by("spelling", F.struct(-F.col("n"), F.col("spelling"))).alias("genre")

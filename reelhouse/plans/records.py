@@ -56,7 +56,7 @@ def ingest_movie_directors(records: DataFrame, keep: tuple[str, ...] = ()) -> Da
 
 def field_count(value: Column) -> Column:
     """Number of ';'-separated pieces of a payload; NULL for a NULL payload."""
-    return F.size(split_fields(payload_text(value)))
+    return F.when(value.isNotNull(), F.size(split_fields(payload_text(value))))
 
 
 def drop_reason(records: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -14,12 +14,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     No schema is declared or inferred: columns bind by header name and all
     are strings.  Empty fields are NULL, spaces are kept, the text ``NULL``
-    stays text, and a blank header becomes ``_c0``.  ``multiLine`` lets a
-    quoted field span lines without splitting the record.
+    stays text, and a blank header becomes ``_c0``.  A record ends with
+    its line, so large files are read by many tasks.
     """
     return (
         spark.read.option("header", True)
-        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -34,6 +34,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 LOAD_COLUMN = "load_id"
 
 
+def save_table(df: DataFrame, table: str, format: str, mode: str = "append", **options: str) -> None:
+    """Append ``df`` to ``table`` through any Spark data source, such as a warehouse connector.
+
+    ``options`` go to the source as they are (its table name, staging
+    folder, credentials and so on).
+    """
+    conform(df, table).write.format(format).mode(mode).options(**options).save()
+
+
 def append_table(df: DataFrame, warehouse: str, table: str) -> int:
     """Append ``df`` to a table and return the number of rows this write added.
 

@@ -1,0 +1,88 @@
+"""Copy-on-write tables in hash buckets, shared by the keyed stream sinks.
+
+A table is a folder ``bucket=<b>/version=<v>``.  A batch writes a new version
+of just the buckets it touches, built from their newest earlier version, so a
+re-run batch rewrites its own versions from the same inputs.  Which version is
+newest is read from folder names, and only those folders are scanned.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+BUCKET = "bucket"
+VERSION = "version"
+#: Versions of a bucket that stay for running readers and re-run batches.
+KEPT_VERSIONS = 3
+#: Tasks that share the writing of one bucket.
+WRITERS = 4
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def first_version(spark: SparkSession, checkpoint: str) -> int:
+    """Version of a stream's batch 0, taken from the time its checkpoint was made.
+
+    A restarted stream keeps its numbers, and one with a new checkpoint
+    continues above all that went before.
+    """
+    store, path = file_system(spark, f"{checkpoint}/metadata")
+    return store.getFileStatus(path).getModificationTime() * 1_000_000
+
+
+def bucket_versions(spark: SparkSession, path: str) -> dict[int, list[int]]:
+    """The versions of every bucket in ascending order."""
+    store, pattern = file_system(spark, f"{path}/{BUCKET}=*/{VERSION}=*")
+    found = defaultdict(list)
+    for status in store.globStatus(pattern) or []:
+        bucket, version = re.search(rf"{BUCKET}=(\d+)/{VERSION}=(\d+)$", status.getPath().toString()).groups()
+        found[int(bucket)].append(int(version))
+    return {b: sorted(v) for b, v in found.items()}
+
+
+def read_newest(
+    spark: SparkSession, path: str, schema: StructType, buckets: Iterable[int] | None = None, before: int | None = None
+) -> DataFrame:
+    """Rows of the newest version, below ``before`` if given, of the given or all buckets, with their bucket."""
+    versions = bucket_versions(spark, path)
+    chosen = []
+    for bucket in versions if buckets is None else buckets:
+        older = [v for v in versions.get(bucket, []) if before is None or v < before]
+        if older:
+            chosen.append(f"{path}/{BUCKET}={bucket}/{VERSION}={older[-1]}")
+    full = StructType([*schema.fields, StructField(BUCKET, IntegerType()), StructField(VERSION, LongType())])
+    if not chosen:
+        return spark.createDataFrame([], full).drop(VERSION)
+    return spark.read.schema(full).option("basePath", path).parquet(*chosen).drop(VERSION)
+
+
+def write_version(rows: DataFrame, path: str, version: int, keys: list[str]) -> None:
+    """Write ``version`` of every bucket in ``rows``, replacing an earlier attempt."""
+    share = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(1)), F.lit(WRITERS))
+    (
+        rows.repartition(BUCKET, share)
+        .withColumn(VERSION, F.lit(version).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET, VERSION)
+        .parquet(path)
+    )
+
+
+def drop_superseded(spark: SparkSession, path: str, written: set[int]) -> None:
+    """Delete versions that this run wrote and that ``KEPT_VERSIONS`` newer ones have replaced."""
+    for bucket, versions in bucket_versions(spark, path).items():
+        for version in versions[:-KEPT_VERSIONS]:
+            if version in written:
+                store, folder = file_system(spark, f"{path}/{BUCKET}={bucket}/{VERSION}={version}")
+                store.delete(folder, True)

@@ -50,17 +50,19 @@ def sliding_score_average(
 def feed_activity_sessions(records: DataFrame, gap: str = "5 minutes", max_lateness: str | None = None) -> DataFrame:
     """Bursts of producer activity per topic partition, split at silences of ``gap``.
 
-    A session's end is its last timestamp plus ``gap``.  The state keeps one
+    Records exactly ``gap`` apart are in different sessions; Spark's window
+    joins them, so it gets a gap one microsecond shorter.  A session's end is
+    its last timestamp plus ``gap``.  The state keeps one
     row per open session; micro-batches merge new records into them.
     """
     sessions = _watermarked(records, max_lateness).groupBy(
-        "topic", "partition", F.session_window("timestamp", gap)
+        "topic", "partition", F.session_window("timestamp", F.lit(f"{gap} -1 microsecond"))
     ).agg(F.count(F.lit(1)).alias("records"))
     return sessions.select(
         "topic",
         "partition",
         F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
+        (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "records",
     )
 

@@ -2,36 +2,57 @@
 
 ``foreachBatch`` may run a batch again after a crash (same id, same
 input).  Appending sinks therefore write each batch into its own
-``batch_id=<n>`` folder with dynamic partition overwrite, so a re-run
-replaces what the first attempt wrote; readers hide the column.  Sinks
+``load_id=<stream>-<n>`` folder with dynamic partition overwrite, so a
+re-run replaces what the first attempt wrote.  The stream's id is kept in its
+checkpoint, so several streams and batch loads can share a table; readers
+hide the column.  Sinks
 for complete-mode results overwrite one folder with the full result.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-BATCH_COLUMN = "batch_id"
+from reelhouse.sources.warehouse import LOAD_COLUMN
+from reelhouse.streaming.buckets import BUCKET, drop_superseded, first_version, read_newest, write_version
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint for life."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own partition of ``path``, replacing an earlier attempt."""
+
+def write_batch(df: DataFrame, path: str, load_id: str | int) -> None:
+    """Write one load into its own partition of ``path``, replacing an earlier attempt."""
     (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        df.withColumn(LOAD_COLUMN, F.lit(str(load_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(LOAD_COLUMN)
         .parquet(path)
     )
 
 
+def append_batches(
+    spark: SparkSession, path: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that appends each transformed batch under the stream's own load ids."""
+    known: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not known:
+            known.append(stream_id(spark, checkpoint))
+        write_batch(transform(batch), path, f"{known[0]}-{batch_id}")
+
+    return handle
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an appending sink back with ``schema``, without the batch column."""
+    """Read an appending sink back with ``schema``, without the load column."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -107,72 +128,52 @@ def stream_to_folder(
     each batch first, e.g. a per-batch ranking of a complete aggregate.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        if output_mode == "complete":
-            out.write.mode("overwrite").parquet(path)
-        else:
-            write_batch(out, path, batch_id)
+    transform = transform or (lambda batch: batch)
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(path)
 
+    handle = replace if output_mode == "complete" else append_batches(sdf.sparkSession, path, checkpoint, transform)
     writer = micro_batch(sdf, interval, available_now=available_now)
     return start_batches(writer, handle, checkpoint, output_mode)
 
 
-BUCKET_COLUMN = "bucket"
-VERSION_COLUMN = "version"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest = versions.groupBy(BUCKET_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-    return versions.join(newest, [BUCKET_COLUMN, VERSION_COLUMN], "left_semi")
-
-
-def merge_by_key(batch: DataFrame, path: str, batch_id: int, keys: list[str], buckets: int = 16) -> None:
+def merge_by_key(batch: DataFrame, path: str, version: int, keys: list[str], buckets: int = 16) -> None:
     """Replace the rows of ``keys`` present in ``batch``; other keys keep their values.
 
-    The table is copy-on-write in hash buckets of the key: only the buckets
-    the batch touches get a new version ``bucket=<b>/version=<batch_id>``,
-    built from their previous version, so a re-run batch rewrites the same
-    versions from the same inputs.
+    Only the hash buckets that the batch touches get a new version.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    rows = rows.persist()
-    touched = [r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect()]
+    rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")).persist()
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
     if touched:
-        merged = rows
-        if _exists(spark, path):
-            schema = StructType([*rows.schema.fields, StructField(VERSION_COLUMN, LongType())])
-            older = spark.read.schema(schema).parquet(path).where(
-                F.col(BUCKET_COLUMN).isin(touched) & (F.col(VERSION_COLUMN) < batch_id)
-            )
-            kept = _newest_versions(older).drop(VERSION_COLUMN).join(rows.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(rows)
-        (
-            merged.repartition(BUCKET_COLUMN)
-            .withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN, VERSION_COLUMN)
-            .parquet(path)
-        )
+        older = read_newest(spark, path, batch.schema, touched, before=version)
+        kept = older.join(rows.select(*keys), keys, "left_anti")
+        write_version(kept.unionByName(rows), path, version, keys)
     rows.unpersist()
 
 
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Current rows of a keyed table written by ``merge_by_key`` (empty before the first batch)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = StructType(
-        [*schema.fields, StructField(BUCKET_COLUMN, IntegerType()), StructField(VERSION_COLUMN, LongType())]
-    )
-    return _newest_versions(spark.read.schema(full).parquet(path)).select(*schema.fieldNames())
+    return read_newest(spark, path, schema).select(*schema.fieldNames())
+
+
+def merge_batches(
+    spark: SparkSession, path: str, checkpoint: str, merge: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that merges each batch as the table's next version and clears away old ones."""
+    start: list[int] = []
+    written: set[int] = set()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not start:
+            start.append(first_version(spark, checkpoint))
+        version = start[0] + batch_id
+        merge(batch, version)
+        written.add(version)
+        drop_superseded(spark, path, written)
+
+    return handle
 
 
 def stream_to_keyed_table(
@@ -193,8 +194,9 @@ def stream_to_keyed_table(
     trigger's rewrite stays small; keep it fixed for the life of a table.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, path, batch_id, keys, buckets)
+    def merge(batch: DataFrame, version: int) -> None:
+        merge_by_key(batch, path, version, keys, buckets)
 
+    handle = merge_batches(sdf.sparkSession, path, checkpoint, merge)
     writer = micro_batch(sdf, interval, available_now=available_now)
     return start_batches(writer, handle, checkpoint, output_mode="update")

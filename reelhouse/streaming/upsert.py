@@ -2,8 +2,7 @@
 
 Plain Parquet has no MERGE, so the table is copy-on-write in buckets: rows
 are spread over ``buckets`` buckets by a hash of the id, and every
-micro-batch writes a new version ``bucket=<b>/version=<batch_id>`` of just
-the buckets its records touch (the bucket's previous version merged with
+micro-batch writes a new version of just the buckets its records touch (the bucket's previous version merged with
 the batch's candidates).  A small live batch rewrites a few buckets; a
 backfill batch rewrites each bucket once.  The table keeps, per
 (id, partition), the record with the highest offset; the newest version of
@@ -24,10 +23,9 @@ from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from reelhouse.plans.movies import movie_candidates
-from reelhouse.streaming.sinks import micro_batch, start_batches
+from reelhouse.streaming.buckets import BUCKET, read_newest, write_version
+from reelhouse.streaming.sinks import merge_batches, micro_batch, start_batches
 
-VERSION = "version"
-BUCKET = "bucket"
 SNAPSHOT_DDL = (
     "id BIGINT, partition INT, offset BIGINT, timestamp TIMESTAMP, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT"
 )
@@ -39,24 +37,8 @@ def _per_partition_bucketed(rows: DataFrame) -> DataFrame:
     return best.select(BUCKET, "id", "partition", *[F.col(f"r.{f}").alias(f) for f in FIELDS])
 
 
-def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
-    """All bucket versions at ``path``, or None when nothing has been written there yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return None
-    schema = StructType.fromDDL(SNAPSHOT_DDL + f", {BUCKET} INT, {VERSION} BIGINT")
-    return spark.read.schema(schema).parquet(path)
-
-
-def _latest_versions(snaps: DataFrame) -> DataFrame:
-    """Rows of the newest version of every bucket (a join with one row per bucket)."""
-    newest = snaps.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    return snaps.join(newest, [BUCKET, VERSION], "left_semi")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int, buckets: int = 64) -> None:
-    """Merge one micro-batch of movie records into versions ``batch_id`` of the buckets it touches."""
+def merge_batch(spark: SparkSession, batch: DataFrame, path: str, version: int, buckets: int = 64) -> None:
+    """Merge one micro-batch of movie records into ``version`` of the buckets it touches."""
     cands = movie_candidates(batch).select(
         F.col("id").cast("bigint").alias("id"),
         "partition",
@@ -72,20 +54,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int,
     if not touched:
         cands.unpersist()
         return
-    snaps = _snapshots(spark, path)
-    merged = cands
-    if snaps is not None:
-        previous = _latest_versions(snaps.where(F.col(BUCKET).isin(touched) & (F.col(VERSION) < batch_id)))
-        merged = previous.drop(VERSION).unionByName(cands)
-    (
-        _per_partition_bucketed(merged)
-        .repartition(BUCKET)
-        .withColumn(VERSION, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, VERSION)
-        .parquet(path)
-    )
+    previous = read_newest(spark, path, StructType.fromDDL(SNAPSHOT_DDL), touched, before=version)
+    write_version(_per_partition_bucketed(previous.unionByName(cands)), path, version, ["id"])
     cands.unpersist()
 
 
@@ -104,21 +74,16 @@ def start_movie_upsert(
     """
     spark = movie_records.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, path, batch_id, buckets)
-
+    handle = merge_batches(
+        spark, path, checkpoint, lambda batch, version: merge_batch(spark, batch, path, version, buckets)
+    )
     writer = micro_batch(movie_records, interval, available_now=available_now)
     return start_batches(writer, handle, checkpoint)
 
 
 def read_movie_table(spark: SparkSession, path: str) -> DataFrame:
     """Current row per movie id from the latest snapshot (empty before the first merge)."""
-    snaps = _snapshots(spark, path)
-    if snaps is None:
-        return spark.createDataFrame(
-            [], "id BIGINT, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT, partition INT, offset BIGINT"
-        )
-    rows = _latest_versions(snaps)
+    rows = read_newest(spark, path, StructType.fromDDL(SNAPSHOT_DDL))
     newest = rows.groupBy("id").agg(
         F.max(F.struct("timestamp", "partition", "offset", "title", "year", "score", "genre_id")).alias("s")
     )

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
+from reelhouse.plans import models
 from reelhouse.plans.movies import finite_score
 
 from conftest import data_dir
@@ -90,7 +91,14 @@ def test_clusters_and_recommendations_shape(spark):
     root = data_dir("sf0.001")
     clusters = jobs.movie_genre_clusters(spark, root)
     assert clusters.select("id").distinct().count() == clusters.count()
-    recs = jobs.actor_recommendations(spark, root)
-    assert recs.where(F.col("rank") > 10).count() == 0
-    worked = jobs.cast_pairs(spark, root).join(jobs.director_links(spark, root), "id").select("director_id", "actor_id")
-    assert recs.join(worked, ["director_id", "actor_id"], "left_semi").count() == 0
+    assert clusters.count() == jobs.movie_state(spark, root).count()
+
+
+def test_recommendations_count_every_movie(spark):
+    """A movie with 201 actors and one without year or score both count."""
+    pairs = spark.createDataFrame([(1, a) for a in range(201)] + [(2, 7), (2, 8), (3, 8)], "id long, actor_id long")
+    links = spark.createDataFrame([(1, 50), (2, 50), (3, 51), (3, 51)], "id long, director_id long")
+    state = spark.createDataFrame([(1, 5.0, 1999), (2, None, None), (3, 9.0, 2001)], "id long, score double, year long")
+    got = [tuple(r) for r in models.actor_recommendations(pairs, links, state).orderBy("director_id", "rank").collect()]
+    assert got[:3] == [(50, 1, 7, 2, 5.0, 1999), (50, 2, 8, 2, 5.0, 1999), (50, 3, 0, 1, 5.0, 1999)]
+    assert len(got) == 11 and got[10] == (51, 1, 8, 1, 9.0, 2001)

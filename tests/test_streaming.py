@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 from collections import Counter
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.plans.records import ingest_roles
-from reelhouse.schemas import ROLES
+from reelhouse.schemas import ROLES, feed_schema
 from reelhouse.sources.feeds import feed_table_path, read_feed, stream_feed
-from reelhouse.sources.warehouse import create_tables
+from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, save_table
 from reelhouse.streaming.ingest import read_ingested, start_ingest
-from reelhouse.streaming.sinks import drain, run_until_stopped, write_batch
+from reelhouse.streaming.sinks import drain, read_keyed, run_until_stopped, stream_to_keyed_table, write_batch
 
 from conftest import data_dir
 
@@ -60,3 +61,31 @@ def test_stream_reports_match_batch_definitions(spark):
     assert dedup.count() == ingest_roles(feed).count()
     enriched = jobs.stream_roles_with_actors(spark, root)
     assert enriched.count() == ingest_roles(read_feed(spark, feed_table_path(root, "roles"))).count()
+
+
+def test_streams_and_batch_loads_share_a_table(spark):
+    base = tempfile.mkdtemp(prefix="shared-table-")
+    lines = [b"1;2;hero", b"3;4;villain"]
+    spark.createDataFrame([(i, 0, None, v) for i, v in enumerate(lines)], feed_schema()).write.parquet(f"{base}/feed")
+    for run in ("a", "b"):
+        drain(start_ingest(stream_feed(spark, f"{base}/feed"), ROLES, f"{base}/wh", f"{base}/checkpoint-{run}", available_now=True))
+    append_table(spark.createDataFrame([(5, 6, "extra")], "id long, actor_id long, role string"), f"{base}/wh", "roles")
+    assert sorted(r.id for r in read_warehouse_table(spark, f"{base}/wh", "roles").collect()) == [1, 1, 3, 3, 5]
+
+
+def test_keyed_table_continues_after_a_new_checkpoint_and_stays_small(spark):
+    base = tempfile.mkdtemp(prefix="keyed-table-")
+    for run in range(2):
+        for i in range(6):
+            spark.createDataFrame([(1, run * 10 + i)], "k int, v int").coalesce(1).write.parquet(f"{base}/in-{run}/{i}")
+        source = spark.readStream.schema("k int, v int").option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1)
+        counts = source.parquet(f"{base}/in-{run}").groupBy("k").agg(F.max("v").alias("v"))
+        drain(stream_to_keyed_table(counts, f"{base}/table", f"{base}/checkpoint-{run}", ["k"]))
+        assert [tuple(r) for r in read_keyed(spark, f"{base}/table", counts.schema).collect()] == [(1, run * 10 + 5)]
+    assert len(glob.glob(f"{base}/table/bucket=*/version=*")) <= 6
+
+
+def test_table_in_another_format(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2, "hero")], "id int, actor_id int, role string")
+    save_table(rows, "roles", "json", path=str(tmp_path / "roles"))
+    assert spark.read.json(str(tmp_path / "roles")).count() == 1
