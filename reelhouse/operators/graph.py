@@ -3,8 +3,8 @@
 The graph has "left" nodes (e.g. actors) and "right" nodes (e.g. movies)
 and one undirected edge per (left, right) pair.  Each iteration is a join
 of the edge list with per-node values followed by a grouped aggregate, so
-work is spread by node id and a node of huge degree is handled by
-partial aggregation and adaptive skew splitting instead of one task.
+work is spread by node id.  PageRank keeps its edges partitioned by node,
+so the edges of one node of huge degree stay in one task there.
 Lineage is cut every few iterations with a reliable ``checkpoint()``
 into the session's shared checkpoint folder, so a lost executor costs
 at most a few iterations.

@@ -98,7 +98,7 @@ def genre_score_summary(state: DataFrame, genres: DataFrame) -> DataFrame:
     joined = genres.select("genre", "id").join(state.select("id", "score"), "id", "left")
     ok = finite_score()
     return joined.groupBy("genre").agg(
-        F.count_distinct("id").alias("movies"),
+        F.count("id").alias("movies"),
         F.count_if(ok).alias("scored_movies"),
         F.avg(F.when(ok, F.col("score"))).alias("avg_score"),
     )
@@ -199,7 +199,7 @@ def title_word_counts(state: DataFrame) -> DataFrame:
     words = state.select(
         "id", F.explode(F.array_distinct(F.regexp_extract_all(title_key("title"), F.lit(r"([\p{L}\p{N}]+)"), 1))).alias("word")
     )
-    return words.groupBy("word").agg(F.count_distinct("id").alias("movies"))
+    return words.groupBy("word").agg(F.count("id").alias("movies"))
 
 
 def duplicate_titles(state: DataFrame) -> DataFrame:
