@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.sampling import bernoulli_sample
 from reelhouse.plans import cast, exports, feeds, graphs, integrity, models, movies, people
-from reelhouse.schemas import MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
+from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
 from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
 from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stream_feed, stream_feeds
 from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, table_location
 from reelhouse.streaming import reports
-from reelhouse.streaming.ingest import read_ingested, start_ingest
+from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
 from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
 from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 
@@ -268,6 +268,16 @@ def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
     return cast.co_star_pairs(cast_pairs(spark, root))
 
 
+def actor_career_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last release year and movies per decade of every actor."""
+    return cast.actor_career_span(cast_pairs(spark, root), movie_state(spark, root), actor_records(spark, root))
+
+
+def role_title_normalisation(spark: SparkSession, root: str) -> DataFrame:
+    """Role names with case, spacing and credit notes folded, with their counts."""
+    return cast.role_title_normalisation(role_records(spark, root))
+
+
 def approx_distinct_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct actors per release year."""
     return cast.approx_distinct_actors_per_year(cast_pairs(spark, root), movie_state(spark, root))
@@ -327,7 +337,6 @@ def reference_check_summary(spark: SparkSession, root: str) -> DataFrame:
     return integrity.reference_check_summary(
         role_records(spark, root),
         movie_state(spark, root),
-        cast_pairs(spark, root),
         actor_records(spark, root),
         director_links(spark, root),
         director_records(spark, root),
@@ -358,9 +367,14 @@ def late_record_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_feed_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every record an ingest drops, with the reason."""
-    return feeds.quarantine_feed_records(read_feeds(spark, root))
-
+    """Ingest the three feeds and return the quarantine table: every dropped record, with the reason."""
+    base = run_dir(spark, "quarantine")
+    warehouse = f"{base}/warehouse"
+    create_tables(spark, warehouse, tuple(spec.table for spec in FEEDS.values()))
+    for topic, spec in FEEDS.items():
+        records = stream_feed(spark, feed_table_path(root, topic))
+        drain(start_checked_ingest(records, spec, warehouse, f"{base}/checkpoint-{topic}", available_now=True))
+    return read_quarantine(spark, warehouse)
 
 
 # -- stream ingests and stream reports ------------------------------------------

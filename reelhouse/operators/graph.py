@@ -3,8 +3,8 @@
 The graph has "left" nodes (e.g. actors) and "right" nodes (e.g. movies)
 and one undirected edge per (left, right) pair.  Each iteration is a join
 of the edge list with per-node values followed by a grouped aggregate, so
-work is spread by node id.  PageRank keeps its edges partitioned by node,
-so the edges of one node of huge degree stay in one task there.
+work is spread by node id.  PageRank keeps its edges partitioned by node
+and splits the edges of a node of huge degree over several partitions.
 Lineage is cut every few iterations with a reliable ``checkpoint()``
 into the session's shared checkpoint folder, so a lost executor costs
 at most a few iterations.
@@ -98,12 +98,31 @@ def bipartite_hops(edges: DataFrame, source, checkpoint_every: int = 3) -> DataF
     return result
 
 
+def split_edges(edges: DataFrame, node: str, other: str, max_edges: int) -> DataFrame:
+    """Edges with ``piece``, hash-partitioned by ``node`` and ``piece``.
+
+    A node has one piece per ``max_edges`` edges (see ``pieces``), and its
+    edges are spread over them by a hash of their other end.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    degrees = edges.groupBy(node).agg(F.count(F.lit(1)).alias("degree"))
+    crowded = degrees.where(F.col("degree") > max_edges).select(node, pieces("degree", max_edges).alias("pieces"))
+    piece = F.pmod(F.xxhash64(other), F.coalesce("pieces", F.lit(1)))
+    return edges.join(crowded, node, "left").select(node, other, piece.alias("piece")).repartition(parts, node, "piece")
+
+
+def pieces(degree: str, max_edges: int):
+    """Number of pieces that the edges of a node are split into."""
+    return F.ceil(F.col(degree) / max_edges)
+
+
 def bipartite_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 2e-5,
     max_iterations: int = 200,
     checkpoint_every: int = 4,
+    max_edges: int = 100_000,
 ) -> tuple[DataFrame, DataFrame]:
     """PageRank over all nodes of the undirected bipartite graph.
 
@@ -117,16 +136,15 @@ def bipartite_pagerank(
     leaves every rank within about ``2.6 * tolerance`` of the fixed point.
 
     The edge list is kept in two copies, hash-partitioned by each endpoint,
-    and every per-node table is aggregated into the same partitioning, so a
-    pass shuffles only partially summed rank shares, never the edges.
+    so a pass shuffles only rank shares and their partial sums, never the
+    edges.  A node with more than ``max_edges`` edges is split into pieces;
+    each piece gets its own copy of the node's share, so ranks stay exact.
     Returns ``(left ranks, right ranks)`` with columns ``left, rank`` and
     ``right, rank``.
     """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = _prepare(edges)
-    by_left = edges.repartition(parts, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    by_right = edges.repartition(parts, "right").persist(StorageLevel.MEMORY_AND_DISK)
+    by_left = split_edges(edges, "left", "right", max_edges).persist(StorageLevel.MEMORY_AND_DISK)
+    by_right = split_edges(edges, "right", "left", max_edges).persist(StorageLevel.MEMORY_AND_DISK)
     left = by_left.groupBy("left").agg(F.count(F.lit(1)).alias("degree"))
     right = by_right.groupBy("right").agg(F.count(F.lit(1)).alias("degree"))
     n = left.count() + right.count()
@@ -140,19 +158,21 @@ def bipartite_pagerank(
     start = F.lit(base) + F.lit(damping) * F.col("degree") / F.lit(2.0 * m)
     left = left.withColumn("rank", start).checkpoint(eager=True)
     right = right.withColumn("rank", start).checkpoint(eager=True)
+    left_degrees, right_degrees = left.select("left", "degree"), right.select("right", "degree")
 
     def spread(ranks: DataFrame, key: str, other: str, edge_copy: DataFrame, degrees: DataFrame) -> DataFrame:
-        share = ranks.select(key, (F.col("rank") / F.col("degree")).alias("share"))
-        summed = edge_copy.join(share, key).groupBy(other).agg(F.sum("share").alias("incoming"))
+        every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces("degree", max_edges) - 1))
+        share = ranks.select(key, (F.col("rank") / F.col("degree")).alias("share"), every_piece.alias("piece"))
+        summed = edge_copy.join(share, [key, "piece"]).groupBy(other).agg(F.sum("share").alias("incoming"))
         return degrees.join(summed, other).select(
             other, "degree", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank")
         )
 
     kept: list[DataFrame] = []
     for i in range(1, max_iterations + 1):
-        new_right = spread(left, "left", "right", by_left, right.select("right", "degree"))
+        new_right = spread(left, "left", "right", by_left, right_degrees)
         new_right = new_right.persist(StorageLevel.MEMORY_AND_DISK)
-        new_left = spread(new_right, "right", "left", by_right, left.select("left", "degree"))
+        new_left = spread(new_right, "right", "left", by_right, left_degrees)
         if i % checkpoint_every == 0:
             new_right = new_right.checkpoint(eager=True)
             new_left = new_left.checkpoint(eager=True)

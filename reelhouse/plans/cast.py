@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions import title_key
 from reelhouse.plans.movies import finite_score
 from reelhouse.plans.records import ingest_movie_directors, ingest_roles
 
@@ -143,16 +144,16 @@ def actor_director_collaborations(pairs: DataFrame, links: DataFrame) -> DataFra
 def co_star_pairs(pairs: DataFrame, max_cast: int = 200) -> DataFrame:
     """Movies shared by each unordered actor pair, skipping casts larger than ``max_cast``.
 
-    Movies above the cap are removed before the self-join, which bounds
-    the pairs any one movie can contribute to ``max_cast ** 2 / 2``.
+    Movies above the cap are removed first, so each cast fits into one sorted
+    array, whose pairs are then listed once each.
     """
     small = cast_sizes(pairs).where(F.col("distinct_actors") <= max_cast).select("id")
     kept = pairs.join(small, "id", "left_semi")
-    a = kept.select("id", F.col("actor_id").alias("actor_a"))
-    b = kept.select("id", F.col("actor_id").alias("actor_b"))
+    casts = kept.groupBy("id").agg(F.array_sort(F.collect_list("actor_id")).alias("actors"))
+    firsts = casts.select("actors", F.posexplode("actors").alias("at", "actor_a"))
+    later = F.slice("actors", F.col("at") + 2, F.size("actors"))
     return (
-        a.join(b, "id")
-        .where(F.col("actor_a") < F.col("actor_b"))
+        firsts.select("actor_a", F.explode(later).alias("actor_b"))
         .groupBy("actor_a", "actor_b")
         .agg(F.count(F.lit(1)).alias("shared_movies"))
     )
@@ -220,3 +221,43 @@ def repeat_casting_by_director(pairs: DataFrame, links: DataFrame, state: DataFr
         F.count_if(F.col("year") > F.col("first_year")).alias("repeat_places"),
         F.count_distinct("actor_id").alias("distinct_actors"),
     ).withColumn("repeat_share", F.col("repeat_places") / F.col("cast_places"))
+
+
+def role_title_normalisation(role_records: DataFrame) -> DataFrame:
+    """Roles with case, spacing and credit notes such as '[uncredited]' folded, with their records and spellings.
+
+    A note runs from an opening bracket to the next closing one of its kind;
+    an unclosed bracket stays.  Records are counted per exact text first, so a
+    role that very many records share is folded once.
+    """
+    text = F.regexp_replace("role", r"(?U)^\s+|\s+$", "")
+    texts = ingest_roles(role_records).groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("records"))
+    role = title_key(F.regexp_replace("text", r"\[[^\]]*\]|\([^)]*\)", " "))
+    return (
+        texts.select(role.alias("role"), "records")
+        .where(F.col("role") != "")
+        .groupBy("role")
+        .agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("spellings"))
+    )
+
+
+def actor_career_span(pairs: DataFrame, state: DataFrame, actors: DataFrame) -> DataFrame:
+    """First and last release year of every actor in the cast pairs, and their movies per decade.
+
+    Movies without a known year count as ``undated_movies`` only.
+    """
+    years = state.select("id", F.col("year").cast("bigint").alias("year"))
+    decade = (F.floor(F.col("year") / 10) * 10).cast("bigint")
+    per_decade = pairs.join(years, "id", "left").groupBy("actor_id", decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("movies"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    dated = F.col("decade").isNotNull()
+    spans = per_decade.groupBy("actor_id").agg(
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.array_sort(F.collect_list(F.when(dated, F.struct("decade", "movies")))).alias("decades"),
+        F.coalesce(F.sum(F.when(~dated, F.col("movies"))), F.lit(0)).alias("undated_movies"),
+    )
+    return spans.join(actors.select(F.col("id").alias("actor_id"), "name"), "actor_id", "left").select(
+        "actor_id", "name", "first_year", "last_year", "decades", "undated_movies"
+    )

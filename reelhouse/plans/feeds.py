@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.plans.records import drop_reason, field_count
-from reelhouse.schemas import FEEDS
+from reelhouse.plans.records import field_count
 
 
 def utc_hour(ts: str):
@@ -97,15 +96,3 @@ def late_record_report(records: DataFrame, threshold_seconds: float = 60.0, bloc
         .select("topic", "partition", "offset", "timestamp", lateness.alias("lateness_seconds"))
         .where(F.col("lateness_seconds") > threshold_seconds)
     )
-
-
-def quarantine_feed_records(records: DataFrame) -> DataFrame:
-    """Every record an ingest job drops, with its position, raw payload and reason."""
-    frames = []
-    for topic, spec in FEEDS.items():
-        one = drop_reason(records.where(F.col("topic") == topic), spec)
-        frames.append(one.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -7,6 +7,8 @@ nested loop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,31 +52,40 @@ def unknown_role_actors(pairs: DataFrame, actors: DataFrame) -> DataFrame:
 
 
 def reference_check_summary(
-    role_records: DataFrame,
-    state: DataFrame,
-    pairs: DataFrame,
-    actors: DataFrame,
-    links: DataFrame,
-    directors: DataFrame,
-    genres: DataFrame,
+    role_records: DataFrame, state: DataFrame, actors: DataFrame, links: DataFrame, directors: DataFrame, genres: DataFrame
 ) -> DataFrame:
-    """Distinct ids failing each reference check, zero counts listed too."""
-    movie_ids = state.select("id")
+    """Distinct ids failing each reference check, zero counts listed too.
 
-    def distinct_missing(ids: DataFrame, col: str, known: DataFrame) -> DataFrame:
-        distinct_ids = ids.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
-        return distinct_ids.join(known, "id", "left_anti").agg(F.count(F.lit(1)).alias("n"))
+    Every mention of an id is tagged with its kind and its source.  One
+    aggregate then tells which sources know an id, and all checks count its rows.
+    """
 
+    def mention(kind: str, source: str, col: str):
+        return F.struct(F.lit(kind).alias("kind"), F.lit(source).alias("source"), F.col(col).cast("bigint").alias("id"))
+
+    def mentions(rows: DataFrame, *found) -> DataFrame:
+        return rows.select(F.inline(F.array(*found))).where(F.col("id").isNotNull())
+
+    tagged = [
+        mentions(role_rows(role_records), mention("movie", "role", "id"), mention("actor", "role", "actor_id")),
+        mentions(links, mention("movie", "link", "id"), mention("director", "link", "director_id")),
+        mentions(genres, mention("movie", "genre", "id")),
+        mentions(state, mention("movie", "record", "id")),
+        mentions(actors, mention("actor", "record", "id")),
+        mentions(directors, mention("director", "record", "id")),
+    ]
+    sources = ("role", "link", "genre", "record")
+    ids = reduce(DataFrame.unionByName, tagged).groupBy("kind", "id").agg(
+        *[F.bool_or(F.col("source") == source).alias(source) for source in sources]
+    )
     checks = {
-        "role_movie": distinct_missing(role_rows(role_records), "id", movie_ids),
-        "role_actor": unknown_role_actors(pairs, actors).agg(F.count(F.lit(1)).alias("n")),
-        "link_movie": distinct_missing(links, "id", movie_ids),
-        "link_director": distinct_missing(links, "director_id", directors.select("id")),
-        "genre_movie": distinct_missing(genres, "id", movie_ids),
-        "movie_director": movies_without_director(state, links).agg(F.count(F.lit(1)).alias("n")),
+        "role_movie": "kind = 'movie' AND role AND NOT record",
+        "role_actor": "kind = 'actor' AND role AND NOT record",
+        "link_movie": "kind = 'movie' AND link AND NOT record",
+        "link_director": "kind = 'director' AND link AND NOT record",
+        "genre_movie": "kind = 'movie' AND genre AND NOT record",
+        "movie_director": "kind = 'movie' AND record AND NOT link",
     }
-    frames = [df.select(F.lit(name).alias("check"), F.col("n").cast("bigint").alias("violations")) for name, df in checks.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    counts = ids.agg(*[F.count_if(F.expr(failed)).alias(name) for name, failed in checks.items()])
+    rows = [F.struct(F.lit(name).alias("check"), F.col(name).alias("violations")) for name in checks]
+    return counts.select(F.inline(F.array(*rows)))

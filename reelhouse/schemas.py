@@ -30,6 +30,10 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])
 
 
+#: Records that an ingest dropped, with their place in the feed.
+QUARANTINE_DDL = "topic STRING, partition INT, offset BIGINT, value BINARY, reason STRING"
+
+
 def feed_schema() -> StructType:
     return StructType.fromDDL(FEED_DDL)
 

@@ -7,8 +7,10 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse import jobs
+from reelhouse.operators.graph import bipartite_pagerank, split_edges
 from reelhouse.plans import graphs
 
 from conftest import data_dir
@@ -123,3 +125,17 @@ def test_empty_graph(spark):
     assert graphs.actor_pagerank(empty).count() == 0
     assert graphs.costar_components(empty).count() == 0
     assert graphs.degrees_of_separation(empty).count() == 0
+
+
+def test_pagerank_splits_crowded_nodes(spark):
+    """A movie with 300 actors is spread over several partitions, and the ranks stay right."""
+    pairs = random_pairs(5) + [(500, a) for a in range(1, 301)]
+    edges = frame(spark, pairs).selectExpr("actor_id AS left", "id AS right")
+    split = split_edges(edges, "right", "left", max_edges=20)
+    most = split.where("right = 500").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert split.count() == len(pairs) and most <= 150
+    ranks, _ = bipartite_pagerank(edges, max_edges=20)
+    expected = brute_pagerank(pairs)
+    got = {r.left: r.rank for r in ranks.collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[a] - r) <= 1e-3 * r for a, r in expected.items())

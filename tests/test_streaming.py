@@ -13,7 +13,7 @@ from reelhouse.plans.records import ingest_roles
 from reelhouse.schemas import ROLES, feed_schema
 from reelhouse.sources.feeds import feed_table_path, read_feed, stream_feed
 from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, save_table
-from reelhouse.streaming.ingest import read_ingested, start_ingest
+from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
 from reelhouse.streaming.sinks import drain, read_keyed, run_until_stopped, stream_to_keyed_table, write_batch
 
 from conftest import data_dir
@@ -89,3 +89,12 @@ def test_table_in_another_format(spark, tmp_path):
     rows = spark.createDataFrame([(1, 2, "hero")], "id int, actor_id int, role string")
     save_table(rows, "roles", "json", path=str(tmp_path / "roles"))
     assert spark.read.json(str(tmp_path / "roles")).count() == 1
+
+
+def test_checked_ingest_keeps_or_quarantines_every_record(spark, tmp_path):
+    values = [b"1;2;hero", None, b"3;4", b"5;6;villain"]
+    spark.createDataFrame([(i, 0, None, v) for i, v in enumerate(values)], feed_schema()).write.parquet(str(tmp_path / "feed"))
+    drain(start_checked_ingest(stream_feed(spark, str(tmp_path / "feed")), ROLES, f"{tmp_path}/wh", f"{tmp_path}/ckpt", available_now=True))
+    assert sorted(r.role for r in read_ingested(spark, f"{tmp_path}/wh", ROLES).collect()) == ["hero", "villain"]
+    rejected = read_quarantine(spark, f"{tmp_path}/wh").select("topic", "offset", "reason").orderBy("offset").collect()
+    assert [tuple(r) for r in rejected] == [("roles", 1, "null_payload"), ("roles", 2, "missing_field")]
