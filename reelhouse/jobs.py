@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.sampling import bernoulli_sample
 from reelhouse.plans import cast, exports, feeds, graphs, integrity, models, movies, people
-from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec, table_schema
+from reelhouse.plans.records import ingest_roles as ingested_roles
+from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec
 from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
 from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stream_feed, stream_feeds
-from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, table_location
+from reelhouse.sources.warehouse import append_table, conform, create_tables, read_warehouse_table, table_location
 from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
+from reelhouse.streaming.repeats import append_without_repeats
 from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
 from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 
@@ -459,14 +461,21 @@ def dedupe_role_stream(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "dedupe-roles")
     warehouse = f"{base}/warehouse"
     create_tables(spark, warehouse, ("roles",))
-    sdf = reports.dedupe_roles(stream_feed(spark, feed_table_path(root, "roles")))
-    drain(stream_to_folder(sdf.to(table_schema("roles")), table_location(warehouse, "roles"), f"{base}/checkpoint"))
+    records = stream_feed(spark, feed_table_path(root, "roles"))
+    drain(
+        append_without_repeats(
+            records, table_location(warehouse, "roles"), f"{base}/checkpoint",
+            lambda rows: conform(ingested_roles(rows), "roles"), available_now=True,
+        )
+    )
     return read_ingested(spark, warehouse, ROLES)
 
 
 def stream_roles_with_actors(spark: SparkSession, root: str) -> DataFrame:
     """Streamed role rows enriched with the actor's name and gender class."""
-    sdf = reports.roles_with_actors(stream_feed(spark, feed_table_path(root, "roles")), actor_records(spark, root))
+    actors = f"{run_dir(spark, 'actors')}/people"  # folded once, not in every micro-batch
+    actor_records(spark, root).write.parquet(actors)
+    sdf = reports.roles_with_actors(stream_feed(spark, feed_table_path(root, "roles")), spark.read.parquet(actors))
     return _drain_report(spark, "roles-with-actors", sdf, "append")
 
 

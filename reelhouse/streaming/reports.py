@@ -98,8 +98,8 @@ def dedupe_roles(role_records: DataFrame, max_lateness: str | None = None) -> Da
     """Role rows without producer redeliveries (same partition, value and timestamp).
 
     The first copy seen wins.  Without ``max_lateness`` the state keeps one
-    key per distinct record for the life of the query, which keeps records
-    however late; with it, keys expire once the watermark passes them
+    key per distinct record for the life of the query (``repeats`` keeps them
+    in a stored table instead); with it, keys expire once the watermark passes them
     (records later than the bound are then dropped by the watermark).
     """
     key = ["partition", "value", "timestamp"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import tempfile
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from reelhouse.schemas import ROLES, feed_schema
 from reelhouse.sources.feeds import feed_table_path, read_feed, stream_feed
 from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, save_table
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
+from reelhouse.streaming.repeats import append_without_repeats
 from reelhouse.streaming.sinks import drain, read_keyed, run_until_stopped, stream_to_keyed_table, write_batch
 
 from conftest import data_dir
@@ -98,3 +100,20 @@ def test_checked_ingest_keeps_or_quarantines_every_record(spark, tmp_path):
     assert sorted(r.role for r in read_ingested(spark, f"{tmp_path}/wh", ROLES).collect()) == ["hero", "villain"]
     rejected = read_quarantine(spark, f"{tmp_path}/wh").select("topic", "offset", "reason").orderBy("offset").collect()
     assert [tuple(r) for r in rejected] == [("roles", 1, "null_payload"), ("roles", 2, "missing_field")]
+
+
+def test_repeats_in_later_batches_are_dropped(spark, tmp_path):
+    """One record is delivered again two batches later; one differs in its timestamp and one in its partition."""
+    at = datetime(2026, 5, 4, 10, tzinfo=timezone.utc)
+    later = at + timedelta(hours=3)
+    batches = [
+        [(0, 0, at, b"1;2;hero"), (1, 0, at, b"1;2;hero"), (2, 0, None, b"7;8;ghost")],
+        [(3, 0, later, b"1;2;hero")],
+        [(4, 0, at, b"1;2;hero"), (5, 1, at, b"1;2;hero"), (6, 0, None, b"7;8;ghost")],
+    ]
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for rows in batches:
+        spark.createDataFrame(rows, feed_schema()).coalesce(1).write.mode("append").parquet(feed)
+        records = stream_feed(spark, feed)
+        drain(append_without_repeats(records, out, str(tmp_path / "ckpt"), ingest_roles, available_now=True))
+    assert Counter(r.role for r in spark.read.parquet(out).collect()) == {"hero": 3, "ghost": 1}
