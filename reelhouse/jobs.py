@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators.sampling import bernoulli_sample
 from reelhouse.plans import cast, exports, feeds, graphs, integrity, models, movies, people
 from reelhouse.plans.records import ingest_roles as ingested_roles
+from reelhouse.plans.records import repair_movie_records as repaired_movies
 from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec
 from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
@@ -226,6 +227,25 @@ def movie_corrections(spark: SparkSession, root: str) -> DataFrame:
     return movies.movie_corrections(movie_records(spark, root))
 
 
+def movie_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each movie with the time span in which it was current."""
+    return movies.movie_version_history(movie_records(spark, root))
+
+
+def genre_code_names(spark: SparkSession, root: str) -> DataFrame:
+    """The genre that most movies with each genre code have."""
+    return movies.genre_code_names(movie_state(spark, root), canonical_genres(spark, root))
+
+
+def repair_movie_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write a movies table from carefully read records; returns them with their feed positions."""
+    warehouse = f"{run_dir(spark, 'repaired-movies')}/warehouse"
+    repaired = repaired_movies(movie_records(spark, root))
+    create_tables(spark, warehouse, (MOVIES.table,))
+    append_table(repaired, warehouse, MOVIES.table)
+    return repaired
+
+
 # -- cast and crew ------------------------------------------------------------
 
 def cast_size_per_movie(spark: SparkSession, root: str) -> DataFrame:
@@ -280,6 +300,19 @@ def role_title_normalisation(spark: SparkSession, root: str) -> DataFrame:
     return cast.role_title_normalisation(role_records(spark, root))
 
 
+def female_cast_share_by_director_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Share of women in casts per release year and gender of the directors."""
+    return cast.female_cast_share_by_director_gender(
+        cast_pairs(spark, root), director_links(spark, root), movie_state(spark, root),
+        director_records(spark, root), actor_records(spark, root),
+    )
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """For each movie, the ten others with the most similar casts."""
+    return cast.similar_movies(cast_pairs(spark, root))
+
+
 def approx_distinct_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct actors per release year."""
     return cast.approx_distinct_actors_per_year(cast_pairs(spark, root), movie_state(spark, root))

@@ -261,3 +261,60 @@ def actor_career_span(pairs: DataFrame, state: DataFrame, actors: DataFrame) ->
     return spans.join(actors.select(F.col("id").alias("actor_id"), "name"), "actor_id", "left").select(
         "actor_id", "name", "first_year", "last_year", "decades", "undated_movies"
     )
+
+
+def female_cast_share_by_director_gender(
+    pairs: DataFrame, links: DataFrame, state: DataFrame, directors: DataFrame, actors: DataFrame
+) -> DataFrame:
+    """Female share of cast places per release year and gender of the movie's directors.
+
+    ``directed_by`` is 'F' or 'M' when all directors of known gender share it,
+    'both' when they don't and NULL when there is none.  Casts shrink to one row
+    per movie before years and directors are joined to them.
+    """
+    classed = _with_class(links.select("id", "director_id"), directors, "director_id")
+    directed = classed.where(F.col("gender_class").isNotNull()).groupBy("id").agg(
+        F.when(F.min("gender_class") == F.max("gender_class"), F.min("gender_class")).otherwise("both").alias("directed_by")
+    )
+    casts = cast_gender_share(pairs, actors).select("id", "female_actors", "male_actors")
+    counts = (
+        casts.join(directed, "id", "left")
+        .join(state.select("id", "year"), "id", "left")
+        .groupBy("year", "directed_by")
+        .agg(
+            F.count(F.lit(1)).alias("movies"),
+            F.sum("female_actors").alias("female_pairs"),
+            F.sum("male_actors").alias("male_pairs"),
+        )
+    )
+    known = F.col("female_pairs") + F.col("male_pairs")
+    return counts.withColumn("female_share", F.when(known > 0, F.col("female_pairs") / known))
+
+
+def similar_movies(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies whose casts overlap most with each movie's own, by Jaccard similarity.
+
+    Movies meet on their actors, each two of them once; the counts are mirrored
+    after they have been summed.  Every cast and every actor takes part, so the
+    work grows with the squares of the actors' filmographies.  Ties go to the
+    smaller id.
+    """
+    sizes = cast_sizes(pairs).withColumnRenamed("distinct_actors", "size")
+    ours = pairs.select("actor_id", F.col("id").alias("a"))
+    theirs = pairs.select("actor_id", F.col("id").alias("b"))
+    shared = (
+        ours.join(theirs, "actor_id")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("shared_actors"))
+        .join(sizes.select(F.col("id").alias("a"), F.col("size").alias("size_a")), "a")
+        .join(sizes.select(F.col("id").alias("b"), F.col("size").alias("size_b")), "b")
+    )
+    union = F.col("size_a") + F.col("size_b") - F.col("shared_actors")
+    both_ways = F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("similar_id")) for x, y in ("ab", "ba")])
+    scored = shared.select(
+        F.inline(both_ways), "shared_actors", (F.col("shared_actors") / union).alias("similarity")
+    )
+    order = Window.partitionBy("id").orderBy(F.desc("similarity"), F.asc("similar_id"))
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("id", "rank", "similar_id", "shared_actors", "similarity")

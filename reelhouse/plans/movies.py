@@ -261,3 +261,46 @@ def genre_decade_trend(state: DataFrame, genres: DataFrame) -> DataFrame:
             F.avg(F.when(ok, F.col("score"))).alias("avg_score"),
         )
     )
+
+
+def genre_code_names(state: DataFrame, genres: DataFrame) -> DataFrame:
+    """For each genre code of the current movies, the canonical genre that most of them have.
+
+    Ties go to the smallest name; a code whose movies have no genre gets NULL.
+    """
+    coded = state.where(F.col("genre_id").isNotNull()).select("id", "genre_id")
+    codes = coded.groupBy("genre_id").agg(F.count(F.lit(1)).alias("movies"))
+    matches = coded.join(genres.select("id", "genre"), "id").groupBy("genre_id", "genre").agg(F.count(F.lit(1)).alias("n"))
+    best = matches.groupBy("genre_id").agg(F.min(F.struct((-F.col("n")).alias("n"), "genre")).alias("best"))
+    return codes.join(best, "genre_id", "left").select(
+        "genre_id", F.col("best.genre").alias("genre"), "movies", F.coalesce(-F.col("best.n"), F.lit(0)).alias("matching_movies")
+    )
+
+
+def movie_version_history(movie_records: DataFrame) -> DataFrame:
+    """Every version of each movie with the span of time in which it was current.
+
+    A record takes effect at the latest timestamp that its movie has reached in
+    its partition, so late records never turn time back.  Consecutive records with equal
+    values are one version; a return to earlier values is a new one.
+    """
+    values = ("title", "year", "score", "genre_id")
+    so_far = Window.partitionBy("id", "partition").orderBy("offset")
+    by_time = Window.partitionBy("id").orderBy("time", "partition", "offset")
+    records = (
+        movie_candidates(movie_records)
+        .withColumn("time", F.max("timestamp").over(so_far))
+        .withColumn("now", F.struct(*values))
+        .withColumn("before", F.lag("now").over(by_time))
+    )
+    starts = records.where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before")))
+    return starts.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.row_number().over(by_time).alias("version"),
+        "title",
+        F.col("year").cast("bigint").alias("year"),
+        "score",
+        F.col("genre_id").cast("bigint").alias("genre_id"),
+        F.col("time").alias("valid_from"),
+        F.lead("time").over(by_time).alias("valid_to"),
+    )

@@ -54,6 +54,41 @@ def ingest_movie_directors(records: DataFrame, keep: tuple[str, ...] = ()) -> Da
     return kept_records(records, MOVIE_DIRECTORS, keep)
 
 
+def repair_movie_records(records: DataFrame) -> DataFrame:
+    """Movie records read with ';' in titles, decimal commas and Latin-1 text taken into account.
+
+    The year is found from the end of the record: it is the last field but one if that
+    holds a whole number from 1000 up (or if there are only four fields), otherwise the one
+    before.  The title is everything between id and year.  ``repaired`` tells
+    whether ``ingest_movies`` drops the record or reads any value of it differently.
+    """
+    utf8 = F.col("value").cast("string")
+    text = F.when(F.is_valid_utf8(utf8), utf8).otherwise(F.decode("value", "ISO-8859-1"))
+    plain = parse_records(records, MOVIES, keep=("partition", "offset", "value"))
+    names = [name for name, _ in MOVIES.fields]
+    read = plain.select("partition", "offset", F.struct(*names).alias("plain"), split_fields(text).alias("f"))
+    read = read.where(F.size("f") >= 4).withColumn("n", F.size("f"))
+    no_genre = (F.col("n") == 4) | F.coalesce(lenient_int(F.get("f", F.col("n") - 2)) >= 1000, F.lit(False))
+    year_at = F.col("n") - F.when(no_genre, 2).otherwise(3)
+    read = read.withColumn("at", year_at).select(
+        "partition",
+        "offset",
+        "plain",
+        lenient_int(field_at("f", 0)).alias("id"),
+        F.array_join(F.slice("f", F.lit(2), F.col("at") - 1), ";").alias("title"),
+        lenient_int(F.get("f", F.col("at"))).alias("year"),
+        lenient_float(F.translate(F.get("f", F.col("at") + 1), ",", ".")).alias("score"),
+        lenient_int(F.get("f", F.col("at") + 2)).alias("genre_id"),
+    )
+    same = F.struct(*names).eqNullSafe(F.col("plain"))
+    return read.na.drop(subset=[MOVIES.required]).select(
+        "partition",
+        "offset",
+        *[F.col(c).cast("bigint").alias(c) if kind == "int" else F.col(c) for c, kind in MOVIES.fields],
+        (~same).alias("repaired"),
+    )
+
+
 def field_count(value: Column) -> Column:
     """Number of ';'-separated pieces of a payload; NULL for a NULL payload."""
     return F.when(value.isNotNull(), F.size(split_fields(payload_text(value))))

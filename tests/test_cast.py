@@ -35,3 +35,25 @@ def test_career_spans(spark):
     actors = spark.createDataFrame([(7, "Ann Lee"), (9, "Not Cast")], "id long, name string")
     got = {r.actor_id: tuple(r)[1:] for r in cast.actor_career_span(pairs, state, actors).collect()}
     assert got == {7: ("Ann Lee", 1990, 2001, [(1990, 2), (2000, 1)], 2), 8: (None, None, None, [], 1)}
+
+
+def test_cast_share_by_director_gender(spark):
+    pairs = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (3, 8), (4, 9), (5, 7)], "id long, actor_id long")
+    links = spark.createDataFrame([(1, 1), (1, 3), (2, 1), (2, 2), (3, 3), (5, 2)], "id long, director_id long")
+    state = spark.createDataFrame([(1, 1999), (2, 1999), (3, None), (5, 1999)], "id long, year long")
+    directors = spark.createDataFrame([(1, "F"), (2, "M"), (3, None)], "id long, gender_class string")
+    actors = spark.createDataFrame([(7, "F"), (8, "M")], "id long, gender_class string")
+    got = cast.female_cast_share_by_director_gender(pairs, links, state, directors, actors).collect()
+    assert {tuple(r) for r in got} == {
+        (1999, "F", 1, 1, 1, 0.5), (1999, "both", 1, 1, 0, 1.0), (1999, "M", 1, 1, 0, 1.0), (None, None, 2, 0, 1, 0.0),
+    }
+
+
+def test_similar_movies_rank_by_overlap(spark):
+    casts = {1: [1, 2, 3], 2: [1, 2], 3: [3, 4], 4: [9], 5: [1, 2]}
+    pairs = spark.createDataFrame([(m, a) for m, actors in casts.items() for a in actors], "id long, actor_id long")
+    got = [tuple(r) for r in cast.similar_movies(pairs, k=2).orderBy("id", "rank").collect()]
+    assert got == [
+        (1, 1, 2, 2, 2 / 3), (1, 2, 5, 2, 2 / 3), (2, 1, 5, 2, 1.0), (2, 2, 1, 2, 2 / 3),
+        (3, 1, 1, 1, 0.25), (5, 1, 2, 2, 1.0), (5, 2, 1, 2, 2 / 3),
+    ]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from reelhouse.plans.movies import latest_movie_version, movie_corrections
+from reelhouse.plans.movies import genre_code_names, latest_movie_version, movie_corrections, movie_version_history
+from reelhouse.plans.records import repair_movie_records
 from reelhouse.schemas import feed_schema
 from reelhouse.sources.feeds import stream_feed
 from reelhouse.streaming.sinks import drain
@@ -80,3 +81,35 @@ def test_small_batch_rewrites_only_touched_buckets(spark):
     assert len(glob.glob(f"{base}/t/bucket=*/version=1")) == 1
     table = {r.id: (r.title, r.score) for r in read_movie_table(spark, f"{base}/t").collect()}
     assert len(table) == 199 and table[7] == ("T7 again", 9.0) and table[8] == ("T8", 5.0)
+
+
+def test_version_history(spark):
+    df = spark.createDataFrame(RECORDS, feed_schema())
+    got = [(r.id, r.version, r.score, r.valid_from, r.valid_to) for r in movie_version_history(df).orderBy("id", "version").collect()]
+    at = [T0 + dt.timedelta(minutes=m) for m in range(20)]
+    # The late record takes effect when its partition had already reached minute 10.
+    assert got == [
+        (1, 1, 6.0, at[7], at[10]), (1, 2, 7.300000190734863, at[10], at[10]), (1, 3, 8.100000381469727, at[10], None),
+        (2, 1, 5.0, at[11], None),
+    ]
+
+
+def test_repaired_records(spark):
+    payloads = [
+        "5;Up; Down;2001;7,3;2\n", "6;Dawn;1999;7.3;4\n", "7;Dusk;1999;7.3\n", "8;One; Two;1984;5.5", "9;Short;1999",
+        "10;No score;1999;;3", None, "id;title;year;score;genre_id",
+    ]
+    records = [rec(0, i, i, None if p is None else p.encode()) for i, p in enumerate(payloads)]
+    records.append(rec(0, 50, 50, "11;Café;2002;6,0;1".encode("latin-1")))
+    got = {r.offset: tuple(r)[2:] for r in repair_movie_records(spark.createDataFrame(records, feed_schema())).collect()}
+    assert got == {
+        0: (5, "Up; Down", 2001, 7.300000190734863, 2, True), 1: (6, "Dawn", 1999, 7.300000190734863, 4, False),
+        2: (7, "Dusk", 1999, 7.300000190734863, None, False), 3: (8, "One; Two", 1984, 5.5, None, True),
+        50: (11, "Café", 2002, 6.0, 1, True),
+    }
+
+
+def test_genre_codes_take_the_commonest_genre(spark):
+    state = spark.createDataFrame([(1, 4), (2, 4), (3, 4), (4, 5), (5, None)], "id long, genre_id long")
+    genres = spark.createDataFrame([(1, "War"), (2, "War"), (2, "Drama"), (1, "Drama"), (5, "News")], "id long, genre string")
+    assert {tuple(r) for r in genre_code_names(state, genres).collect()} == {(4, "Drama", 3, 2), (5, None, 1, 0)}
