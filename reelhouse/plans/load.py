@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans.exports import female_count, female_people, movie_genres
 from reelhouse.schemas import FEEDS, TABLE_DDL
 from reelhouse.sources.exports import read_csv
-from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table
+from reelhouse.sources.warehouse import PARQUET, TableFormat, append_table, create_tables, read_warehouse_table
 from reelhouse.streaming.ingest import start_ingest
 from reelhouse.streaming.sinks import drain
 
@@ -28,6 +28,7 @@ def load_batch(
     actors_csv: str,
     genres_csv: str,
     warehouse: str,
+    stored: TableFormat = PARQUET,
 ) -> DataFrame:
     """Load the three exports; returns ``table_name, rows_appended`` per written table.
 
@@ -44,7 +45,7 @@ def load_batch(
         "movies_genres": movie_genres(genres),
         "female_count": female_count(directors, actors),
     }
-    written = [(name, append_table(frames[name], warehouse, name)) for name in LOAD_ORDER]
+    written = [(name, append_table(frames[name], warehouse, name, stored)) for name in LOAD_ORDER]
     return spark.createDataFrame(written, "table_name STRING, rows_appended BIGINT")
 
 
@@ -79,6 +80,7 @@ def run_all_loads(
     checkpoints: str,
     *,
     available_now: bool = True,
+    stored: TableFormat = PARQUET,
 ) -> DataFrame:
     """Create the seven tables, run the batch load, then the three stream ingests.
 
@@ -87,10 +89,10 @@ def run_all_loads(
     stop; a failing stream stops the others and fails the run.  Returns
     ``table_name, rows`` for every table afterwards.
     """
-    create_tables(spark, warehouse)
-    load_batch(spark, directors_csv, actors_csv, genres_csv, warehouse)
+    create_tables(spark, warehouse, stored=stored)
+    load_batch(spark, directors_csv, actors_csv, genres_csv, warehouse, stored)
     running = [
-        start_ingest(feeds[topic], spec, warehouse, f"{checkpoints}/{spec.table}", available_now=available_now)
+        start_ingest(feeds[topic], spec, warehouse, f"{checkpoints}/{spec.table}", available_now=available_now, stored=stored)
         for topic, spec in FEEDS.items()
     ]
     try:
@@ -100,5 +102,22 @@ def run_all_loads(
         for query in running:
             if query.isActive:
                 query.stop()
-    counts = [(name, read_warehouse_table(spark, warehouse, name).count()) for name in TABLE_DDL]
+    counts = [(name, read_warehouse_table(spark, warehouse, name, stored).count()) for name in TABLE_DDL]
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
+
+
+def stored_figures(spark: SparkSession, warehouse: str, stored: TableFormat = PARQUET) -> DataFrame:
+    """What each of the seven tables holds when read back: rows, NULL values and characters of text."""
+    out = None
+    for name in TABLE_DDL:
+        table = read_warehouse_table(spark, warehouse, name, stored)
+        nulls = sum((F.col(c).isNull().cast("int") for c in table.columns), F.lit(0))
+        texts = [F.coalesce(F.char_length(c), F.lit(0)) for c, kind in table.dtypes if kind == "string"]
+        figures = table.select(nulls.alias("nulls"), sum(texts, F.lit(0)).cast("bigint").alias("length")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_values"),
+            F.coalesce(F.sum("length"), F.lit(0)).alias("text_length"),
+        )
+        row = figures.select(F.lit(stored.name).alias("format"), F.lit(name).alias("table_name"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out

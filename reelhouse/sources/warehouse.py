@@ -1,4 +1,4 @@
-"""The typed, append-only warehouse tables, kept as Parquet folders.
+"""The typed, append-only warehouse tables, kept as Parquet folders or in another file format.
 
 A warehouse is a root folder holding one sub-folder per table.  Writers
 cast to the declared schema with ``DataFrame.to`` (which also adds the
@@ -8,21 +8,75 @@ always-NULL ``movies.index`` column and widens ints and floats).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelhouse.schemas import TABLE_DDL, table_schema
 
 
+@dataclass(frozen=True)
+class TableFormat:
+    """A file format of Spark and the options that its writer and its reader get.
+
+    With ``escaped``, backslashes and line ends in text are written as ``\\\\``,
+    ``\\n`` and ``\\r``, so that each row stays on one line.
+    """
+
+    name: str = "parquet"
+    write_options: dict[str, str] = field(default_factory=dict)
+    read_options: dict[str, str] = field(default_factory=dict)
+    escaped: bool = False
+
+
+PARQUET = TableFormat()
+ORC = TableFormat("orc")
+JSON = TableFormat("json")
+#: NULL is ``\N``, which no escaped text can be; quotes are doubled and spaces kept.
+CSV = TableFormat(
+    "csv",
+    {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    {"nullValue": "\\N", "escape": '"'},
+    escaped=True,
+)
+
+
+def _escape(text: Column) -> Column:
+    for plain, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def _unescape(text: Column) -> Column:
+    def line_ends(piece: Column) -> Column:
+        return F.replace(F.replace(piece, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), line_ends), "\\")
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({c: change(F.col(c)) for c, kind in df.dtypes if kind == "string"})
+
+
+def file_writer(df: DataFrame, stored: TableFormat = PARQUET) -> DataFrameWriter:
+    """A writer of ``df`` in the given format."""
+    rows = _texts(df, _escape) if stored.escaped else df
+    return rows.write.format(stored.name).options(**stored.write_options)
+
+
 def table_location(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def create_tables(spark: SparkSession, warehouse: str, tables: tuple[str, ...] = tuple(TABLE_DDL)) -> list[str]:
+def create_tables(
+    spark: SparkSession, warehouse: str, tables: tuple[str, ...] = tuple(TABLE_DDL), stored: TableFormat = PARQUET
+) -> list[str]:
     """Create each warehouse table as an empty typed folder unless it already exists."""
     for name in tables:
-        spark.createDataFrame([], table_schema(name)).write.mode("ignore").parquet(table_location(warehouse, name))
+        file_writer(spark.createDataFrame([], table_schema(name)), stored).mode("ignore").save(table_location(warehouse, name))
     return list(tables)
 
 
@@ -43,26 +97,28 @@ def save_table(df: DataFrame, table: str, format: str, mode: str = "append", **o
     conform(df, table).write.format(format).mode(mode).options(**options).save()
 
 
-def append_table(df: DataFrame, warehouse: str, table: str) -> int:
+def append_table(df: DataFrame, warehouse: str, table: str, stored: TableFormat = PARQUET) -> int:
     """Append ``df`` to a table and return the number of rows this write added.
 
     Each append lands in its own ``load_id=<id>`` folder, so the input is
-    computed once and the rows of this load are counted from the Parquet
-    footers of that folder alone; readers hide the column.
+    computed once and the rows of this load are counted in that folder alone
+    (for Parquet, from its footers); readers hide the column.
     """
     load_id = uuid.uuid4().hex
     location = table_location(warehouse, table)
-    (
-        conform(df, table)
-        .withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("append")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(location)
-    )
+    rows = conform(df, table).withColumn(LOAD_COLUMN, F.lit(load_id))
+    file_writer(rows, stored).mode("append").partitionBy(LOAD_COLUMN).save(location)
     written = f"{location}/{LOAD_COLUMN}={load_id}"
     if not _exists(df.sparkSession, written):
         return 0
-    return df.sparkSession.read.schema(table_schema(table)).parquet(written).count()
+    return read_files(df.sparkSession, written, table_schema(table), stored).count()
+
+
+def read_files(spark: SparkSession, path: str, schema: StructType, stored: TableFormat = PARQUET) -> DataFrame:
+    """The rows under ``path`` with the columns of ``schema``; bookkeeping columns are hidden."""
+    files = spark.read.schema(schema).format(stored.name).options(**stored.read_options).load(path)
+    files = files.select(*schema.fieldNames())
+    return _texts(files, _unescape) if stored.escaped else files
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -71,10 +127,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def read_warehouse_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Read a table back with its declared schema; bookkeeping columns are hidden."""
-    df = spark.read.schema(table_schema(table)).parquet(table_location(warehouse, table))
-    return df.select(*table_schema(table).fieldNames())
+def read_warehouse_table(spark: SparkSession, warehouse: str, table: str, stored: TableFormat = PARQUET) -> DataFrame:
+    """Read a table back with its declared schema."""
+    return read_files(spark, table_location(warehouse, table), table_schema(table), stored)
 
 
 def create_warehouse_tables(spark: SparkSession, warehouse: str) -> list[str]:

@@ -18,27 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelhouse.sources.warehouse import LOAD_COLUMN
+from reelhouse.sources.warehouse import LOAD_COLUMN, PARQUET, TableFormat, file_writer, read_files
 from reelhouse.streaming.buckets import BUCKET, drop_superseded, first_version, read_newest, write_version
 
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that a stream keeps in its checkpoint for life."""
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def write_batch(df: DataFrame, path: str, load_id: str | int) -> None:
+def write_batch(df: DataFrame, path: str, load_id: str | int, stored: TableFormat = PARQUET) -> None:
     """Write one load into its own partition of ``path``, replacing an earlier attempt."""
     (
-        df.withColumn(LOAD_COLUMN, F.lit(str(load_id)))
-        .write.mode("overwrite")
+        file_writer(df.withColumn(LOAD_COLUMN, F.lit(str(load_id))), stored)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOAD_COLUMN)
-        .parquet(path)
+        .save(path)
     )
 
 
 def append_batches(
-    spark: SparkSession, path: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, path: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame], stored: TableFormat = PARQUET
 ) -> Callable[[DataFrame, int], None]:
     """A micro-batch handler that appends each transformed batch under the stream's own load ids."""
     known: list[str] = []
@@ -46,14 +47,14 @@ def append_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not known:
             known.append(stream_id(spark, checkpoint))
-        write_batch(transform(batch), path, f"{known[0]}-{batch_id}")
+        write_batch(transform(batch), path, f"{known[0]}-{batch_id}", stored)
 
     return handle
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an appending sink back with ``schema``, without the load column."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_files(spark, path, schema)
 
 
 def micro_batch(sdf: DataFrame, interval: str | None = "15 seconds", *, available_now: bool = False) -> DataStreamWriter:

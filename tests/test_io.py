@@ -5,9 +5,13 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from reelhouse.plans.load import load_batch, publish_lines
+import pytest
+
+from reelhouse.plans.load import load_batch, publish_lines, stored_figures
+from reelhouse.schemas import table_schema
 from reelhouse.sources.exports import read_csv, write_csv
-from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table
+from reelhouse.sources.warehouse import CSV, JSON, ORC, PARQUET, append_table, create_tables, read_warehouse_table
+from reelhouse.streaming.sinks import write_batch
 
 # Names and values below are made up for the test.
 ROWS = [
@@ -75,3 +79,21 @@ def test_kafka_source_is_requested_by_name(spark):
 
     with pytest.raises(Exception, match="(?i)kafka"):
         read_topic(spark, "broker:9092", "roles", min_partitions=4, max_offsets_per_trigger=1000)
+
+
+@pytest.mark.parametrize("stored", [PARQUET, ORC, JSON, CSV], ids=lambda f: f.name)
+def test_formats_keep_every_value(spark, tmp_path, stored):
+    """Batch appends and stream batches share a table and read back exactly, in any format."""
+    # Texts made up for this test.
+    texts = [None, "", " a ", 'say "hi"', 'back\\slash\\"', "line\r\n", "a\nb\rc", ",;'", "é漢", "\t", "null", "#x", "\\", '"']
+    rows = [(None, i, t, 2000 + i, float("inf") if i % 2 else 7.300000190734863, None) for i, t in enumerate(texts)]
+    movies = spark.createDataFrame(rows, table_schema("movies"))
+    create_tables(spark, str(tmp_path), stored=stored)
+    assert append_table(movies, str(tmp_path), "movies", stored) == len(rows)
+    write_batch(movies, f"{tmp_path}/movies", "stream-0", stored)
+    write_batch(movies, f"{tmp_path}/movies", "stream-0", stored)
+    got = Counter(tuple(r) for r in read_warehouse_table(spark, str(tmp_path), "movies", stored).collect())
+    assert got == Counter(rows + rows)
+    figures = {r.table_name: tuple(r)[2:] for r in stored_figures(spark, str(tmp_path), stored).collect()}
+    assert len(figures) == 7 and figures["roles"] == (0, 0, 0)
+    assert figures["movies"] == (2 * len(rows), 4 * len(rows) + 2, 2 * sum(len(t or "") for t in texts))
