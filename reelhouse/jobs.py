@@ -11,6 +11,7 @@ folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelhouse.operators.sampling import bernoulli_sample
 from reelhouse.plans import cast, exports, feeds, graphs, integrity, models, movies, people
@@ -25,6 +26,7 @@ from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
 from reelhouse.streaming.repeats import append_without_repeats
 from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
+from reelhouse.streaming.timed_join import PAIR_DDL, append_movie_director_pairs
 from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 
 
@@ -514,10 +516,11 @@ def stream_roles_with_actors(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_movie_director_join(spark: SparkSession, root: str) -> DataFrame:
     """Movie and director-link records joined on id when produced within an hour of each other."""
-    sdf = reports.movie_director_join(
-        stream_feed(spark, feed_table_path(root, "movies")), stream_feed(spark, feed_table_path(root, "directors"))
-    )
-    return _drain_report(spark, "movie-director-join", sdf, "append")
+    base = run_dir(spark, "movie-director-join")
+    out = f"{base}/result"
+    movies_feed, links_feed = (stream_feed(spark, feed_table_path(root, topic)) for topic in ("movies", "directors"))
+    drain(append_movie_director_pairs(movies_feed, links_feed, out, f"{base}/checkpoint", available_now=True))
+    return read_batches(spark, out, StructType.fromDDL(PAIR_DDL))
 
 
 def upsert_movies_table(spark: SparkSession, root: str) -> DataFrame:

@@ -128,8 +128,8 @@ def movie_director_join(
 ) -> DataFrame:
     """Stream-stream inner join of movie and link records on movie id, produced within ``within``.
 
-    Both bounds are inclusive.  Without watermarks both sides stay in
-    state, which keeps late records joinable however late; ``max_lateness``
+    Both bounds are inclusive.  Without watermarks both sides stay in state
+    for good (``timed_join`` keeps them in a stored table instead); ``max_lateness``
     sets a watermark on both sides so Spark can evict rows the time bound
     can no longer match.
     """

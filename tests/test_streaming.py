@@ -16,6 +16,7 @@ from reelhouse.sources.feeds import feed_table_path, read_feed, stream_feed
 from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, save_table
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
 from reelhouse.streaming.repeats import append_without_repeats
+from reelhouse.streaming.timed_join import append_movie_director_pairs
 from reelhouse.streaming.sinks import drain, read_keyed, run_until_stopped, stream_to_keyed_table, write_batch
 
 from conftest import data_dir
@@ -117,3 +118,22 @@ def test_repeats_in_later_batches_are_dropped(spark, tmp_path):
         records = stream_feed(spark, feed)
         drain(append_without_repeats(records, out, str(tmp_path / "ckpt"), ingest_roles, available_now=True))
     assert Counter(r.role for r in spark.read.parquet(out).collect()) == {"hero": 3, "ghost": 1}
+
+
+def test_movies_and_links_meet_across_batches(spark, tmp_path):
+    """Late records on either side find partners of earlier batches; just over an hour apart is too far."""
+    at = datetime(2026, 5, 4, 10, 59, tzinfo=timezone.utc)
+    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
+    movies, links = str(tmp_path / "movies"), str(tmp_path / "links")
+    batches = [
+        ([(0, 0, at, b"1;Dawn;1999;5.0;1")], [(0, 0, at + hour, b"1;7"), (1, 0, at + hour + tick, b"1;8")]),
+        ([(1, 0, at + 9 * hour, b"2;Dusk;1999;5.0;1")], [(2, 0, at - hour, b"1;9"), (3, 0, at, b"2;9")]),
+        ([(2, 0, at + tick, b"1;Dawn;1999;6.0;1")], [(4, 0, at + 8 * hour, b"2;9")]),
+    ]
+    for movie_rows, link_rows in batches:
+        for rows, path in ((movie_rows, movies), (link_rows, links)):
+            spark.createDataFrame(rows, feed_schema()).coalesce(1).write.mode("append").parquet(path)
+        feeds = stream_feed(spark, movies), stream_feed(spark, links)
+        drain(append_movie_director_pairs(*feeds, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True))
+    got = Counter((r.id, r.movie_offset, r.link_offset) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == Counter([(1, 0, 0), (1, 0, 2), (1, 2, 0), (1, 2, 1), (2, 1, 4)])
