@@ -27,8 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = find_near_duplicates(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    """One document of each group of near duplicates, linked from a similarity of 0.8 on."""
+    dropped = find_near_duplicates(docs, percent=80).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")
 
 

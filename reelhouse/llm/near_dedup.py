@@ -28,7 +28,7 @@ from reelhouse.llm.text import settled
 from reelhouse.operators.graph import bipartite_components
 
 WORDS = 5
-#: 30 bands of 5 registers miss a pair at similarity 0.85 with a chance of 3 in 100 million.
+#: 30 bands of 5 registers miss a pair at similarity 0.85 with a chance of 3 in 100 million, one at 0.8 of 7 in a million.
 BANDS, ROWS = 30, 5
 BASE = 1.001
 #: Exponent given to a value of 1; sets of up to about 10^20 shingles stay below the 16-bit limit.
