@@ -3,10 +3,11 @@
 URLs of one host that differ only in an id or a page number come from the
 same template.  Path segments with digits become wildcards, and so do the
 children of any node with too many different ones.  Sibling templates whose
-labelled shares of bad URLs do not differ significantly are merged, and a
-template is rejected when its share, smoothed towards that of its host and
-of all URLs, is above a threshold.  All of this runs on counts per template,
-never on single URLs.
+labelled shares of bad URLs do not differ significantly are merged, and
+templates without labels join such a branch.  A template is rejected when its
+branch has bad URLs and their share, smoothed towards that of its host and of
+all URLs, is above a threshold.  All of this runs on counts per template, never
+on single URLs.
 """
 
 from __future__ import annotations
@@ -82,9 +83,12 @@ def score_templates(
     """Smoothed share of bad URLs per template.
 
     ``urls`` has ``host, segments, bad`` with ``bad`` TRUE, FALSE or NULL where
-    unlabelled.  Sibling templates are ordered by their share of bad URLs; two
-    neighbours stay in one branch unless a two-proportion test tells them
-    apart at ``z`` standard errors.  Returns ``host, segments, template, branch, badness``.
+    unlabelled.  Sibling nodes of a host's tree are ordered by their share of
+    bad URLs; two neighbours stay in one branch unless a two-proportion test
+    tells them apart at ``z`` standard errors.  A template without labels joins
+    the least bad branch beside it, or beside its nearest ancestor that has
+    labelled siblings.  A branch without bad URLs has a badness of 0, whatever
+    the rest of its host is like.  Returns ``host, segments, template, badness``.
     """
     counts = settled(
         urls.groupBy("host", "segments").agg(
@@ -92,33 +96,52 @@ def score_templates(
         )
     )
     mapped = settled(generalise(counts, depth, max_children))
-    nodes = mapped.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad"))
-    nodes = nodes.withColumn("parent", F.expr("slice(template, 1, greatest(size(template) - 1, 0))"))
+    # The front page stands beside the sections, as a node with an empty name.
+    own_node = F.when(F.size("template") > 0, F.col("template")).otherwise(F.array(F.lit("")))
+    templates = settled(
+        mapped.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad")).withColumn("node", own_node)
+    )
+    above = F.explode(F.expr("transform(sequence(1, size(node)), k -> slice(node, 1, k))"))
+    nodes = templates.filter("n > 0").select("host", "n", "bad", above.alias("node"))
+    labelled = nodes.groupBy("host", "node").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    labelled = labelled.withColumn("parent", F.expr("slice(node, 1, size(node) - 1)")).withColumn("share", F.col("bad") / F.col("n"))
 
-    # A node without labels has no share of its own: it joins the siblings' first branch by its prior alone.
-    siblings = Window.partitionBy("host", "parent").orderBy(F.col("share"), F.col("template"))
-    labelled = nodes.filter("n > 0").withColumn("share", F.col("bad") / F.col("n"))
+    siblings = Window.partitionBy("host", "parent").orderBy("share", "node")
     before_n, before_bad = F.lag("n").over(siblings), F.lag("bad").over(siblings)
     pooled = (F.col("bad") + before_bad + 1) / (F.col("n") + before_n + 2)
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / before_n))
     apart = F.coalesce((F.col("share") - before_bad / before_n) > z * error, F.lit(False))
-    labelled = labelled.withColumn("apart", apart.cast("int")).withColumn(
-        "branch", F.sum("apart").over(siblings.rowsBetween(Window.unboundedPreceding, 0))
+    labelled = settled(
+        labelled.withColumn("apart", apart.cast("int")).withColumn(
+            "branch", F.sum("apart").over(siblings.rowsBetween(Window.unboundedPreceding, 0))
+        )
     )
-    branches = labelled.groupBy("host", "parent", "branch").agg(
-        F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad")
+    branches = settled(
+        labelled.groupBy("host", "parent", "branch").agg(F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad"))
     )
-    hosts = nodes.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    n_all, bad_all = nodes.agg(F.sum("n"), F.sum("bad")).first()
+    own = labelled.join(branches, ["host", "parent", "branch"]).select("host", "node", "branch_n", "branch_bad")
+    parents = F.explode(F.expr("transform(sequence(0, size(node) - 1), k -> slice(node, 1, k))"))
+    joined = (
+        templates.filter("n = 0").select("host", "node", parents.alias("parent"))
+        .join(branches.filter("branch = 0"), ["host", "parent"])
+        .groupBy("host", "node").agg(F.max(F.struct(F.size("parent").alias("level"), "branch_n", "branch_bad")).alias("nearest"))
+        .select("host", "node", "nearest.branch_n", "nearest.branch_bad")
+    )
+    # A node with labels below it but none of its own is judged by those.
+    evidence = own.withColumn("rank", F.lit(1)).unionByName(joined.withColumn("rank", F.lit(0)))
+    evidence = evidence.groupBy("host", "node").agg(F.max(F.struct("rank", "branch_n", "branch_bad")).alias("best"))
+    evidence = evidence.select("host", "node", "best.branch_n", "best.branch_bad")
+
+    hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
+    n_all, bad_all = templates.agg(F.sum("n"), F.sum("bad")).first()
     overall = (bad_all or 0) / n_all if n_all else 0.0
     host_share = (F.col("host_bad") + strength * overall) / (F.col("host_n") + strength)
-    count, bad = F.coalesce("branch_n", F.lit(0)), F.coalesce("branch_bad", F.lit(0))
+    smoothed = (F.col("branch_bad") + strength * host_share) / (F.col("branch_n") + strength)
     scored = (
-        nodes.select("host", "template", "parent")
-        .join(labelled.select("host", "template", "branch"), ["host", "template"], "left")
-        .join(branches, ["host", "parent", "branch"], "left")
+        templates.select("host", "template", "node")
+        .join(evidence, ["host", "node"], "left")
         .join(hosts, "host")
-        .select("host", "template", "branch", ((bad + strength * host_share) / (count + strength)).alias("badness"))
+        .select("host", "template", F.when(F.col("branch_bad") > 0, smoothed).otherwise(0.0).alias("badness"))
     )
     return settled(mapped.select("host", "segments", "template").join(scored, ["host", "template"]))
 

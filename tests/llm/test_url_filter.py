@@ -35,6 +35,15 @@ def test_templates_learn_from_decided_urls(spark):
     assert got[120].template == "/en/*"
 
 
+def test_sections_without_labels_join_the_least_bad_branch(spark):
+    """A host with more blocked than allowed pages: its other sections are not blocked for that."""
+    urls = [f"http://shop.com/de/{i}" for i in range(60)] + [f"http://shop.com/fr/{i}" for i in range(10)]
+    urls += ["http://shop.com/en/7", "http://shop.com/en/a/b/c/d", "http://shop.com/", "http://shop.com/de", "http://other.net/en/7"]
+    got = verdicts(spark, urls)
+    assert [got[i].verdict for i in (70, 71, 72, 73, 74)] == ["allow", "allow", "allow", "block", "allow"]
+    assert got[0].badness > 0.9 and got[70].badness == got[60].badness == 0
+
+
 def test_many_children_become_a_wildcard(spark):
     names = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(80)]
     got = verdicts(spark, [f"http://x.net/tag/{n}/list" for n in names] + ["http://x.net/a/b/c/d/e/f"], max_children=20)
