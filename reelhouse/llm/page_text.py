@@ -4,7 +4,7 @@ Menus, footers and banners look alike on many pages of a host.  Every element
 outside the article is hashed with all it contains; Spark counts the pages of
 each host on which a hash occurs, and elements that recur on a good share of
 them are deleted.  Elements whose tag or class names say that they are not
-content go too.  What stands inside an ``article`` or ``main`` element is
+content go too, except where one so named holds most of the text.  What stands inside an ``article`` or ``main`` element is
 never judged by recurrence, so articles published twice keep their text.
 """
 
@@ -45,10 +45,37 @@ BOILERPLATE_NAMES = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_\"'-])",
     re.I,
 )
+#: Names that only say what stands beside an element, or is missing there.
+NEIGHBOUR_NAMES = re.compile(r"(?<![^\s_\"'-])(?:with|without|has|no)[_-][^\s\"']*", re.I)
 #: Largest table of templates that is sent to every executor; beyond it, pages and templates are shuffled by host.
 BROADCAST_BYTES = 32 << 20
 
 
+def drop_named(pieces: list[tuple[int, str]], named: list[tuple[int, int, int]], scopes: list[int]) -> None:
+    """Blank the elements in ``named``, unless one holds at least half of what is left of its article or page.
+
+    ``named`` has ``(first piece, end piece, scope)``, inner elements before
+    outer ones; ``scopes`` has the article of each piece, 0 for none.
+    """
+    before, left = [0], {}
+    for (_, text), scope in zip(pieces, scopes, strict=True):
+        size = len(text.strip())
+        before.append(before[-1] + size)
+        left[scope] = left.get(scope, 0) + size
+    dropped: list[tuple[int, int, int]] = []  # first piece, end piece, size
+    for first, end, scope in named:
+        inner = len(dropped)
+        while inner and dropped[inner - 1][0] >= first:
+            inner -= 1
+        size = before[end] - before[first] - sum(d[2] for d in dropped[inner:])
+        if 2 * size < left.get(scope, 0):
+            left[scope] -= size
+            dropped[inner:] = [(first, end, before[end] - before[first])]
+    for first, end, _ in dropped:
+        for i in range(first, end):
+            pieces[i] = (pieces[i][0], "")
+
+
 def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]:
     """Text pieces and template candidates of a page.
 
@@ -58,17 +85,22 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]
     one are returned.  Missing and stray end tags are tolerated.
     """
     pieces: list[tuple[int, str]] = []
-    inside: list[bool] = []
+    scopes: list[int] = []
     candidates = []
-    stack: list[list] = [["", 0, 0, False, False]]  # tag, first piece, running hash, in main, in boilerplate
+    named = []
+    articles = 0
+    stack: list[list] = [["", 0, 0, 0, False, False]]  # tag, first piece, running hash, article, in boilerplate, named so
     is_open: dict[str, int] = {}
     block = at = 0
 
     def close():
-        tag, first, running, in_main, _ = stack.pop()
+        tag, first, running, article, _, by_name = stack.pop()
         is_open[tag] -= 1
-        if not in_main and len(pieces) > first:
-            candidates.append((running - (1 << 63), first, len(pieces)))
+        if len(pieces) > first:
+            if not article:
+                candidates.append((running - (1 << 63), first, len(pieces)))
+            if by_name:
+                named.append((first, len(pieces), article))
         stack[-1][2] = xxhash.xxh3_64_intdigest(running.to_bytes(8, "little"), stack[-1][2])
 
     def add(text: str):
@@ -77,7 +109,7 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]
             top[2] = xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"), top[2])
         if text and not top[4]:
             pieces.append((block, html.unescape(text)))
-            inside.append(top[3])
+            scopes.append(top[3])
 
     while at < len(page):
         found = TOKEN.search(page, at)
@@ -103,19 +135,21 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]
         elif tag not in VOID and not found[3].endswith("/"):
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
                 close()
-            names = " ".join(ATTRIBUTE.findall(found[3]))
-            in_main = stack[-1][3] or tag in MAIN
-            boilerplate = tag in BOILERPLATE or bool(names and tag not in ("html", "body") and tag not in MAIN and BOILERPLATE_NAMES.search(names))
-            if tag in MAIN and not stack[-1][3]:
-                hidden = False  # an article counts even inside an element that was never closed
-            else:
-                hidden = stack[-1][4] or boilerplate
-            stack.append([tag, len(pieces), xxhash.xxh3_64_intdigest(tag), in_main, hidden])
+            names = NEIGHBOUR_NAMES.sub("", " ".join(ATTRIBUTE.findall(found[3])))
+            by_name = bool(names and tag not in ("html", "body") and tag not in MAIN and BOILERPLATE_NAMES.search(names))
+            article, hidden = stack[-1][3], stack[-1][4] or tag in BOILERPLATE
+            if tag in MAIN and not article:
+                articles += 1
+                article, hidden = articles, False  # an article counts even inside an element that was never closed
+            stack.append([tag, len(pieces), xxhash.xxh3_64_intdigest(tag), article, hidden, by_name])
             is_open[tag] = is_open.get(tag, 0) + 1
     while len(stack) > 1:
         close()
-    if any(inside):
-        pieces = [p if ok else (p[0], "") for p, ok in zip(pieces, inside, strict=True)]
+    if any(scopes):
+        pieces = [p if article else (p[0], "") for p, article in zip(pieces, scopes, strict=True)]
+        named = [n for n in named if n[2]]
+    if named:
+        drop_named(pieces, named, scopes)
     return pieces, candidates
 
 

@@ -25,6 +25,15 @@ def test_odd_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", ["{}", "<article>{}</article>", "<article><p>Other</p></article><article>{}</article>"])
+@pytest.mark.parametrize("name", ["content with-sidebar", "entry no-comments", "has-header-image", "page widget"])
+def test_wrappers_named_after_boilerplate_keep_the_article(page, name):
+    """Names of missing or neighbouring parts do not count, nor does any name of an element with most of the text."""
+    body = f"<div class='{name}'><p>A story that is told in full</p><p>and goes on</p><div class='share'>Share</div></div>"
+    text = main_text(page.format(body + "<div class='casino-ads'>Play</div>"))
+    assert text.removeprefix("Other\n") == "A story that is told in full\nand goes on"
+
+
 def test_site_templates_are_removed_where_they_recur(spark):
     """Unmarked menus and sign-offs go once they recur on a host; an article published twice stays."""
     def page(i):
