@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -76,8 +77,8 @@ def drop_named(pieces: list[tuple[int, str]], named: list[tuple[int, int, int]],
             pieces[i] = (pieces[i][0], "")
 
 
-def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]:
-    """Text pieces and template candidates of a page.
+def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]], int]:
+    """Text pieces, template candidates and body hash of a page.
 
     Pieces are ``(block, text)`` in page order without boilerplate elements;
     candidates are ``(hash, first piece, end piece)`` for each element outside
@@ -150,18 +151,23 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]]]
         named = [n for n in named if n[2]]
     if named:
         drop_named(pieces, named, scopes)
-    return pieces, candidates
+    return pieces, candidates, stack[0][2] - (1 << 63)
 
 
 def main_text(page: str | None, recurring: frozenset[int] = frozenset()) -> str:
-    """The page's blocks, one per line, without elements in ``recurring`` that hold less than half of its text."""
-    pieces, candidates = parse(page or "")
-    lengths = [len(text) for _, text in pieces]
-    total = sum(lengths)
-    for mark, first, end in candidates:
-        if mark in recurring and 2 * sum(lengths[first:end]) < total:
-            for i in range(first, end):
-                pieces[i] = (pieces[i][0], "")
+    """The page's blocks, one per line, without elements in ``recurring``.
+
+    Elements with half of the text stay, and so do all others if they hold
+    half of it together: such a page is a near copy, not a filled-in template.
+    """
+    pieces, candidates, _ = parse(page or "")
+    before = [0, *accumulate(len(text.strip()) for _, text in pieces)]
+    gone = {
+        i for mark, first, end in candidates
+        if mark in recurring and 2 * (before[end] - before[first]) < before[-1] for i in range(first, end)
+    }
+    if 2 * sum(before[i + 1] - before[i] for i in gone) < before[-1]:
+        pieces = [(block, "" if i in gone else text) for i, (block, text) in enumerate(pieces)]
     lines: dict[int, list[str]] = {}
     for block, text in pieces:
         lines.setdefault(block, []).append(text)
@@ -171,16 +177,22 @@ def main_text(page: str | None, recurring: frozenset[int] = frozenset()) -> str:
 def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """``host, recurring``: hashes of elements on at least ``min_pages`` pages and ``min_share`` of the host's pages.
 
-    The share bounds the list: a host has at most ``1 / min_share`` times as
+    Pages of a host with the same body count once, so copies of a page do not
+    make templates of its paragraphs.  The share bounds the list: a host has at most ``1 / min_share`` times as
     many such elements as an average page of it.
     """
 
-    @F.pandas_udf("array<long>")
-    def marks(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda p: list({mark for mark, _, _ in parse(p or "")[1]}))
-
-    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = pages.select("host", F.explode(marks("html")).alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"))
+    @F.pandas_udf("body long, marks array<long>")
+    def parsed(pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page in pages:
+            _, candidates, body = parse(page or "")
+            rows.append((body, list({mark for mark, _, _ in candidates})))
+        return pd.DataFrame(rows, columns=["body", "marks"])
+
+    bodies = settled(pages.select("host", parsed("html").alias("parsed")).select("host", "parsed.*").dropDuplicates(["host", "body"]))
+    hosts = bodies.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counts = bodies.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"))
     often = counts.filter(F.col("n") >= min_pages).join(hosts, "host").filter(F.col("n") >= min_share * F.col("pages"))
     return often.groupBy("host").agg(F.collect_list("mark").alias("recurring"))
 

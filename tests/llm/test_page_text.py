@@ -48,3 +48,18 @@ def test_site_templates_are_removed_where_they_recur(spark):
     assert texts[51] == "" and all(n == len(t) for _, t, n in got)
     assert sorted(t for i, t, _ in got if i >= 60) == ["Same story\nSigned"] * 9 + ["x"]
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def texts_of(spark, pages):
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    return [r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_paragraphs(spark):
+    """Exact copies, and copies that differ in a date, on a host with other pages."""
+    story = "<div><p>First part of it</p><p>Second part of it</p><p>Third part of it</p></div>"
+    same = [(f"http://a.org/{i}", story) for i in range(6)] + [(f"http://a.org/x{i}", f"<p>Page {i}</p>") for i in range(20)]
+    dated = [(f"http://b.org/{i}", f"{story}<p>{i} May</p>") for i in range(6)]
+    got = texts_of(spark, same + dated)
+    want = "First part of it\nSecond part of it\nThird part of it"
+    assert got[:6] == [want] * 6 and got[26:] == [f"{want}\n{i} May" for i in range(6)]
