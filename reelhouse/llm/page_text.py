@@ -2,8 +2,8 @@
 
 Menus, footers and banners look alike on many pages of a host.  Every element
 outside the article is hashed with all it contains; Spark counts the pages of
-each host on which a hash occurs, and elements that recur on a good share of
-them are deleted.  Elements whose tag or class names say that they are not
+each host on which a hash occurs, and elements that recur on several of them
+are deleted.  Elements whose tag or class names say that they are not
 content go too, except where one so named holds most of the text.  What stands inside an ``article`` or ``main`` element is
 never judged by recurrence, so articles published twice keep their text.
 """
@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.text import settled
@@ -48,7 +48,13 @@ BOILERPLATE_NAMES = re.compile(
 )
 #: Names that only say what stands beside an element, or is missing there.
 NEIGHBOUR_NAMES = re.compile(r"(?<![^\s_\"'-])(?:with|without|has|no)[_-][^\s\"']*", re.I)
-#: Largest table of templates that is sent to every executor; beyond it, pages and templates are shuffled by host.
+#: Share of a host's pages from which an element is common there.
+COMMON = 0.1
+#: Characters from which a block that recurs is no chance, such as a table cell or a heading.
+CHANCE = 16
+#: More than any share: never a template on this page.
+NEVER = 2.0
+#: Largest table that is sent to every executor; beyond it, both sides of a join are shuffled.
 BROADCAST_BYTES = 32 << 20
 
 
@@ -77,12 +83,13 @@ def drop_named(pieces: list[tuple[int, str]], named: list[tuple[int, int, int]],
             pieces[i] = (pieces[i][0], "")
 
 
-def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]], int]:
+def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, float]], int]:
     """Text pieces, template candidates and body hash of a page.
 
     Pieces are ``(block, text)`` in page order without boilerplate elements;
-    candidates are ``(hash, first piece, end piece)`` for each element outside
-    the article.  If there is an article or main element, only pieces inside
+    candidates are ``(hash, first piece, end piece, least share)`` for each
+    element outside the article, with the share of the host's pages that it
+    must be on.  If there is an article or main element, only pieces inside
     one are returned.  Missing and stray end tags are tolerated.
     """
     pieces: list[tuple[int, str]] = []
@@ -99,7 +106,8 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]],
         is_open[tag] -= 1
         if len(pieces) > first:
             if not article:
-                candidates.append((running - (1 << 63), first, len(pieces)))
+                short = tag in INLINE or sum(len(text.strip()) for _, text in pieces[first : first + CHANCE]) < CHANCE
+                candidates.append((running - (1 << 63), first, len(pieces), COMMON if short else 0.0))
             if by_name:
                 named.append((first, len(pieces), article))
         stack[-1][2] = xxhash.xxh3_64_intdigest(running.to_bytes(8, "little"), stack[-1][2])
@@ -149,52 +157,73 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int]],
     if any(scopes):
         pieces = [p if article else (p[0], "") for p, article in zip(pieces, scopes, strict=True)]
         named = [n for n in named if n[2]]
+        candidates = [(mark, first, end, NEVER) for mark, first, end, _ in candidates]
     if named:
         drop_named(pieces, named, scopes)
     return pieces, candidates, stack[0][2] - (1 << 63)
 
 
-def main_text(page: str | None, recurring: frozenset[int] = frozenset()) -> str:
-    """The page's blocks, one per line, without elements in ``recurring``.
+def main_text(page: str | None, common: frozenset[int] = frozenset(), rare: frozenset[int] = frozenset()) -> str:
+    """The page's blocks, one per line, without recurring elements: first the ``common`` ones, then the ``rare``.
 
-    Elements with half of the text stay, and so do all others if they hold
-    half of it together: such a page is a near copy, not a filled-in template.
+    Elements with half of the text stay, and so do all others of their kind if
+    they hold half of it together: such a page is a near copy, not a filled-in
+    template.
     """
     pieces, candidates, _ = parse(page or "")
-    before = [0, *accumulate(len(text.strip()) for _, text in pieces)]
-    gone = {
-        i for mark, first, end in candidates
-        if mark in recurring and 2 * (before[end] - before[first]) < before[-1] for i in range(first, end)
-    }
-    if 2 * sum(before[i + 1] - before[i] for i in gone) < before[-1]:
-        pieces = [(block, "" if i in gone else text) for i, (block, text) in enumerate(pieces)]
+    for recurring in (common, rare):
+        if not recurring:
+            continue
+        before = [0, *accumulate(len(text.strip()) for _, text in pieces)]
+        gone = {
+            i for mark, first, end, _ in candidates
+            if mark in recurring and 2 * (before[end] - before[first]) < before[-1] for i in range(first, end)
+        }
+        if 2 * sum(before[i + 1] - before[i] for i in gone) < before[-1]:
+            pieces = [(block, "" if i in gone else text) for i, (block, text) in enumerate(pieces)]
     lines: dict[int, list[str]] = {}
     for block, text in pieces:
         lines.setdefault(block, []).append(text)
     return "\n".join(line for parts in lines.values() if (line := " ".join("".join(parts).split())))
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """``host, recurring``: hashes of elements on at least ``min_pages`` pages and ``min_share`` of the host's pages.
+def sendable(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """``table``, marked for broadcast if it is small."""
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
 
-    Pages of a host with the same body count once, so copies of a page do not
-    make templates of its paragraphs.  The share bounds the list: a host has at most ``1 / min_share`` times as
-    many such elements as an average page of it.
+def site_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """``page_key, common, rare``: hashes of the recurring elements of each page that has any.
+
+    An element recurs when it is on at least ``min_pages`` pages of its host,
+    however large the host is; single words and short lines must be common
+    there too.  Pages of a host with the same body count once, so copies of a
+    page do not make templates of its paragraphs.
     """
 
-    @F.pandas_udf("body long, marks array<long>")
+    @F.pandas_udf("body long, marks array<struct<mark: long, least: double>>")
     def parsed(pages: pd.Series) -> pd.DataFrame:
         rows = []
         for page in pages:
             _, candidates, body = parse(page or "")
-            rows.append((body, list({mark for mark, _, _ in candidates})))
+            marks = {mark: least for mark, _, _, least in candidates}
+            rows.append((body, [{"mark": mark, "least": least} for mark, least in marks.items()]))
         return pd.DataFrame(rows, columns=["body", "marks"])
 
-    bodies = settled(pages.select("host", parsed("html").alias("parsed")).select("host", "parsed.*").dropDuplicates(["host", "body"]))
+    found = settled(pages.select("host", "page_key", parsed("html").alias("parsed")).select("host", "page_key", "parsed.*"))
+    bodies = settled(found.select("host", "body", "marks.mark").dropDuplicates(["host", "body"]))
     hosts = bodies.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = bodies.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"))
-    often = counts.filter(F.col("n") >= min_pages).join(hosts, "host").filter(F.col("n") >= min_share * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("mark").alias("recurring"))
+    counts = bodies.select("host", F.explode("mark").alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"))
+    often = counts.filter(F.col("n") >= min_pages).join(hosts, "host")
+    templates = settled(often.select("host", "mark", (F.col("n") / F.col("pages")).alias("share")))
+
+    wanted = found.withColumn("marks", F.filter("marks", lambda m: m["least"] <= 1)).select("host", "page_key", F.inline("marks"))
+    recurring = wanted.join(sendable(templates, F.octet_length("host") + 16), ["host", "mark"]).filter("share >= least")
+    common = F.col("share") >= COMMON
+    return recurring.groupBy("page_key").agg(
+        F.collect_set(F.when(common, F.col("mark"))).alias("common"), F.collect_set(F.when(~common, F.col("mark"))).alias("rare")
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -205,16 +234,19 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     has an empty text; a NULL url belongs to the host with the empty name.
     """
     own = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
+    own = own.withColumn("page_key", F.xxhash64("host", "html"))
     templates = settled(site_templates(own))
-    size = templates.agg(F.sum(F.octet_length("host") + 8 * F.size("recurring"))).first()[0] or 0
-    if size <= BROADCAST_BYTES:  # spares moving the pages, which would gather a large host in one task
-        templates = F.broadcast(templates)
+    # A broadcast spares moving the pages.
+    templates = sendable(templates, 8 * (F.size("common") + F.size("rare") + 1))
 
     @F.pandas_udf("string")
-    def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for page, recurring in batches:
-            found = [main_text(p, frozenset(() if r is None else r)) for p, r in zip(page, recurring, strict=True)]
+    def extract(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            found = [
+                main_text(page, *(frozenset(() if marks is None else marks) for marks in recurring))
+                for page, *recurring in zip(*batch, strict=True)
+            ]
             yield pd.Series(found, dtype=object)
 
-    extracted = own.join(templates, "host", "left").select("page_id", "url", extract("html", "recurring").alias("text"))
+    extracted = own.join(templates, "page_key", "left").select("page_id", "url", extract("html", "common", "rare").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -63,3 +63,14 @@ def test_copies_of_a_page_keep_their_paragraphs(spark):
     got = texts_of(spark, same + dated)
     want = "First part of it\nSecond part of it\nThird part of it"
     assert got[:6] == [want] * 6 and got[26:] == [f"{want}\n{i} May" for i in range(6)]
+
+
+def test_a_section_menu_goes_on_a_host_of_any_size(spark):
+    """Six pages share a menu, among ten or among hundreds; a short line that six pages share is no template."""
+    menu = "<div>Football | Tennis | Golf</div>"
+    section = [f"{menu}<p>The match number {i} was played to its end today</p><p>Read on</p>" for i in range(6)]
+    for host_pages in (10, 300):
+        pages = section + [f"<p>Other page {i}</p>" for i in range(host_pages - 6)]
+        got = texts_of(spark, [(f"http://a.org/{i}", p) for i, p in enumerate(pages)])
+        assert [t.split("\n")[0] for t in got[:6]] == [f"The match number {i} was played to its end today" for i in range(6)]
+    assert got[0].endswith("\nRead on")
