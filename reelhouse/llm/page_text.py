@@ -1,11 +1,13 @@
 """Main text of web pages, with each site's own templates removed.
 
 Menus, footers and banners look alike on many pages of a host.  Every element
-outside the article is hashed with all it contains; Spark counts the pages of
-each host on which a hash occurs, and elements that recur on several of them
-are deleted.  Elements whose tag or class names say that they are not
-content go too, except where one so named holds most of the text.  What stands inside an ``article`` or ``main`` element is
-never judged by recurrence, so articles published twice keep their text.
+is hashed with all it contains; Spark counts the pages of each host on which a
+hash occurs, and elements that recur on several of them are deleted.  Elements
+whose tag or class names say that they are not content go too, except where
+one so named holds most of the text.  Inside an ``article`` or ``main`` element
+only blocks on most pages of the host go, such as notices and share lines.
+Pages with the same body count as one, so articles published twice keep their
+text.
 """
 
 from __future__ import annotations
@@ -50,6 +52,8 @@ BOILERPLATE_NAMES = re.compile(
 NEIGHBOUR_NAMES = re.compile(r"(?<![^\s_\"'-])(?:with|without|has|no)[_-][^\s\"']*", re.I)
 #: Share of a host's pages from which an element is common there.
 COMMON = 0.1
+#: The same for a block inside an article, where only what most pages have is no part of the text.
+MOST = 0.5
 #: Characters from which a block that recurs is no chance, such as a table cell or a heading.
 CHANCE = 16
 #: More than any share: never a template on this page.
@@ -88,8 +92,7 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, f
 
     Pieces are ``(block, text)`` in page order without boilerplate elements;
     candidates are ``(hash, first piece, end piece, least share)`` for each
-    element outside the article, with the share of the host's pages that it
-    must be on.  If there is an article or main element, only pieces inside
+    element, with the share of the host's pages that it must be on.  If there is an article or main element, only pieces inside
     one are returned.  Missing and stray end tags are tolerated.
     """
     pieces: list[tuple[int, str]] = []
@@ -105,7 +108,10 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, f
         tag, first, running, article, _, by_name = stack.pop()
         is_open[tag] -= 1
         if len(pieces) > first:
-            if not article:
+            if article:
+                if tag not in INLINE:
+                    candidates.append((running - (1 << 63), first, len(pieces), MOST))
+            else:
                 short = tag in INLINE or sum(len(text.strip()) for _, text in pieces[first : first + CHANCE]) < CHANCE
                 candidates.append((running - (1 << 63), first, len(pieces), COMMON if short else 0.0))
             if by_name:
@@ -157,7 +163,7 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, f
     if any(scopes):
         pieces = [p if article else (p[0], "") for p, article in zip(pieces, scopes, strict=True)]
         named = [n for n in named if n[2]]
-        candidates = [(mark, first, end, NEVER) for mark, first, end, _ in candidates]
+        candidates = [c if c[3] == MOST else (*c[:3], NEVER) for c in candidates]
     if named:
         drop_named(pieces, named, scopes)
     return pieces, candidates, stack[0][2] - (1 << 63)

@@ -74,3 +74,15 @@ def test_a_section_menu_goes_on_a_host_of_any_size(spark):
         got = texts_of(spark, [(f"http://a.org/{i}", p) for i, p in enumerate(pages)])
         assert [t.split("\n")[0] for t in got[:6]] == [f"The match number {i} was played to its end today" for i in range(6)]
     assert got[0].endswith("\nRead on")
+
+
+def test_notices_inside_articles_go_when_most_pages_have_them(spark):
+    """A quotation that a third of the articles share stays, and so do words within a line."""
+    quote = "<blockquote>To be or not to be, that is the question</blockquote>"
+    pages = [
+        f"<article><p>The story number {i} is told <b>here</b> in full</p>{quote if i < 6 else ''}<div>Sent from our newsroom</div></article>"
+        for i in range(18)
+    ]
+    got = texts_of(spark, [(f"http://a.org/{i}", p) for i, p in enumerate(pages)])
+    assert got[0] == "The story number 0 is told here in full\nTo be or not to be, that is the question"
+    assert got[6:] == [f"The story number {i} is told here in full" for i in range(6, 18)]
