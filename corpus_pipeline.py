@@ -39,9 +39,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often, or in such part, as the source weights ask for."""
+    """Whole documents, as often as the source weights ask for."""
     spans, _ = mix_sources(docs)
-    return mixed_documents(docs, spans)
+    return mixed_documents(docs, spans, whole_texts=True)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

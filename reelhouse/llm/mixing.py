@@ -167,15 +167,19 @@ def words_taken(spans: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, spans: DataFrame, whole_texts: bool = False) -> DataFrame:
     """The mixture as documents with all their columns, one row for each use of a document.
 
     A document that is used only in part keeps the words that were taken, joined by spaces.
+    With ``whole_texts`` it keeps its whole text instead, so a source can exceed its target by
+    less than one document.
     """
     uses = spans.groupBy("doc_id", "text_key", "pass").agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"))
     uses = settled(uses.withColumnRenamed("doc_id", "used_id"))
     rows = docs.withColumn("own_key", F.xxhash64("text"))
     joined = rows.join(uses, F.col("doc_id").eqNullSafe(F.col("used_id")) & (F.col("own_key") == F.col("text_key")))
+    if whole_texts:
+        return joined.select(*docs.columns)
     words = split_words(F.col("text"), SPACES)
     part = F.array_join(F.slice(words, F.col("from_word") + 1, F.col("to_word") - F.col("from_word")), " ")
     whole = (F.col("from_word") == 0) & (F.col("to_word") == F.size(words))

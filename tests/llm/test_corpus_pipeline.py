@@ -16,3 +16,10 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     docs = documents(spark, [near, changed(near, 4), far, changed(far, 6)])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
+def test_mixture_keeps_whole_texts(spark):
+    """No document is cut where its source reaches the target, and line breaks stay."""
+    texts = [t.replace(" ", "\n") for t in made_up_texts(30, words=50)]
+    mixed = corpus_pipeline.mix(spark, documents(spark, texts), "").collect()
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
