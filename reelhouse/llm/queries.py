@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import find_contamination
 from reelhouse.llm.exact_dedup import find_exact_duplicates
+from reelhouse.llm.infill import infill_documents, restored_text
 from reelhouse.llm.licenses import scan_licenses
 from reelhouse.llm.mixing import mix_sources, words_taken
 from reelhouse.llm.near_dedup import find_near_duplicates
 from reelhouse.llm.page_text import extract_pages
 from reelhouse.llm.quality import score_quality, train_quality_model
+from reelhouse.llm.ranked_search import search_documents
 from reelhouse.llm.sharding import assign_shards
 from reelhouse.llm.token_files import read_token_files, write_token_files
 from reelhouse.llm.url_filter import filter_urls
@@ -89,3 +91,19 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licences named in every document."""
     return scan_licenses(read_table(spark, root, "documents"))
+
+
+def infill_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle sample and of the text restored from it."""
+    samples = infill_documents(read_table(spark, root, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return samples.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents whose words fit each benchmark item best."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
