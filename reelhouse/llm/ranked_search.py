@@ -27,6 +27,8 @@ QUERIES, QUERY_BYTES = 4096, 16 << 20
 SEGMENT = 1 << 20
 #: Documents in a block, on average, and blocks that are searched before the worst score is looked at again.
 BLOCK, STEP = 32, 4
+#: Numbers in the table of one word's documents and the query words that are compared at a time.
+CELLS = 1 << 22
 #: Numbers to which vectors are folded for clustering.
 FOLDED = 32
 #: Groups in which results are ranked first, so that no task ranks all of a query's.
@@ -35,14 +37,32 @@ GROUPS = 64
 UNNAMED = 2**63 - 1
 
 
-def ranges(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers ``first .. first + size - 1`` of every range in a row, and where each range begins in it."""
-    begins = np.cumsum(size) - size
-    return np.arange(size.sum()) + np.repeat(first - begins, size), begins
+class Best:
+    """The ``k`` best results so far: highest scores, then smallest ids."""
+
+    def __init__(self, k: int):
+        self.k, self.least = k, 1
+        self.ids = self.scores = np.zeros(0, np.int64)
+
+    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        good = scores >= self.least
+        if good.any():
+            ids, scores = np.concatenate([self.ids, ids[good]]), np.concatenate([self.scores, scores[good]])
+            order = np.lexsort((ids, -scores))[: self.k]
+            self.ids, self.scores = ids[order], scores[order]
+            if len(order) == self.k:
+                self.least = max(1, int(self.scores[-1]))
+
+
+class Query:
+    """The numbers of a query's words, how often it has each, and the best documents so far."""
+
+    def __init__(self, words: np.ndarray, times: np.ndarray, k: int):
+        self.words, self.times, self.best = words, times, Best(k)
 
 
 class Segment:
-    """Vectors of some documents, with the documents of each word in blocks."""
+    """Vectors of some documents: ``sizes[i]`` entries of ``words`` and ``values`` belong to ``ids[i]``."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, words: np.ndarray, values: np.ndarray, n_words: int):
         self.ids, self.sizes, self.words, self.values = ids, sizes, words, values
@@ -56,70 +76,67 @@ class Segment:
         sign = np.where(words // FOLDED % 2, 1.0, -1.0)
         folded = np.bincount(owner * FOLDED + words % FOLDED, values * sign, len(ids) * FOLDED).reshape(-1, FOLDED)
         self.folded = (folded / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1)).astype(np.float32)
-        self.lists: dict[int, tuple] = {}
-
-    def blocks(self, word: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Documents that hold ``word`` by block, where each block begins, and all summaries: words, values, begins."""
-        if word not in self.lists:
-            docs = self.holders[self.begins[word] : self.begins[word + 1]]
-            leaders = self.folded[docs[:: BLOCK]]
-            nearest = np.concatenate([(self.folded[docs[i : i + 4096]] @ leaders.T).argmax(axis=1) for i in range(0, len(docs), 4096)])
-            order = np.argsort(nearest, kind="stable")
-            docs, block = docs[order], nearest[order]
-            new = np.flatnonzero(np.diff(block, prepend=-1))
-            number = np.repeat(np.arange(len(new)), np.diff(new, append=len(docs)))
-            entries, _ = ranges(self.first[docs], self.sizes[docs])
-            keys = np.repeat(number, self.sizes[docs]) * len(self.most) + self.words[entries]
-            order = np.argsort(keys, kind="stable")
-            starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-            keys, greatest = keys[order][starts], np.maximum.reduceat(self.values[entries][order], starts)
-            self.lists[word] = docs, new, keys % len(self.most), greatest, np.searchsorted(keys // len(self.most), np.arange(len(new)))
-        return self.lists[word]
-
-    def search(self, query: np.ndarray, times: np.ndarray, weights: np.ndarray, best: "Best") -> None:
-        """Offer ``best`` every document that may belong there; ``weights`` has ``times`` at the words of ``query``."""
-        limits = self.most[query] * times
-        order = np.argsort(-limits, kind="stable")
-        rest = np.cumsum(limits[order][::-1])[::-1]
-        seen = np.zeros(len(self.ids), bool)
-        for word, possible in zip(query[order].tolist(), rest.tolist(), strict=True):
-            if possible < best.least:  # no document without the words before can score enough
+
+    def blocks(self, word: int) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that hold ``word``, like ones together, and where each block of them begins."""
+        docs = self.holders[self.begins[word] : self.begins[word + 1]]
+        leaders = self.folded[docs[::BLOCK]].T
+        nearest = np.concatenate([(self.folded[docs[i : i + 4096]] @ leaders).argmax(axis=1) for i in range(0, len(docs), 4096)])
+        order = np.argsort(nearest, kind="stable")
+        return docs[order], np.flatnonzero(np.diff(nearest[order], prepend=-1))
+
+    def table(self, docs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Values of ``words``, in ascending order, in each of ``docs``."""
+        column = np.full(len(self.most), -1)
+        column[words] = np.arange(len(words))
+        sizes = self.sizes[docs]
+        begins = np.cumsum(sizes) - sizes
+        entries = np.arange(sizes.sum()) + np.repeat(self.first[docs] - begins, sizes)
+        at = column[self.words[entries]]
+        out = np.zeros((len(docs), len(words)), np.int64)
+        out[np.repeat(np.arange(len(docs)), sizes)[at >= 0], at[at >= 0]] = self.values[entries[at >= 0]]
+        return out
+
+    def search(self, queries: list[Query], asking: list[list[int]]) -> None:
+        """Offer each query all documents that may belong to its best; ``asking`` has the queries with each word.
+
+        Words with the greatest values come first.  A query is done when its
+        other words together can't reach the worst score that still counts.
+        """
+        rest = [int(self.most[q.words] @ q.times) for q in queries]
+        seen = np.zeros((len(queries), len(self.ids)), bool)
+        for word in np.argsort(-self.most, kind="stable").tolist():
+            if not self.most[word]:
                 break
-            if self.begins[word] == self.begins[word + 1]:
-                continue
-            docs, starts, words, greatest, begins = self.blocks(word)
-            bounds = np.add.reduceat(weights[words] * greatest, begins)
-            ends = np.append(starts[1:], len(docs))
-            by_bound = np.argsort(-bounds, kind="stable")
-            for at in range(0, len(by_bound), STEP):
-                chosen = by_bound[at : at + STEP]
-                chosen = chosen[bounds[chosen] >= best.least]
-                if not len(chosen):
+            active = [i for i in asking[word] if rest[i] >= queries[i].best.least]
+            if active:
+                docs, begins = self.blocks(word)
+                together = max(1, CELLS // len(docs) // max(len(queries[i].words) for i in active))
+                for at in range(0, len(active), together):
+                    self.visit(docs, begins, queries, active[at : at + together], seen)
+            for i in asking[word]:
+                q = queries[i]
+                rest[i] -= int(self.most[word] * q.times[np.searchsorted(q.words, word)])
+
+    def visit(self, docs: np.ndarray, begins: np.ndarray, queries: list[Query], active: list[int], seen: np.ndarray) -> None:
+        """Search the blocks whose summaries allow a score that counts, the most promising first."""
+        words = np.unique(np.concatenate([queries[i].words for i in active]))
+        values = self.table(docs, words)
+        summaries = np.maximum.reduceat(values, begins, axis=0)
+        ends = np.append(begins[1:], len(docs))
+        for i in active:
+            q = queries[i]
+            columns = np.searchsorted(words, q.words)
+            bounds = summaries[:, columns] @ q.times
+            order = np.argsort(-bounds, kind="stable")
+            for at in range(0, len(order), STEP):
+                chosen = [b for b in order[at : at + STEP].tolist() if bounds[b] >= q.best.least]
+                if not chosen:
                     break
-                places, _ = ranges(starts[chosen], ends[chosen] - starts[chosen])
-                found = docs[places]
-                found = found[~seen[found]]
-                if len(found):
-                    seen[found] = True
-                    entries, firsts = ranges(self.first[found], self.sizes[found])
-                    best.offer(self.ids[found], np.add.reduceat(weights[self.words[entries]] * self.values[entries], firsts))
-
-
-class Best:
-    """The ``k`` best results so far: highest scores, then smallest ids."""
-
-    def __init__(self, k: int):
-        self.k, self.least = k, 1
-        self.ids = self.scores = np.zeros(0, np.int64)
-
-    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        good = scores >= self.least
-        if good.any():
-            ids, scores = np.concatenate([self.ids, ids[good]]), np.concatenate([self.scores, scores[good]])
-            order = np.lexsort((ids, -scores))[: self.k]
-            self.ids, self.scores = ids[order], scores[order]
-            if len(order) == self.k:
-                self.least = max(1, int(self.scores[-1]))
+                places = np.concatenate([np.arange(begins[b], ends[b]) for b in chosen])
+                places = places[~seen[i, docs[places]]]
+                seen[i, docs[places]] = True
+                q.best.offer(self.ids[docs[places]], values[places[:, None], columns] @ q.times)
 
 
 def word_vectors(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
@@ -133,7 +150,8 @@ def word_vectors(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                 for text in part.column(1):
                     words = words_of(text.as_py())
                     sizes.append(len(words))
-                    found.append(Counter(filter(None.__ne__, map(vocabulary.get, words))))
+                    found.append(Counter(map(vocabulary.get, words)))
+                    found[-1].pop(None, None)
                 columns = [part.column(0), pa.array(sizes, pa.int64())]
                 columns += [pa.array(map(list, f), pa.list_(pa.int32())) for f in (found, [c.values() for c in found])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "words", "times"])
@@ -153,7 +171,13 @@ def search_group(docs: DataFrame, queries: list[Counter], k: int) -> DataFrame:
     weight = np.array(
         [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * frequency.get(i, 0) + 1))) for i in range(len(vocabulary))], np.int64
     )
-    wanted = [(np.array([vocabulary[w] for w in q], np.int64), np.array(list(q.values()), np.int64)) for q in queries]
+    wanted = []
+    asking: list[list[int]] = [[] for _ in vocabulary]
+    for number, query in enumerate(queries):
+        pairs = sorted((vocabulary[w], n) for w, n in query.items())
+        wanted.append(np.array(pairs, np.int64).reshape(-1, 2).T)
+        for word, _ in pairs:
+            asking[word].append(number)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
         group: list[pa.RecordBatch] = []
@@ -179,20 +203,16 @@ def search_group(docs: DataFrame, queries: list[Counter], k: int) -> DataFrame:
         return Segment(ids, sizes, words, values, len(weight))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = [Best(k) for _ in wanted]
-        weights = np.zeros(len(weight), np.int64)
+        searched = [Query(words, times, k) for words, times in wanted]
         for part in segments(batches):
-            for (words, times), found in zip(wanted, best, strict=True):
-                weights[words] = times
-                part.search(words, times, weights, found)
-                weights[words] = 0
-        for number, found in enumerate(best):
+            part.search(searched, asking)
+        for number, found in enumerate(q.best for q in searched):
             columns = [pa.array(np.full(len(found.ids), number)), pa.array(found.ids), pa.array(found.scores)]
             yield pa.RecordBatch.from_arrays(columns, ["query", "doc_id", "score"])
 
-    return vectors.filter(F.size("words") > 0).select("doc_id", "n_words", "words", "times").mapInArrow(
-        search, "query long, doc_id long, score long"
-    )
+    # Full segments, as long as every core has some.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(frequency.values()) / SEGMENT))
+    return vectors.filter(F.size("words") > 0).coalesce(tasks).mapInArrow(search, "query long, doc_id long, score long")
 
 
 def search_documents(docs: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
