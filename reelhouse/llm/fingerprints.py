@@ -204,3 +204,16 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         return pd.Series([overlap(a or b"", b or b"") for a, b in zip(ones, others, strict=True)], dtype=float)
 
     return compared(one, other)
+
+
+def compared_fingerprint(text: Column | str, ranks: list[int], other: Column | str) -> Column:
+    """The fingerprint of a text and its ``likeness`` to another one, made in one go: ``struct<fingerprint, likeness>``."""
+
+    @F.pandas_udf("fingerprint binary, likeness double")
+    def made(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
+        table = np.array(ranks, np.uint64)
+        found = [f for group in in_blocks(texts) for f in fingerprints(group, table)]
+        near = [overlap(a, b or b"") for a, b in zip(found, others, strict=True)]
+        return pd.DataFrame({"fingerprint": pd.Series(found, dtype=object), "likeness": pd.Series(near, dtype=float)})
+
+    return made(text, other)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,44 +34,68 @@ from reelhouse.llm.text import settled
 #: encoded one by one.
 PIECE = re.compile(r"\s*[^\W_]+|\s*(?:[^\w\s']|_)++(?!')|\s*(?:[^\w\s]|_)+[^\W_]*|\s+")
 #: Control characters that count as white space for one regex engine but not for the other.
-AMBIGUOUS = r"[\x1c-\x1f\x85\u180e]"
-#: Distinct pieces that a worker remembers (about 200 MB).
+AMBIGUOUS = "\x1c\x1d\x1e\x1f\x85\u180e"
+#: Distinct words that a worker remembers (about 200 MB).
 REMEMBERED = 1_000_000
+#: How byte-level vocabularies spell bytes: these as themselves, all others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SPELLING = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 TOKEN = np.dtype("<u2")
 ENTRY = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece only once."""
+class WordEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word only once.
+
+    The pre-tokeniser always splits before a single space, so a text without
+    double spaces is encoded word by word, each with the space before it.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.undivided = re.compile("|".join([AMBIGUOUS, *added]))
+        self.model = self.tokenizer.model
+        self.undivided = [*AMBIGUOUS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.end = self._pack([end_id])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # words, encoded with the space before them
+        self.marks: dict[str, bytes] = {}  # punctuation and the like
 
     def _pack(self, ids: list[int]) -> bytes:
         if ids and max(ids) > np.iinfo(TOKEN).max:
             raise ValueError("token ids above 65535 do not fit into 16-bit files")
-        return np.array(ids, TOKEN).tobytes()
+        return struct.pack(f"<{len(ids)}H", *ids)
+
+    def _piece(self, piece: str) -> bytes:
+        packed = self.known.get(piece[1:]) if piece[0] == " " else self.marks.get(piece)
+        if packed is None:
+            if piece.removeprefix(" ").isalpha():  # one pre-token, which the model can take as it is
+                spelled = piece.encode().decode("latin-1").translate(SPELLING)
+                return self._pack([t.id for t in self.model.tokenize(spelled)])
+            packed = self._pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            if piece[0] != " " and len(self.marks) < REMEMBERED // 10:
+                self.marks[piece] = packed
+        return packed
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self._piece, PIECE.findall(text)))
 
     def __call__(self, text: str | None) -> bytes:
         """Packed ids of the whole text, then the end id."""
         text = text or ""
-        if self.undivided.search(text):
+        if any(mark in text for mark in self.undivided):
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
-        pieces = PIECE.findall(text)
+        if "  " in text:
+            return self._pieces(text) + self.end
+        first, *words = text.split(" ")
         known = self.known
-        missing = set(pieces).difference(known)
-        for piece in missing:
-            known[piece] = self._pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        packed = b"".join(map(known.__getitem__, pieces)) + self.end
-        if len(known) > REMEMBERED:  # common pieces were learned long before
-            for piece in missing:
-                del known[piece]
+        missing = set(words).difference(known)
+        for word in missing:
+            known[word] = self._pieces(f" {word}")
+        packed = self._pieces(first) + b"".join(map(known.__getitem__, words)) + self.end
+        if len(known) > REMEMBERED:  # common words were learned long before
+            for word in missing:
+                del known[word]
         return packed
 
 
@@ -101,7 +126,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not shared.value:
-            shared.value["encoder"] = PieceEncoder(tokenizer_file, end_id)
+            shared.value["encoder"] = WordEncoder(tokenizer_file, end_id)
         encoder = shared.value["encoder"]
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
@@ -145,7 +170,7 @@ def write_token_files(
 
     encoded = rows.mapInArrow(encode, "part int, doc_id long, ids binary")
     written = (
-        encoded.repartition(parts, "part")
+        encoded.repartitionById(parts, F.col("part"))
         .sortWithinPartitions("part", "doc_id", "ids")
         .mapInArrow(write, "part int, n_docs long, n_tokens long")
     )
