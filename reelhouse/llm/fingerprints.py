@@ -206,14 +206,15 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return compared(one, other)
 
 
-def compared_fingerprint(text: Column | str, ranks: list[int], other: Column | str) -> Column:
-    """The fingerprint of a text and its ``likeness`` to another one, made in one go: ``struct<fingerprint, likeness>``."""
+def compared_texts(ranks: list[int], first: Column | str, *others: Column | str) -> Column:
+    """``struct<fingerprints, likeness>``: fingerprints of all texts, and the ``likeness`` of the first to each of the others."""
 
-    @F.pandas_udf("fingerprint binary, likeness double")
-    def made(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("fingerprints array<binary>, likeness array<double>")
+    def made(*columns: pd.Series) -> pd.DataFrame:
         table = np.array(ranks, np.uint64)
-        found = [f for group in in_blocks(texts) for f in fingerprints(group, table)]
-        near = [overlap(a, b or b"") for a, b in zip(found, others, strict=True)]
-        return pd.DataFrame({"fingerprint": pd.Series(found, dtype=object), "likeness": pd.Series(near, dtype=float)})
+        found = [[f for group in in_blocks(texts) for f in fingerprints(group, table)] for texts in columns]
+        rows = list(zip(*found, strict=True))
+        near = [[overlap(row[0], f) for f in row[1:]] for row in rows]
+        return pd.DataFrame({"fingerprints": pd.Series(map(list, rows), dtype=object), "likeness": pd.Series(near, dtype=object)})
 
-    return made(text, other)
+    return made(first, *others)

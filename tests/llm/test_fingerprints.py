@@ -49,8 +49,10 @@ def test_likeness(spark):
         assert fp.overlap(got[i], got[(i + 2) % 30]) < 0.05
     assert got[-2:] == got[:2]
     assert not got[60] and not got[61] and got[62]
-    both = docs.select("doc_id", fp.compared_fingerprint("text", ranks, F.lit(got[0])).alias("made"))
-    assert [(r.made.fingerprint, r.made.likeness) for r in by_id(both).values()] == [(f, fp.overlap(f, got[0])) for f in got]
+    made = by_id(docs.select("doc_id", fp.compared_texts(ranks, "text", F.lit(texts[0]), F.upper("text")).alias("made")))
+    for i, f in enumerate(got):
+        assert made[i].made.fingerprints[:2] == [f, got[0]]
+        assert made[i].made.likeness == [fp.overlap(f, other) for other in made[i].made.fingerprints[1:]]
     pairs = spark.createDataFrame([(None, b""), (got[0], got[0]), (got[0], None)], "a binary, b binary")
     assert [r.x for r in pairs.select(fp.likeness("a", "b").alias("x")).collect()] == [1.0, 1.0, 0.0]
 
