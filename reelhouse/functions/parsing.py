@@ -15,12 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+WHITE_SPACE = " \t\r\n\x0b\x0c"
+
 # Text accepted as an integer: optional sign and digits, optionally a '.'
 # and more digits, with surrounding white space.  Group 1 is the integer part.
 LENIENT_INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 
 # Text accepted as a score: a decimal number with an optional exponent, NaN or Infinity.
-FLOAT_PATTERN = r"^(?i:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|[+-]?inf(inity)?)$"
+FLOAT_PATTERN = r"^(?i:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|[+-]?infinity)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,10 +43,10 @@ def lenient_float(c: Column | str) -> Column:
     """Text to a 32-bit float, widened exactly to double.
 
     Surrounding white space (line terminators included) is ignored;
-    ``NaN`` and ``Infinity`` are accepted, anything unparseable gives NULL,
-    so ``'7.3'`` becomes 7.300000190734863 and ``'7,3'`` NULL.
+    ``NaN`` and ``Infinity`` are accepted, anything else gives NULL, so
+    ``'7.3'`` becomes 7.300000190734863, and ``'7,3'`` and ``'inf'`` NULL.
     """
-    text = F.trim(_col(c), F.lit(" \t\r\n"))
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(text.rlike(FLOAT_PATTERN), text.try_cast("float").cast("double"))
 
 
@@ -73,7 +75,7 @@ def gender_class(c: Column | str) -> Column:
 
     Comparison ignores surrounding white space and case.
     """
-    g = F.lower(F.trim(_col(c), F.lit(" \t\r\n\x0b\x0c")))
+    g = F.lower(F.trim(_col(c), F.lit(WHITE_SPACE)))
     return F.when(g.isin("f", "female"), F.lit("F")).when(g.isin("m", "male"), F.lit("M"))
 
 

@@ -21,6 +21,7 @@ from reelhouse.schemas import FEEDS, MOVIE_DIRECTORS, MOVIES, ROLES, FeedSpec
 from reelhouse.session import run_dir
 from reelhouse.sources.exports import read_export
 from reelhouse.sources.feeds import feed_table_path, read_feed, read_feeds, stream_feed, stream_feeds
+from reelhouse.sources.tables import read_table
 from reelhouse.sources.warehouse import append_table, conform, create_tables, read_warehouse_table, table_location
 from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
@@ -158,6 +159,7 @@ female_count_year_change = _people_report(people.female_count_year_change)
 cumulative_female_counts = _people_report(people.cumulative_female_counts)
 gender_year_pivot = _people_report(people.gender_year_pivot)
 people_name_duplicates = _people_report(people.people_name_duplicates)
+people_in_both_exports = _people_report(people.people_in_both_exports)
 
 
 def extract_row_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -310,6 +312,31 @@ def female_cast_share_by_director_gender(spark: SparkSession, root: str) -> Data
     )
 
 
+def female_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Share of women among cast and directors per production country."""
+    return cast.female_share_by_country(
+        read_table(spark, root, "title_countries"), cast_pairs(spark, root), director_links(spark, root),
+        actor_records(spark, root), director_records(spark, root),
+    )
+
+
+def second_film_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """How many directors made a second film, and how soon, by debut year and gender."""
+    return cast.second_film_by_gender(director_links(spark, root), movie_state(spark, root), director_records(spark, root))
+
+
+def score_gap_by_director_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of movies by women beside those of movies by men of the same genre and year."""
+    return cast.score_gap_by_director_gender(
+        director_links(spark, root), movie_state(spark, root), director_records(spark, root), canonical_genres(spark, root)
+    )
+
+
+def roles_with_movie_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each role record with what was known of its movie when the record was sent."""
+    return cast.roles_with_movie_version(role_records(spark, root), movie_version_history(spark, root))
+
+
 def similar_movies(spark: SparkSession, root: str) -> DataFrame:
     """For each movie, the ten others with the most similar casts."""
     return cast.similar_movies(cast_pairs(spark, root))

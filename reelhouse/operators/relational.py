@@ -11,26 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Remove columns; names that are absent are ignored."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Add computed columns or replace existing ones in place, in one projection."""
-    return df.withColumns(exprs)
-
-
 def select_columns(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Project and reorder columns."""
     return df.select(*cols)
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by an old-to-new mapping."""
-    return df.withColumnsRenamed(mapping)
-
-
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Keep rows whose column equals a literal exactly (NULL never matches)."""
     return df.where(F.col(col) == F.lit(value))

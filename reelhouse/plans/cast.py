@@ -9,10 +9,11 @@ single task has to hold the crowded title's rows at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import title_key
+from reelhouse.functions.parsing import WHITE_SPACE
 from reelhouse.plans.movies import finite_score
 from reelhouse.plans.records import ingest_movie_directors, ingest_roles
 
@@ -318,3 +319,123 @@ def similar_movies(pairs: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("id").orderBy(F.desc("similarity"), F.asc("similar_id"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("id", "rank", "similar_id", "shared_actors", "similarity")
+
+
+def _share(part: str, rest: str) -> Column:
+    """``part / (part + rest)``, NULL when both are 0."""
+    total = F.col(part) + F.col(rest)
+    return F.when(total > 0, F.col(part) / total)
+
+
+def female_share_by_country(
+    title_countries: DataFrame, pairs: DataFrame, links: DataFrame, actors: DataFrame, directors: DataFrame
+) -> DataFrame:
+    """Share of women among cast and directors of each production country.
+
+    Codes are read without surrounding white space and in upper case.  A movie
+    counts fully in each of its countries.  Casts shrink to one row per movie
+    before they meet the countries, so a crowded title is counted in many tasks.
+    """
+    code = F.upper(F.trim("code", F.lit(WHITE_SPACE)))
+    codes = title_countries.where(F.col("movie_id").isNotNull()).select(
+        F.col("movie_id").cast("bigint").alias("id"), F.explode("countries").alias("code")
+    )
+    produced = codes.select("id", code.alias("country")).where(F.col("country") != "").distinct()
+
+    def by_movie(people: DataFrame, classes: DataFrame, id_col: str, what: str) -> DataFrame:
+        classed = _with_class(people.select("id", id_col), classes, id_col)
+        return classed.groupBy("id").agg(
+            F.count_if(F.col("gender_class") == "F").alias(f"female_{what}"),
+            F.count_if(F.col("gender_class") == "M").alias(f"male_{what}"),
+        )
+
+    joined = produced.join(by_movie(pairs, actors, "actor_id", "cast"), "id", "left").join(
+        by_movie(links, directors, "director_id", "directors"), "id", "left"
+    )
+    counts = ["female_cast", "male_cast", "female_directors", "male_directors"]
+    sums = joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("movies"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]
+    )
+    return sums.select(
+        "country", "movies", *counts[:2], _share(*counts[:2]).alias("female_cast_share"),
+        *counts[2:], _share(*counts[2:]).alias("female_director_share"),
+    )
+
+
+def second_film_by_gender(links: DataFrame, state: DataFrame, directors: DataFrame) -> DataFrame:
+    """Per debut year and gender, how many directors made a second film, and after how many years.
+
+    Only films with a known year count.  A director's two earliest years are
+    found by counting films per year first, so no filmography is sorted in one task.
+    """
+    films = links.select("id", "director_id").join(state.where(F.col("year").isNotNull()).select("id", "year"), "id")
+    per_year = films.groupBy("director_id", "year").agg(F.count(F.lit(1)).alias("films"))
+    careers = per_year.groupBy("director_id").agg(
+        F.min(F.struct("year", "films")).alias("debut"), F.sort_array(F.collect_list("year")).alias("years")
+    )
+    second = F.when(F.col("debut.films") > 1, F.col("debut.year")).otherwise(F.get("years", F.lit(1)))
+    starts = careers.select("director_id", F.col("debut.year").cast("bigint").alias("debut_year"), second.alias("second_year"))
+    return (
+        _with_class(starts, directors, "director_id")
+        .groupBy("debut_year", "gender_class")
+        .agg(
+            F.count(F.lit(1)).alias("directors"),
+            F.count("second_year").alias("made_second"),
+            F.avg(F.col("second_year") - F.col("debut_year")).alias("avg_years"),
+        )
+        .select(
+            "debut_year", "gender_class", "directors", "made_second",
+            (F.col("made_second") / F.col("directors")).alias("second_share"), "avg_years",
+        )
+    )
+
+
+def score_gap_by_director_gender(links: DataFrame, state: DataFrame, directors: DataFrame, genres: DataFrame) -> DataFrame:
+    """Mean scores of movies by women and of movies by men of the same genre and year.
+
+    Movies whose known directors are of both genders are left out.  Each movie
+    by women is compared with the mean of those by men of its genre and year;
+    without any it isn't matched.
+    """
+    classed = _with_class(links.select("id", "director_id"), directors, "director_id").where(F.col("gender_class").isNotNull())
+    directed = classed.groupBy("id").agg(F.min("gender_class").alias("by"), F.max("gender_class").alias("last"))
+    scored = state.where(finite_score() & F.col("year").isNotNull()).select("id", "year", "score")
+    films = scored.join(directed.where(F.col("by") == F.col("last")), "id").join(genres.select("id", "genre"), "id")
+    women = F.col("by") == "F"
+    cells = films.groupBy("genre", "year").agg(
+        F.count_if(women).alias("f"), F.count_if(~women).alias("m"),
+        F.sum(F.when(women, F.col("score"))).alias("f_sum"), F.avg(F.when(~women, F.col("score"))).alias("m_avg"),
+    )
+    matched = (F.col("f") > 0) & (F.col("m") > 0)
+    totals = cells.groupBy("genre").agg(
+        F.sum("f").alias("female_movies"),
+        F.sum("m").alias("male_movies"),
+        F.coalesce(F.sum(F.when(matched, F.col("f"))), F.lit(0)).alias("matched_movies"),
+        F.sum(F.when(matched, F.col("f_sum"))).alias("f_sum"),
+        F.sum(F.when(matched, F.col("f") * F.col("m_avg"))).alias("m_sum"),
+    )
+    return totals.select(
+        "genre", "female_movies", "male_movies", "matched_movies",
+        (F.col("f_sum") / F.nullif("matched_movies", F.lit(0))).alias("female_score"),
+        (F.col("m_sum") / F.nullif("matched_movies", F.lit(0))).alias("male_score"),
+    )
+
+
+def roles_with_movie_version(role_records: DataFrame, history: DataFrame) -> DataFrame:
+    """Each kept role record with the version of its movie that was current when it was sent.
+
+    ``history`` comes from ``movie_version_history``; a movie's versions don't
+    overlap in time, so at most one fits.  A movie's few versions meet its roles
+    in a join on the id, whose crowded titles adaptive execution can split.
+    """
+    roles = ingest_roles(role_records, keep=("partition", "offset", "timestamp"))
+    versions = history.select(F.col("id").alias("movie_id"), "version", "title", "year", "score", "valid_from", "valid_to")
+    current = (
+        (F.col("id") == F.col("movie_id"))
+        & (F.col("valid_from") <= F.col("timestamp"))
+        & (F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to")))
+    )
+    return roles.join(versions, current, "left").select(
+        "partition", "offset", "timestamp", F.col("id").cast("bigint").alias("id"),
+        F.col("actor_id").cast("bigint").alias("actor_id"), "role", "version", "title", "year", "score",
+    )

@@ -8,7 +8,7 @@ spellings, so map-side partial aggregation leaves tiny shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import full_name, gender_class, lenient_int, name_key
@@ -177,29 +177,70 @@ def gender_year_pivot(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFr
     )
 
 
+def people_names(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
+    """Distinct ``kind, id, name_key`` of people with an id and both names.
+
+    The key is NFC, trimmed, space-collapsed and case-folded.
+    """
+    rows = people_with_kind(raw_directors, raw_actors).select(
+        "kind", lenient_int("id").cast("bigint").alias("id"), "first_name", "last_name"
+    )
+    known = rows.where(F.col("id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+    return known.select("kind", "id", name_key("first_name", "last_name").alias("name_key")).distinct()
+
+
 def people_name_duplicates(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
     """Normalised names held by two or more distinct person ids, per kind.
 
-    The key is NFC, trimmed, space-collapsed and case-folded.  Ids are
-    de-duplicated per (kind, key, id) before they are gathered, so the list
-    holds each id once.
+    Ids are de-duplicated per (kind, key, id) before they are gathered, so the
+    list holds each id once.
     """
-    keyed = (
-        people_with_kind(raw_directors, raw_actors)
-        .select(
-            "kind",
-            lenient_int("id").cast("bigint").alias("id"),
-            "first_name",
-            "last_name",
-        )
-        .where(F.col("id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-        .select("kind", "id", name_key("first_name", "last_name").alias("name_key"))
-        .distinct()
-    )
-    grouped = keyed.groupBy("kind", "name_key").agg(F.collect_list("id").alias("ids"))
+    grouped = people_names(raw_directors, raw_actors).groupBy("kind", "name_key").agg(F.collect_list("id").alias("ids"))
     return grouped.where(F.size("ids") >= 2).select("kind", "name_key", F.sort_array("ids").alias("ids"))
 
 
+def shortened(name: str) -> Column:
+    """Hashes of a text and of all texts that leave out one of its characters."""
+    without = F.expr(
+        f"transform(sequence(1, greatest(length({name}), 1)), "
+        f"i -> xxhash64(concat(substring({name}, 1, i - 1), substring({name}, i + 1))))"
+    )
+    return F.array_distinct(F.array_append(without, F.xxhash64(name)))
+
+
+def one_error_apart(a: str, b: str) -> Column:
+    """Whether two texts differ by one character added, left out or replaced, or by two neighbours swapped."""
+    swapped = F.expr(
+        f"length({a}) = length({b}) AND exists(sequence(1, greatest(length({a}) - 1, 1)), i -> "
+        f"concat(substring({a}, 1, i - 1), substring({a}, i + 1, 1), substring({a}, i, 1), substring({a}, i + 2)) = {b})"
+    )
+    distance = F.levenshtein(a, b, 2)
+    return F.when(distance == 2, swapped).otherwise(distance == 1)
+
+
+def people_in_both_exports(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
+    """Names that a director and an actor share, or that are one typing error apart, with the ids behind each.
+
+    Two such names agree in a form that leaves out at most one character, so
+    names are joined on the hashes of those forms instead of being compared all
+    with all.
+    """
+    names = people_names(raw_directors, raw_actors).groupBy("kind", "name_key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+    def of_kind(kind: str, name: str) -> DataFrame:
+        return people_of_kind(names, kind).withColumnsRenamed({"name_key": f"{name}_name", "ids": f"{name}_ids"})
+
+    directors, actors = of_kind("directors", "director"), of_kind("actors", "actor")
+    ours = directors.select("director_name", F.explode(shortened("director_name")).alias("form"))
+    theirs = actors.select("actor_name", F.explode(shortened("actor_name")).alias("form"))
+    pairs = ours.join(theirs, "form").select("director_name", "actor_name").distinct()
+    equal = F.col("director_name") == F.col("actor_name")
+    near = pairs.where(equal | one_error_apart("director_name", "actor_name"))
+    return near.join(directors, "director_name").join(actors, "actor_name").select(
+        "director_name", "actor_name", F.when(equal, 0).otherwise(1).alias("typing_errors"), "director_ids", "actor_ids"
+    )
+
+
 def _quality_counts(raw: DataFrame, extract: str, checks: dict, data_columns: list[str]) -> DataFrame:
     repeated = F.count(F.lit(1)) - F.count_distinct(F.struct(*data_columns))
     sums = raw.agg(

@@ -7,9 +7,11 @@ always-NULL ``movies.index`` column and widens ints and floats).
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -114,9 +116,43 @@ def append_table(df: DataFrame, warehouse: str, table: str, stored: TableFormat
     return read_files(df.sparkSession, written, table_schema(table), stored).count()
 
 
+#: The load id of a stream's batch, or of all batches from one to another after they have been merged.
+BATCHES = re.compile(rf"/{LOAD_COLUMN}=([^/]+)-(\d+)(?:\.\.(\d+))?/[^/]+$")
+
+
+class BatchLoad(NamedTuple):
+    """A stream's batches from ``first`` to ``last``, stored in one folder."""
+
+    stream: str
+    first: int
+    last: int
+
+    @property
+    def load_id(self) -> str:
+        return f"{self.stream}-{self.first}" + (f"..{self.last}" if self.last > self.first else "")
+
+
+def batch_loads(files: Iterable[str]) -> tuple[list[BatchLoad], list[BatchLoad]]:
+    """The loads that make up the streams' part of a table, in order, and those that a merged load has replaced."""
+    found = {BatchLoad(m[1], int(m[2]), int(m[3] or m[2])) for m in map(BATCHES.search, files) if m}
+    current, replaced = [], []
+    for load in sorted(found, key=lambda b: (b.stream, b.first, -b.last)):
+        inside = current and current[-1].stream == load.stream and load.last <= current[-1].last
+        (replaced if inside else current).append(load)
+    return current, replaced
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType, stored: TableFormat = PARQUET) -> DataFrame:
-    """The rows under ``path`` with the columns of ``schema``; bookkeeping columns are hidden."""
+    """The rows under ``path`` with the columns of ``schema``; bookkeeping columns and replaced loads are hidden.
+
+    Which loads are replaced is read from the same listing of files as the
+    rows, so a merge that ends meanwhile neither hides nor doubles any.
+    """
     files = spark.read.schema(schema).format(stored.name).options(**stored.read_options).load(path)
+    if LOAD_COLUMN in files.columns:
+        replaced = batch_loads(files.inputFiles())[1]
+        if replaced:
+            files = files.where(~F.col(LOAD_COLUMN).isin([b.load_id for b in replaced]))
     files = files.select(*schema.fieldNames())
     return _texts(files, _unescape) if stored.escaped else files
 

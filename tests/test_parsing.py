@@ -54,6 +54,8 @@ def test_lenient_int(spark, text, expected):
         ("", None),
         ("abc", None),
         ("Infinity", math.inf),
+        ("inf", None),
+        ("\x0b7.3\x0c", 7.300000190734863),
         (None, None),
     ],
 )

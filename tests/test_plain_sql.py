@@ -20,7 +20,7 @@ from reelhouse.plans import plain_sql
 from conftest import data_dir
 
 SQL_NAMES = sorted(p.stem for p in (Path(jobs.__file__).parent / "plans").glob("*.sql"))
-TABLES = ("director_extract", "actor_extract", "genre_extract", "movie_feed", "role_feed", "movie_director_feed")
+TABLES = ("director_extract", "actor_extract", "genre_extract", "movie_feed", "role_feed", "movie_director_feed", "title_countries")
 
 
 def _norm(v):
