@@ -25,8 +25,9 @@ from reelhouse.sources.tables import read_table
 from reelhouse.sources.warehouse import append_table, conform, create_tables, read_warehouse_table, table_location
 from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
+from reelhouse.streaming.keyed import read_keyed, stream_to_keyed_table
 from reelhouse.streaming.repeats import append_without_repeats
-from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
+from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
 from reelhouse.streaming.timed_join import PAIR_DDL, append_movie_director_pairs
 from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
 
@@ -485,13 +486,13 @@ def _drain_keyed(spark: SparkSession, name: str, sdf: DataFrame, keys: list[str]
     base = run_dir(spark, name)
     out = f"{base}/result"
     drain(stream_to_keyed_table(sdf, out, f"{base}/checkpoint", keys))
-    return read_keyed(spark, out, sdf.schema)
+    return read_keyed(spark, out, sdf.schema, keys)
 
 
 def windowed_record_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per topic in 15-minute windows, counted over the three feed streams.
 
-    Runs in update mode: each trigger rewrites only the windows it changed.
+    Runs in update mode: each trigger writes only the windows it changed.
     """
     sdf = reports.windowed_record_counts(stream_feeds(spark, root))
     return _drain_keyed(spark, "windowed-counts", sdf, ["topic", "window_start"])

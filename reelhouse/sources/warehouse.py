@@ -111,7 +111,7 @@ def append_table(df: DataFrame, warehouse: str, table: str, stored: TableFormat
     rows = conform(df, table).withColumn(LOAD_COLUMN, F.lit(load_id))
     file_writer(rows, stored).mode("append").partitionBy(LOAD_COLUMN).save(location)
     written = f"{location}/{LOAD_COLUMN}={load_id}"
-    if not _exists(df.sparkSession, written):
+    if not path_exists(df.sparkSession, written):
         return 0
     return read_files(df.sparkSession, written, table_schema(table), stored).count()
 
@@ -157,12 +157,21 @@ def read_files(spark: SparkSession, path: str, schema: StructType, stored: Table
     return _texts(files, _unescape) if stored.escaped else files
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def read_hours(spark: SparkSession, path: str, schema: StructType, hours: Iterable[int]) -> DataFrame:
+    """Rows of the given hours of a table partitioned by ``hour``; no other hour's files are even listed."""
+    found = [folder for h in sorted(hours) if path_exists(spark, folder := f"{path}/hour={h}")]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*schema.fieldNames())
+
+
 def read_warehouse_table(spark: SparkSession, warehouse: str, table: str, stored: TableFormat = PARQUET) -> DataFrame:
     """Read a table back with its declared schema."""
     return read_files(spark, table_location(warehouse, table), table_schema(table), stored)

@@ -35,7 +35,7 @@ FILE_BYTES = 128 << 20
 FULL_BYTES = 1 << 30
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
@@ -57,23 +57,25 @@ def table_files(spark: SparkSession, path: str, stored: TableFormat = PARQUET) -
 
 def merge_loads(
     spark: SparkSession, path: str, schema: StructType, stored: TableFormat = PARQUET,
-    *, stream: str | None = None, full_bytes: int = FULL_BYTES,
+    *, stream: str | None = None, full_bytes: int = FULL_BYTES, combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[BatchLoad, list[BatchLoad]]:
     """Merge each stream's consecutive loads below ``full_bytes``; returns the merged loads with those they replace.
 
     Every row is copied as it is stored.  Loads from ``full_bytes`` on stay as
     they are, so the work of a merge doesn't grow with the table.  With
-    ``stream``, only that stream's loads are merged.
+    ``stream``, only that stream's loads are merged.  ``combine`` can make fewer
+    rows of them; then every load takes part, however large.
     """
     groups: list[list[tuple[BatchLoad, int]]] = [[]]
     for load in batch_loads(_all_files(spark, path, stored))[0]:
         if stream not in (None, load.stream):
             continue
-        store, folder = _file_system(spark, load_folder(path, load))
+        store, folder = file_system(spark, load_folder(path, load))
         size = store.getContentSummary(folder).getLength()
-        if size >= full_bytes or (groups[-1] and groups[-1][-1][0].stream != load.stream):
+        full = size >= full_bytes and not combine
+        if full or (groups[-1] and groups[-1][-1][0].stream != load.stream):
             groups.append([])
-        if size < full_bytes:
+        if not full:
             groups[-1].append((load, size))
 
     merged = {}
@@ -85,7 +87,8 @@ def merge_loads(
         reader = spark.read.schema(schema).format(stored.name).options(**stored.read_options)
         rows = reader.load([load_folder(path, load) for load in loads])
         (
-            rows.coalesce(max(1, sum(size for _, size in group) // FILE_BYTES))
+            (combine(rows) if combine else rows)
+            .coalesce(max(1, sum(size for _, size in group) // FILE_BYTES))
             .withColumn(LOAD_COLUMN, F.lit(whole.load_id))
             .write.format(stored.name)
             .options(**stored.write_options)
@@ -100,7 +103,7 @@ def merge_loads(
 
 def merged_now_and_then(
     handle: Callable[[DataFrame, int], None], spark: SparkSession, path: str, checkpoint: str, schema: StructType,
-    every: int, stored: TableFormat = PARQUET,
+    every: int, stored: TableFormat = PARQUET, combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A handler of micro-batches that also merges the stream's loads after each ``every``-th batch.
 
@@ -117,9 +120,9 @@ def merged_now_and_then(
         written.add(BatchLoad(stream, batch_id, batch_id))
         if (batch_id + 1) % every:
             return
-        merged = merge_loads(spark, path, schema, stored, stream=stream)
+        merged = merge_loads(spark, path, schema, stored, stream=stream, combine=combine)
         for gone in written & replaced:
-            store, folder = _file_system(spark, load_folder(path, gone))
+            store, folder = file_system(spark, load_folder(path, gone))
             store.delete(folder, True)
         written.difference_update(replaced)
         written.update(merged)

@@ -4,7 +4,7 @@ Feeds deliver records late (seconds to hours) and the reports must count
 late records however late, so the aggregates run without a watermark: the
 state holds one row per window, session or key, never per record.
 Window and per-day counts have stable keys and run in update mode into a
-keyed table (``sinks.stream_to_keyed_table``), so a trigger rewrites only
+keyed table (``keyed.stream_to_keyed_table``), so a trigger writes only
 what it changed; sessions merge and change their keys, so they run in
 complete mode.  Where an upper bound on lateness is known, pass it as
 ``max_lateness`` to switch to a watermark, which bounds the state and lets

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelhouse.sources.warehouse import LOAD_COLUMN, PARQUET, TableFormat, file_writer, read_files
-from reelhouse.streaming.buckets import BUCKET, drop_superseded, first_version, read_newest, write_version
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -137,67 +136,3 @@ def stream_to_folder(
     handle = replace if output_mode == "complete" else append_batches(sdf.sparkSession, path, checkpoint, transform)
     writer = micro_batch(sdf, interval, available_now=available_now)
     return start_batches(writer, handle, checkpoint, output_mode)
-
-
-def merge_by_key(batch: DataFrame, path: str, version: int, keys: list[str], buckets: int = 16) -> None:
-    """Replace the rows of ``keys`` present in ``batch``; other keys keep their values.
-
-    Only the hash buckets that the batch touches get a new version.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")).persist()
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-    if touched:
-        older = read_newest(spark, path, batch.schema, touched, before=version)
-        kept = older.join(rows.select(*keys), keys, "left_anti")
-        write_version(kept.unionByName(rows), path, version, keys)
-    rows.unpersist()
-
-
-def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Current rows of a keyed table written by ``merge_by_key`` (empty before the first batch)."""
-    return read_newest(spark, path, schema).select(*schema.fieldNames())
-
-
-def merge_batches(
-    spark: SparkSession, path: str, checkpoint: str, merge: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that merges each batch as the table's next version and clears away old ones."""
-    start: list[int] = []
-    written: set[int] = set()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not start:
-            start.append(first_version(spark, checkpoint))
-        version = start[0] + batch_id
-        merge(batch, version)
-        written.add(version)
-        drop_superseded(spark, path, written)
-
-    return handle
-
-
-def stream_to_keyed_table(
-    sdf: DataFrame,
-    path: str,
-    checkpoint: str,
-    keys: list[str],
-    *,
-    buckets: int = 16,
-    available_now: bool = True,
-    interval: str | None = "15 seconds",
-) -> StreamingQuery:
-    """Run an aggregating stream in update mode into a table keyed by ``keys``.
-
-    Each trigger emits only the groups whose value changed; they replace
-    their previous rows, so neither the stream nor the sink ever rewrites
-    the full result.  Raise ``buckets`` with the size of the result so a
-    trigger's rewrite stays small; keep it fixed for the life of a table.
-    """
-
-    def merge(batch: DataFrame, version: int) -> None:
-        merge_by_key(batch, path, version, keys, buckets)
-
-    handle = merge_batches(sdf.sparkSession, path, checkpoint, merge)
-    writer = micro_batch(sdf, interval, available_now=available_now)
-    return start_batches(writer, handle, checkpoint, output_mode="update")

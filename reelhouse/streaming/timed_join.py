@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelhouse.plans.records import ingest_movie_directors, ingest_movies
+from reelhouse.sources.warehouse import read_hours
 from reelhouse.streaming.sinks import append_batches, micro_batch, start_batches
 
 KNOWN_DDL = "id BIGINT, title STRING, director_id BIGINT, offset BIGINT, timestamp TIMESTAMP, is_movie BOOLEAN, hour BIGINT, batch BIGINT"
@@ -54,7 +56,6 @@ def append_movie_director_pairs(
     """
     spark = movie_records.sparkSession
     known = f"{checkpoint.rstrip('/')}-known"
-    spark.createDataFrame([], KNOWN_DDL).write.mode("ignore").partitionBy("hour", "batch").parquet(known)
     spark.createDataFrame([], PAIR_DDL).write.mode("ignore").parquet(path)
     append = append_batches(spark, path, checkpoint, lambda pairs: pairs)
     records = _side(ingest_movies(movie_records, keep=("offset", "timestamp")), True).unionByName(
@@ -62,18 +63,18 @@ def append_movie_director_pairs(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
+        touched = {r["hour"] for r in rows.select("hour").distinct().collect()}
         (
-            batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .repartition("hour", F.pmod(F.xxhash64("id"), F.lit(8)))
+            rows.repartition("hour", F.pmod(F.xxhash64("id"), F.lit(8)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("hour", "batch")
             .parquet(known)
         )
-        stored = spark.read.schema(KNOWN_DDL).parquet(known)
-        new = stored.where(F.col("batch") == batch_id)
-        hours = {r["hour"] + d for r in new.select("hour").distinct().collect() for d in (-1, 0, 1)}
-        old = stored.where(F.col("hour").isin(*hours) & (F.col("batch") < batch_id))
+        rows.unpersist()
+        stored = read_hours(spark, known, StructType.fromDDL(KNOWN_DDL), {h + d for h in touched for d in (-1, 0, 1)})
+        new, old = stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id)
         pairs = pairs_within_an_hour(new.where("is_movie"), new.unionByName(old).where("NOT is_movie")).unionByName(
             pairs_within_an_hour(old.where("is_movie"), new.where("NOT is_movie"))
         )

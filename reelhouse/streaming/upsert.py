@@ -1,17 +1,11 @@
 """Merge the movie stream into a table keyed by movie id.
 
-Plain Parquet has no MERGE, so the table is copy-on-write in buckets: rows
-are spread over ``buckets`` buckets by a hash of the id, and every
-micro-batch writes a new version of just the buckets its records touch (the bucket's previous version merged with
-the batch's candidates).  A small live batch rewrites a few buckets; a
-backfill batch rewrites each bucket once.  The table keeps, per
-(id, partition), the record with the highest offset; the newest version of
-a movie is chosen across its partitions when the table is read (latest
-timestamp, then partition, then offset).  Merging is therefore
-order-independent: a late or repeated older record never overwrites, and a
-re-run batch rewrites its own versions from the ones before it.  A
-partition folder only appears when its write commits, so readers always
-see complete versions.
+A micro-batch appends its newest record of each movie and partition, and now
+and then a merge keeps only the newest ones of the table.  Which version of a
+movie counts is decided when the table is read: the highest offset within a
+partition, then the latest timestamp, partition and offset.  So the order in
+which batches arrive makes no difference, and a late or repeated older record
+never wins.
 """
 
 from __future__ import annotations
@@ -20,43 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.storagelevel import StorageLevel
 
 from reelhouse.plans.movies import movie_candidates
-from reelhouse.streaming.buckets import BUCKET, read_newest, write_version
-from reelhouse.streaming.sinks import merge_batches, micro_batch, start_batches
+from reelhouse.sources.warehouse import path_exists, read_files
+from reelhouse.streaming.merging import merged_now_and_then
+from reelhouse.streaming.sinks import append_batches, micro_batch, start_batches
 
-SNAPSHOT_DDL = (
-    "id BIGINT, partition INT, offset BIGINT, timestamp TIMESTAMP, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT"
-)
-FIELDS = ("offset", "timestamp", "title", "year", "score", "genre_id")
+STORED_DDL = "id BIGINT, partition INT, offset BIGINT, timestamp TIMESTAMP, title STRING, year BIGINT, score DOUBLE, genre_id BIGINT"
 
 
-def _per_partition_bucketed(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy(BUCKET, "id", "partition").agg(F.max(F.struct(*FIELDS)).alias("r"))
-    return best.select(BUCKET, "id", "partition", *[F.col(f"r.{f}").alias(f) for f in FIELDS])
+def stored_schema() -> StructType:
+    """Columns of the table's files."""
+    return StructType.fromDDL(STORED_DDL)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, path: str, version: int, buckets: int = 64) -> None:
-    """Merge one micro-batch of movie records into ``version`` of the buckets it touches."""
-    cands = movie_candidates(batch).select(
-        F.col("id").cast("bigint").alias("id"),
-        "partition",
-        "offset",
-        "timestamp",
-        "title",
-        F.col("year").cast("bigint").alias("year"),
-        "score",
-        F.col("genre_id").cast("bigint").alias("genre_id"),
-    ).withColumn(BUCKET, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    cands = _per_partition_bucketed(cands).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = [r[0] for r in cands.select(BUCKET).distinct().collect()]
-    if not touched:
-        cands.unpersist()
-        return
-    previous = read_newest(spark, path, StructType.fromDDL(SNAPSHOT_DDL), touched, before=version)
-    write_version(_per_partition_bucketed(previous.unionByName(cands)), path, version, ["id"])
-    cands.unpersist()
+def newest_per_partition(rows: DataFrame) -> DataFrame:
+    """The record with the highest offset of each movie in each partition."""
+    fields = [f for f in rows.columns if f not in ("id", "partition")]
+    best = rows.groupBy("id", "partition").agg(F.max(F.struct(*fields)).alias("r"))
+    return best.select("id", "partition", *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
 def start_movie_upsert(
@@ -66,33 +42,19 @@ def start_movie_upsert(
     *,
     interval: str | None = "15 seconds",
     available_now: bool = False,
-    buckets: int = 64,
+    merge_every: int = 240,
 ) -> StreamingQuery:
-    """Start merging a movie record stream into the keyed table at ``path``.
-
-    ``buckets`` must stay the same for the life of a table.
-    """
+    """Start merging a movie record stream into the keyed table at ``path``."""
     spark = movie_records.sparkSession
-
-    handle = merge_batches(
-        spark, path, checkpoint, lambda batch, version: merge_batch(spark, batch, path, version, buckets)
-    )
-    writer = micro_batch(movie_records, interval, available_now=available_now)
-    return start_batches(writer, handle, checkpoint)
+    append = append_batches(spark, path, checkpoint, lambda batch: newest_per_partition(movie_candidates(batch).to(stored_schema())))
+    handle = merged_now_and_then(append, spark, path, checkpoint, stored_schema(), merge_every, combine=newest_per_partition)
+    return start_batches(micro_batch(movie_records, interval, available_now=available_now), handle, checkpoint)
 
 
 def read_movie_table(spark: SparkSession, path: str) -> DataFrame:
-    """Current row per movie id from the latest snapshot (empty before the first merge)."""
-    rows = read_newest(spark, path, StructType.fromDDL(SNAPSHOT_DDL))
-    newest = rows.groupBy("id").agg(
+    """Current row per movie id (empty before the first batch)."""
+    rows = read_files(spark, path, stored_schema()) if path_exists(spark, path) else spark.createDataFrame([], stored_schema())
+    newest = newest_per_partition(rows).groupBy("id").agg(
         F.max(F.struct("timestamp", "partition", "offset", "title", "year", "score", "genre_id")).alias("s")
     )
-    return newest.select(
-        "id",
-        F.col("s.title").alias("title"),
-        F.col("s.year").alias("year"),
-        F.col("s.score").alias("score"),
-        F.col("s.genre_id").alias("genre_id"),
-        F.col("s.partition").alias("partition"),
-        F.col("s.offset").alias("offset"),
-    )
+    return newest.select("id", *[F.col(f"s.{c}").alias(c) for c in ("title", "year", "score", "genre_id", "partition", "offset")])

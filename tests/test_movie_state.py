@@ -9,8 +9,9 @@ from reelhouse.plans.movies import genre_code_names, latest_movie_version, movie
 from reelhouse.plans.records import repair_movie_records
 from reelhouse.schemas import feed_schema
 from reelhouse.sources.feeds import stream_feed
+from reelhouse.sources.warehouse import read_files
 from reelhouse.streaming.sinks import drain
-from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
+from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert, stored_schema
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0)
 
@@ -67,20 +68,23 @@ def test_upsert_table_is_empty_before_any_merge(spark):
     assert read_movie_table(spark, f"{base}/never-written").count() == 0
 
 
-def test_small_batch_rewrites_only_touched_buckets(spark):
-    import glob
-
-    from reelhouse.streaming.upsert import merge_batch
-
-    base = tempfile.mkdtemp(prefix="upsert-buckets-")
-    first = spark.createDataFrame([rec(0, i, i, f"{i};T{i};2000;5.0;1\n".encode()) for i in range(1, 200)], feed_schema())
-    merge_batch(spark, first, f"{base}/t", 0, buckets=16)
-    second = spark.createDataFrame([rec(0, 500, 500, b"7;T7 again;2000;9.0;1\n")], feed_schema())
-    merge_batch(spark, second, f"{base}/t", 1, buckets=16)
-    assert len(glob.glob(f"{base}/t/bucket=*/version=0")) == 16
-    assert len(glob.glob(f"{base}/t/bucket=*/version=1")) == 1
-    table = {r.id: (r.title, r.score) for r in read_movie_table(spark, f"{base}/t").collect()}
-    assert len(table) == 199 and table[7] == ("T7 again", 9.0) and table[8] == ("T8", 5.0)
+def test_small_batch_writes_only_its_own_rows_and_merges_keep_the_newest(spark):
+    base = tempfile.mkdtemp(prefix="upsert-small-")
+    batches = [
+        [rec(0, i, i, f"{i};T{i};2000;5.0;1\n".encode()) for i in range(1, 200)],
+        [rec(0, 500, 500, b"7;T7 again;2000;9.0;1\n")],
+        [rec(0, 0, 0, b"8;T8 late;2000;1.0;1\n")],
+        [rec(0, 501, 501, b"9;T9 again;2000;2.0;1\n")],
+    ]
+    stored = []
+    for rows in batches:
+        spark.createDataFrame(rows, feed_schema()).coalesce(1).write.mode("append").parquet(f"{base}/feed")
+        drain(start_movie_upsert(stream_feed(spark, f"{base}/feed"), f"{base}/t", f"{base}/ckpt", available_now=True, merge_every=3))
+        stored.append(read_files(spark, f"{base}/t", stored_schema()).count())
+        table = {r.id: (r.title, r.score) for r in read_movie_table(spark, f"{base}/t").collect()}
+        assert len(table) == 199 and table[8] == ("T8", 5.0)
+    assert stored == [199, 200, 199, 200]
+    assert table[7] == ("T7 again", 9.0) and table[9] == ("T9 again", 2.0)
 
 
 def test_version_history(spark):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelhouse import jobs
 from reelhouse.sources.feeds import FEED_TABLES, feed_table_path, read_feed, stream_feed
 from reelhouse.streaming import reports
-from reelhouse.streaming.sinks import drain, read_batches, read_keyed, stream_to_folder, stream_to_keyed_table
+from reelhouse.streaming.keyed import read_keyed, stream_to_keyed_table
+from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
 
 from conftest import data_dir
 
@@ -30,8 +31,8 @@ def rows(df):
 
 def run_keyed(spark, sdf, base, name, keys):
     out = f"{base}/{name}"
-    drain(stream_to_keyed_table(sdf, out, f"{base}/{name}-ckpt", keys, buckets=8))
-    return read_keyed(spark, out, sdf.schema)
+    drain(stream_to_keyed_table(sdf, out, f"{base}/{name}-ckpt", keys, merge_every=3))
+    return read_keyed(spark, out, sdf.schema, keys)
 
 
 def run(spark, sdf, base, name, mode, transform=None):

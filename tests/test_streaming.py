@@ -15,8 +15,9 @@ from reelhouse.schemas import ROLES, feed_schema
 from reelhouse.sources.feeds import feed_table_path, read_feed, stream_feed
 from reelhouse.sources.warehouse import append_table, create_tables, read_warehouse_table, save_table
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
+from reelhouse.streaming.keyed import read_keyed, stream_to_keyed_table
 from reelhouse.streaming.repeats import append_without_repeats
-from reelhouse.streaming.sinks import drain, read_keyed, run_until_stopped, stream_to_keyed_table, write_batch
+from reelhouse.streaming.sinks import drain, run_until_stopped, write_batch
 from reelhouse.streaming.timed_join import append_movie_director_pairs
 
 from conftest import data_dir
@@ -83,9 +84,9 @@ def test_keyed_table_continues_after_a_new_checkpoint_and_stays_small(spark):
             spark.createDataFrame([(1, run * 10 + i)], "k int, v int").coalesce(1).write.parquet(f"{base}/in-{run}/{i}")
         source = spark.readStream.schema("k int, v int").option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1)
         counts = source.parquet(f"{base}/in-{run}").groupBy("k").agg(F.max("v").alias("v"))
-        drain(stream_to_keyed_table(counts, f"{base}/table", f"{base}/checkpoint-{run}", ["k"]))
-        assert [tuple(r) for r in read_keyed(spark, f"{base}/table", counts.schema).collect()] == [(1, run * 10 + 5)]
-    assert len(glob.glob(f"{base}/table/bucket=*/version=*")) <= 6
+        drain(stream_to_keyed_table(counts, f"{base}/table", f"{base}/checkpoint-{run}", ["k"], merge_every=1))
+        assert [tuple(r) for r in read_keyed(spark, f"{base}/table", counts.schema, ["k"]).collect()] == [(1, run * 10 + 5)]
+    assert len(glob.glob(f"{base}/table/load_id=*")) <= 6
 
 
 def test_table_in_another_format(spark, tmp_path):
