@@ -176,11 +176,13 @@ def mixed_documents(docs: DataFrame, spans: DataFrame, whole_texts: bool = False
     """
     uses = spans.groupBy("doc_id", "text_key", "pass").agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"))
     uses = settled(uses.withColumnRenamed("doc_id", "used_id"))
-    rows = docs.withColumn("own_key", F.xxhash64("text"))
-    joined = rows.join(uses, F.col("doc_id").eqNullSafe(F.col("used_id")) & (F.col("own_key") == F.col("text_key")))
+    rows = docs.select(F.struct("*").alias("doc"))  # its columns may have any name
+    same = F.col("doc.doc_id").eqNullSafe(F.col("used_id")) & (F.xxhash64("doc.text") == F.col("text_key"))
+    joined = rows.join(uses, same)
     if whole_texts:
-        return joined.select(*docs.columns)
-    words = split_words(F.col("text"), SPACES)
+        return joined.select("doc.*")
+    words = split_words(F.col("doc.text"), SPACES)
     part = F.array_join(F.slice(words, F.col("from_word") + 1, F.col("to_word") - F.col("from_word")), " ")
     whole = (F.col("from_word") == 0) & (F.col("to_word") == F.size(words))
-    return joined.withColumn("text", F.when(whole, F.col("text")).otherwise(part)).select(*docs.columns)
+    text = F.when(whole, F.col("doc.text")).otherwise(part)
+    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
