@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import find_contamination
 from reelhouse.llm.mixing import mix_sources, mixed_documents
@@ -33,9 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
-    leaks = find_contamination(docs, read_table(spark, root, "benchmark")).filter("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Documents that share no passage with the benchmark; each is judged by its own text, with or without an id."""
+    key = F.xxhash64("text")
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    leaks = found.filter("contaminated").select(F.col("doc_id").alias("leaked_text"))
+    return docs.join(leaks, key == leaks["leaked_text"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
