@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from unittest.mock import MagicMock
 
 import pytest
 
 from reelhouse.plans.load import load_batch, publish_lines, stored_figures
 from reelhouse.schemas import table_schema
 from reelhouse.sources.exports import read_csv, write_csv
+from reelhouse.sources.feeds import read_topic
 from reelhouse.sources.warehouse import CSV, JSON, ORC, PARQUET, append_table, create_tables, read_warehouse_table
 from reelhouse.streaming.sinks import write_batch
 
@@ -73,10 +75,6 @@ def test_load_batch_appends_in_order_and_reruns_append_again(spark):
 
 def test_kafka_source_is_requested_by_name(spark):
     # no Kafka connector is installed here: the reader must ask Spark for the "kafka" source
-    import pytest
-
-    from reelhouse.sources.feeds import read_topic
-
     with pytest.raises(Exception, match="(?i)kafka"):
         read_topic(spark, "broker:9092", "roles", min_partitions=4, max_offsets_per_trigger=1000)
 
@@ -97,3 +95,17 @@ def test_formats_keep_every_value(spark, tmp_path, stored):
     figures = {r.table_name: tuple(r)[2:] for r in stored_figures(spark, str(tmp_path), stored).collect()}
     assert len(figures) == 7 and figures["roles"] == (0, 0, 0)
     assert figures["movies"] == (2 * len(rows), 4 * len(rows) + 2, 2 * sum(len(t or "") for t in texts))
+
+
+def test_topic_options_reach_the_reader():
+    """A stand-in for the session records what the reader is asked for."""
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    read_topic(session, "broker:9092", "roles", min_partitions=4, max_offsets_per_trigger=1000, options={"failOnDataLoss": "false"})
+    session.readStream.format.assert_called_once_with("kafka")
+    assert {call.args for call in reader.option.call_args_list} == {
+        ("kafka.bootstrap.servers", "broker:9092"), ("subscribe", "roles"), ("startingOffsets", "earliest"),
+        ("minPartitions", 4), ("maxOffsetsPerTrigger", 1000), ("failOnDataLoss", "false"),
+    }
+    reader.load.return_value.select.assert_called_once_with("offset", "partition", "timestamp", "value")
