@@ -109,17 +109,18 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Mix all documents and return ``(spans, sizes)``.
 
-    ``spans`` is the mixture: ``slot, doc_id, text_key, pass, from_word,
-    to_word``, read in the order of ``slot`` and ``place``.  ``sizes`` has one row per document:
-    ``doc_id, text_key, size, source_size, target``.  ``size`` counts the words between
-    white space.  NULL and empty texts have size 0 and take no part; a NULL
+    ``spans`` is the mixture: ``slot, place, row, doc_id, text_key, pass,
+    from_word, to_word``, read in the order of ``slot`` and ``place``.
+    ``sizes`` has one row per document: ``row, doc_id, text_key, size,
+    source_size, target``.  ``row`` joins the two and tells rows apart that
+    repeat an id or have none.  ``size`` counts the words between white space.  NULL and empty texts have size 0 and take no part; a NULL
     source is a source of its own.  No document is used more than ``cap``
     times, and reruns give the same mixture.
     """
     spark = docs.sparkSession
     sized = settled(
         docs.select(
-            "doc_id", "source", F.xxhash64("text").alias("text_key"),
+            F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_key"),
             F.size(split_words(F.col("text"), SPACES)).cast("long").alias("size"),
         )
     )
@@ -153,16 +154,16 @@ def mix_sources(
     first = F.greatest("begin", block_start(F.col("rank")))
     last = F.least("end", block_start(F.col("rank") + 1))
     spans = cut.join(slots, ["number", "rank"]).select(
-        "slot", first.alias("place"), "doc_id", "text_key", "pass",
+        "slot", first.alias("place"), "row", "doc_id", "text_key", "pass",
         (first - F.col("begin")).alias("from_word"), (last - F.col("begin")).alias("to_word"),
     )
-    return spans, sizes.select("doc_id", "text_key", "size", "source_size", "target")
+    return spans, sizes.select("row", "doc_id", "text_key", "size", "source_size", "target")
 
 
 def words_taken(spans: DataFrame, sizes: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken``, counting repeats."""
-    taken = spans.groupBy("doc_id", "text_key").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    return sizes.join(taken, ["doc_id", "text_key"], "left").select(
+    taken = spans.groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+    return sizes.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
@@ -172,7 +173,7 @@ def mixed_documents(docs: DataFrame, spans: DataFrame, whole_texts: bool = False
 
     A document that is used only in part keeps the words that were taken, joined by spaces.
     With ``whole_texts`` it keeps its whole text instead, so a source can exceed its target by
-    less than one document.
+    less than one document.  Rows that repeat an id and its text are used together.
     """
     uses = spans.groupBy("doc_id", "text_key", "pass").agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"))
     uses = settled(uses.withColumnRenamed("doc_id", "used_id"))

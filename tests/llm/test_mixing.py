@@ -37,6 +37,17 @@ def test_sources_meet_their_targets(spark, monkeypatch, run):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in rows)
 
 
+def test_repeated_rows_and_rows_without_an_id_take_their_own_words(spark):
+    rows = [(i, f"one two three {i}", "a") for i in range(40)] + [(1, "one two three 1", "a")] * 5 + [(1, "another text", "b")]
+    rows += [(None, "no id at all", "b")] * 4 + [(None, "nor here", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = words_taken(*mix_sources(docs, block_words=16)).collect()
+    assert len(taken) == len(rows) and all(0 <= r.taken <= 3 * r["size"] for r in taken)
+    for size in {r.source_size for r in taken}:
+        own = [r for r in taken if r.source_size == size]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+
+
 def test_every_stretch_of_the_schedule_is_mixed(spark):
     docs = spark.createDataFrame([(i, "a b c d e f g h", f"s{i % 3}") for i in range(3000)], "doc_id long, text string, source string")
     spans, _ = mix_sources(docs, block_words=16)
