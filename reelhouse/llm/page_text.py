@@ -3,8 +3,8 @@
 Menus, footers and banners look alike on many pages of a host.  Every element
 is hashed with all it contains; Spark counts the pages of each host on which a
 hash occurs, and elements that recur on several of them are deleted.  Elements
-whose tag or class names say that they are not content go too, except where
-one so named holds most of the text.  Inside an ``article`` or ``main`` element
+whose tag or class names say that they are not content go too, except where a
+form or one so named holds most of the text.  Inside an ``article`` or ``main`` element
 only blocks on most pages of the host go, such as notices and share lines.
 Pages with the same body count as one, so articles published twice keep their
 text.
@@ -32,15 +32,20 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math xmp".split())
+RAW = frozenset("annotation iframe noscript script style svg template textarea title xmp".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    # Not shown at all, or as a picture or field within the line.
+    "iframe noscript script style svg template textarea "
+    # Formulas.
+    "annotation maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 MAIN = frozenset(("article", "main"))
 #: Elements that never hold the article.
-BOILERPLATE = frozenset("aside button dialog footer form head header menu nav select".split())
+BOILERPLATE = frozenset("aside button dialog footer head header label legend menu nav select".split())
 #: Words in a class, id or role that mark the same.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_\"'-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|login|menu|"
@@ -152,7 +157,10 @@ def parse(page: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, f
                 close()
             names = NEIGHBOUR_NAMES.sub("", " ".join(ATTRIBUTE.findall(found[3])))
             by_name = bool(names and tag not in ("html", "body") and tag not in MAIN and BOILERPLATE_NAMES.search(names))
-            article, hidden = stack[-1][3], stack[-1][4] or tag in BOILERPLATE
+            by_name = by_name or tag == "form"  # some sites put the whole page into one
+            article = stack[-1][3]
+            # The header of an article has its headline.
+            hidden = stack[-1][4] or (tag in BOILERPLATE and not (article and tag == "header"))
             if tag in MAIN and not article:
                 articles += 1
                 article, hidden = articles, False  # an article counts even inside an element that was never closed

@@ -34,6 +34,22 @@ def test_wrappers_named_after_boilerplate_keep_the_article(page, name):
     assert text.removeprefix("Other\n") == "A story that is told in full\nand goes on"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body><form action='/'><nav>Menu</nav><h1>Head</h1><p>The whole page stands in a form</p></form></body>", "Head\nThe whole page stands in a form"),
+        ("<article><form><p>So does this article</p></form></article>", "So does this article"),
+        ("<p>A story that is told in full</p><form><label>Your name</label><input>Send it</form>", "A story that is told in full"),
+        ("<form><label>Name</label><input><label>Password</label><input><button>Log in</button></form>", ""),
+        ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be</p>", "Let x=2 be"),
+        ("<p>One <script>track()</script>line</p>", "One line"),
+        ("<header>Site</header><article><header><h1>Headline</h1></header><p>Story</p></article>", "Headline\nStory"),
+    ],
+)
+def test_forms_formulas_and_article_headers_keep_their_text(page, text):
+    assert main_text(page) == text
+
+
 def test_site_templates_are_removed_where_they_recur(spark):
     """Unmarked menus and sign-offs go once they recur on a host; an article published twice stays."""
     def page(i):
