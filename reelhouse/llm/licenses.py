@@ -1,16 +1,16 @@
-"""Licence notices found by a positional index of their rare words.
-
-Licence templates are short word sequences.  The index maps each of their
-words to its places in them.  For a document, the rarest licence words that it
-holds are looked up; each occurrence says where a template would start, and
-places on which enough of the template's words agree are verified by its key
-phrase.  How rare a word is comes from its document frequency in the corpus.
+"""Licence texts found by a positional index of their rare words.
+
+The index maps words of known licence texts to their places in them.  For a
+document, the rarest licence words that it holds are looked up: each place of
+one says where a licence text would start.  Where enough of them agree on a
+start, give or take a few words, the whole text is compared there and its key
+phrase verified, so copies with words added, dropped or changed are found too.
+How rare a word is comes from its document frequency in the corpus.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,29 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-
-#: Phrases that name a licence by themselves.
-PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
-#: Opening sentences and usual notices of public licences: words, label, key phrase that must be there.
-NOTICES = [
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", "free of charge"),
-    ("licensed under the apache license version 2 0 you may not use this file except in compliance with the license", "apache", "apache license"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu", "gpl", "free software"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", "source and binary forms"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla public license"),
-    ("permission to use copy modify and or distribute this software for any purpose with or without fee", "isc", "with or without fee"),
-    ("licensed under cc by 4 0", "cc-by", "cc by 4 0"),
-    ("licensed under cc by sa 4 0", "cc-by-sa", "cc by sa"),
-    ("licensed under cc by nc 4 0", "cc-by-nc", "cc by nc"),
-    ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by", "creative commons attribution 4 0"),
-]
+from reelhouse.llm.license_texts import NOTICES, PHRASES
+from reelhouse.llm.text import words_of
 
-
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of letters, digits and characters beyond ASCII, A-Z in lower case."""
-    return WORD.findall((text or "").encode().translate(LOWER))
+#: Share of a licence text's words, by weight, that must be found.
+LEAST = 0.8
+#: Most words by which part of a text may be shifted; short ones allow a quarter of their length.
+SHIFT = 5
 
 
 @dataclass
@@ -49,44 +33,103 @@ class Template:
     words: list[bytes]
     label: str
     key: list[bytes]
-    is_phrase: bool
+    least: float
+    shift: int
+    weights: list[float]
+    needed: float = 0.0  # weight of looked-up words without which the rest is too light
 
 
 class LicenseIndex:
-    """Postings of every template word, and the rarest word of each key phrase."""
+    """Places of the rarest words of every licence text.
+
+    Of each text, rarest first, so many words are indexed that they have the
+    weight that may be missing and half of the rest.
+    """
 
     def __init__(self, phrases: list[tuple[str, str]], notices: list[tuple[str, str, str]], frequency: dict[str, int], n_docs: int):
-        self.templates = [Template(words_of(p), label, words_of(p), True) for p, label in phrases]
-        self.templates += [Template(words_of(t), label, words_of(k), False) for t, label, k in notices]
-        self.idf = {
-            w: math.log((n_docs + 1) / (frequency.get(w.decode(), 0) + 1)) + 1e-9 for t in self.templates for w in t.words
-        }
+        def weight(word: bytes) -> float:
+            return math.log((n_docs + 1) / (frequency.get(word.decode(), 0) + 1)) + 1e-9
+
+        self.templates: list[Template] = []
+        self.n_phrases = len(phrases)
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, t in enumerate(self.templates):
-            # A template can only be present with its key phrase, and that only with its rarest word.
-            rarest = max(t.key, key=lambda w: (self.idf[w], w))
-            self.postings[rarest] += [(number, at) for at, w in enumerate(t.words) if w == rarest]
-
-    def scan(self, words: list[bytes], least: float = 0.8) -> list[tuple[int, int, float]]:
-        """``(template, start, share)`` of every place with ``least`` of the template's words by weight and its key phrase."""
-        rare = self.postings.keys() & set(words)
-        if not rare:
-            return []
-        starts = {(number, at - offset) for at, w in enumerate(words) if w in rare for number, offset in self.postings[w]}
-        found = []
-        for number, start in starts:
+        for number, (text, label, *key) in enumerate([*phrases, *notices]):
+            words = words_of(text)
+            least, shift = (LEAST, min(SHIFT, len(words) // 4)) if key else (1.0, 0)
+            t = Template(words, label, words_of(key[0]) if key else words, least, shift, [weight(w) for w in words])
+            self.templates.append(t)
+            total, indexed = sum(t.weights), 0.0
+            for word in sorted(set(words), key=lambda w: (-weight(w), w)):
+                places = [i for i, w in enumerate(words) if w == word]
+                self.postings[word] += [(number, i) for i in places]
+                indexed += len(places) * weight(word)
+                if indexed > total * (1 - least / 2):
+                    break
+            t.needed = indexed - (1 - least) * total - 1e-6
+
+    def starts(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """``(template, start)`` wherever the looked-up words that agree on a start weigh enough."""
+        held = self.postings.keys() & set(words)
+        present: dict[int, float] = defaultdict(float)
+        for word in held:
+            for number, offset in self.postings[word]:
+                present[number] += self.templates[number].weights[offset]
+        likely = {n for n, weight in present.items() if weight >= self.templates[n].needed}
+        if not likely:
+            return
+        wanted = {w: places for w in held if (places := [p for p in self.postings[w] if p[0] in likely])}
+        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for at, word in enumerate(words):
+            for number, offset in wanted.get(word, ()):
+                hits[number].append((at - offset, offset))
+        for number, found in hits.items():
             t = self.templates[number]
-            if start < 0:
-                continue
-            here = words[start : start + len(t.words)]
-            if t.is_phrase:
-                if here == t.words:
-                    found.append((number, start, 1.0))
+            found.sort()
+            near: dict[int, int] = defaultdict(int)  # hits of each word of the text around this start
+            weight, first, last, previous = 0.0, 0, 0, None
+            for start, _ in found:
+                if start == previous:
+                    continue
+                previous = start
+                while last < len(found) and found[last][0] <= start + t.shift:
+                    offset = found[last][1]
+                    weight += 0.0 if near[offset] else t.weights[offset]
+                    near[offset] += 1
+                    last += 1
+                while found[first][0] < start - t.shift:
+                    offset = found[first][1]
+                    near[offset] -= 1
+                    weight -= 0.0 if near[offset] else t.weights[offset]
+                    first += 1
+                if weight >= t.needed:
+                    yield number, start
+
+    def agreement(self, number: int, words: list[bytes], start: int) -> float:
+        """Share of a licence text found from ``start`` on, by weight; 0 without its key phrase."""
+        t = self.templates[number]
+        low, high = max(0, start - t.shift), max(0, start + len(t.words) + t.shift)
+        here = words[low:high]
+        if not any(here[i : i + len(t.key)] == t.key for i in range(len(here))):
+            return 0.0
+        found = 0.0
+        for i, (word, weight) in enumerate(zip(t.words, t.weights, strict=True), start):
+            if word in words[max(0, i - t.shift) : max(0, i + t.shift + 1)]:
+                found += weight
+        return min(1.0, found / sum(t.weights))
+
+    def scan(self, words: list[bytes]) -> list[tuple[int, int, float]]:
+        """``(template, start, share)`` of every place of a licence text; of starts within a text's length, the best."""
+        found: list[tuple[int, int, float]] = []
+        for number, start in self.starts(words):
+            t = self.templates[number]
+            share = self.agreement(number, words, start)
+            if share < t.least - 1e-9:
                 continue
-            weight = sum(self.idf[a] for a, b in zip(t.words, here) if a == b)
-            share = weight / sum(self.idf[w] for w in t.words)
-            size = len(t.key)
-            if share >= least and any(here[i : i + size] == t.key for i in range(len(here))):
+            start = max(0, start)
+            if number >= self.n_phrases and found and found[-1][0] == number and start - found[-1][1] < len(t.words) // 2:
+                if share > found[-1][2]:
+                    found[-1] = (number, start, share)
+            else:
                 found.append((number, start, share))
         return found
 
@@ -124,7 +167,7 @@ def scan_licenses(
     def scan(text: str | None) -> tuple:
         words = words_of(text)
         found = index.scan(words)
-        base = [(start, index.templates[n].label) for n, start, _ in found if index.templates[n].is_phrase]
+        base = [(start, index.templates[n].label) for n, start, _ in found if n < len(phrases)]
         starts = [start for start, _ in base]
         places = sorted({(start, index.templates[n].label, share) for n, start, share in found})
         return (
