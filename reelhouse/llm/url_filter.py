@@ -3,10 +3,11 @@
 URLs of one host that differ only in an id or a page number come from the
 same template.  Path segments with digits become wildcards, and so do the
 children of any node with too many different ones.  Sibling templates whose
-labelled shares of bad URLs do not differ significantly are merged, and
-templates without labels join such a branch.  A template is rejected when its
-branch has bad URLs and their share, smoothed towards that of its host and of
-all URLs, is above a threshold.  All of this runs on counts per template, never
+labelled shares of bad URLs do not differ significantly are merged.  A template
+is rejected when its branch has bad URLs and their share, smoothed towards that
+of the same template on other hosts, is above a threshold.  One without labels
+on its host is judged by the other hosts, and one without labels anywhere joins
+a branch beside it.  All of this runs on counts per template, never
 on single URLs.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from reelhouse.llm.text import settled
 
 WILDCARD = "*"
+#: Levels of a path that are told apart; what lies deeper is one wildcard.
+DEPTH = 12
 
 
 def host_of(url: Column) -> Column:
@@ -62,7 +65,8 @@ def generalise(templates: DataFrame, depth: int, max_children: int) -> DataFrame
     wildcard share their subtree from there on.
     """
     out = templates.withColumn("template", F.col("segments"))
-    for level in range(1, depth + 1):
+    deepest = templates.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(1, min(depth, deepest) + 1):
         parent = F.slice("template", 1, level - 1)
         child = F.get("template", F.lit(level - 1))
         nodes = out.filter(child.isNotNull()).select("host", parent.alias("parent"), child.alias("child")).distinct()
@@ -74,20 +78,25 @@ def generalise(templates: DataFrame, depth: int, max_children: int) -> DataFrame
         out = out.withColumn("parent", parent).join(wide, ["host", "parent"], "left").withColumn(
             "template", F.when(F.col("wide") & child.isNotNull(), merged).otherwise(F.col("template"))
         ).drop("parent", "wide")
+        if level % 3 == 0:
+            out = settled(out)
     return out
 
 
 def score_templates(
-    urls: DataFrame, depth: int = 3, max_children: int = 50, z: float = 1.96, strength: float = 10.0
+    urls: DataFrame, depth: int = DEPTH, max_children: int = 50, z: float = 1.96, strength: float = 10.0
 ) -> DataFrame:
     """Smoothed share of bad URLs per template.
 
     ``urls`` has ``host, segments, bad`` with ``bad`` TRUE, FALSE or NULL where
     unlabelled.  Sibling nodes of a host's tree are ordered by their share of
     bad URLs; two neighbours stay in one branch unless a two-proportion test
-    tells them apart at ``z`` standard errors.  A template without labels joins
-    the least bad branch beside it, or beside its nearest ancestor that has
-    labelled siblings.  A branch without bad URLs has a badness of 0, whatever
+    tells them apart at ``z`` standard errors.  The share of a branch is smoothed
+    towards the mean share of the same node on other hosts, each of which
+    counts once however large it is.  That mean alone judges a template without
+    labels on its host.  If no host has labels of it, it joins the least bad
+    branch beside it, or beside its nearest ancestor that has labelled siblings.
+    Without bad URLs in its evidence a template has a badness of 0, whatever
     the rest of its host is like.  Returns ``host, segments, template, badness``.
     """
     counts = settled(
@@ -130,25 +139,35 @@ def score_templates(
     # A node with labels below it but none of its own is judged by those.
     evidence = own.withColumn("rank", F.lit(1)).unionByName(joined.withColumn("rank", F.lit(0)))
     evidence = evidence.groupBy("host", "node").agg(F.max(F.struct("rank", "branch_n", "branch_bad")).alias("best"))
-    evidence = evidence.select("host", "node", "best.branch_n", "best.branch_bad")
+    evidence = evidence.select("host", "node", (F.col("best.rank") == 1).alias("own"), "best.branch_n", "best.branch_bad")
+    own_share = labelled.select("host", "node", "share")
+    everywhere = settled(labelled.groupBy("node").agg(F.count(F.lit(1)).alias("hosts"), F.sum("share").alias("shares")))
 
     hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     n_all, bad_all = templates.agg(F.sum("n"), F.sum("bad")).first()
     overall = (bad_all or 0) / n_all if n_all else 0.0
     host_share = (F.col("host_bad") + strength * overall) / (F.col("host_n") + strength)
-    smoothed = (F.col("branch_bad") + strength * host_share) / (F.col("branch_n") + strength)
+    others = F.coalesce("hosts", F.lit(0)) - F.col("share").isNotNull().cast("int")
+    other_shares = F.coalesce("shares", F.lit(0.0)) - F.coalesce("share", F.lit(0.0))
+    elsewhere = (other_shares + overall) / (others + 1)  # as if one more host had the share of all URLs
+    prior = F.when(others > 0, elsewhere).otherwise(host_share)
+    smoothed = (F.col("branch_bad") + strength * prior) / (F.col("branch_n") + strength)
+    by_others = ~F.coalesce("own", F.lit(False)) & (others > 0)
+    badness = F.when(by_others, F.when(other_shares > 0, elsewhere)).when(F.col("branch_bad") > 0, smoothed)
     scored = (
         templates.select("host", "template", "node")
         .join(evidence, ["host", "node"], "left")
+        .join(own_share, ["host", "node"], "left")
+        .join(everywhere, "node", "left")
         .join(hosts, "host")
-        .select("host", "template", F.when(F.col("branch_bad") > 0, smoothed).otherwise(0.0).alias("badness"))
+        .select("host", "template", F.coalesce(badness, F.lit(0.0)).alias("badness"))
     )
     return settled(mapped.select("host", "segments", "template").join(scored, ["host", "template"]))
 
 
 def filter_urls(
     pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-    threshold: float = 0.5, depth: int = 3, max_children: int = 50,
+    threshold: float = 0.5, depth: int = DEPTH, max_children: int = 50,
 ) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, template, badness``.
 
