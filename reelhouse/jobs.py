@@ -27,6 +27,7 @@ from reelhouse.streaming import reports
 from reelhouse.streaming.ingest import read_ingested, read_quarantine, start_checked_ingest, start_ingest
 from reelhouse.streaming.keyed import read_keyed, stream_to_keyed_table
 from reelhouse.streaming.repeats import append_without_repeats
+from reelhouse.streaming.silence import read_silences, start_silence_alerts
 from reelhouse.streaming.sinks import drain, read_batches, stream_to_folder
 from reelhouse.streaming.timed_join import PAIR_DDL, append_movie_director_pairs
 from reelhouse.streaming.upsert import read_movie_table, start_movie_upsert
@@ -509,6 +510,13 @@ def feed_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _drain_report(spark, "feed-sessions", reports.feed_activity_sessions(stream_feeds(spark, root)), "complete")
 
 
+def feed_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Times of a minute or more in which a topic partition sent nothing, noted as the three feeds stream in."""
+    base = run_dir(spark, "feed-silences")
+    drain(start_silence_alerts(stream_feeds(spark, root), f"{base}/alerts", f"{base}/checkpoint", available_now=True))
+    return read_silences(spark, f"{base}/alerts")
+
+
 def daily_top_movies_by_roles(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day, the ten movies with the most role records in the stream.
 
