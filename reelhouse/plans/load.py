@@ -4,7 +4,8 @@
 actors, movies_genres and female_count tables, in that order; a table is
 written only after the one before it succeeded, so a failure leaves the
 earlier tables loaded.  Reruns append the same rows again, as an
-append-only warehouse does.
+append-only warehouse does; ``refresh_batch_tables`` brings the tables up to
+date instead.
 """
 
 from __future__ import annotations
@@ -15,11 +16,48 @@ from pyspark.sql import functions as F
 from reelhouse.plans.exports import female_count, female_people, movie_genres
 from reelhouse.schemas import FEEDS, TABLE_DDL
 from reelhouse.sources.exports import read_csv
-from reelhouse.sources.warehouse import PARQUET, TableFormat, append_table, create_tables, read_warehouse_table
+from reelhouse.sources.warehouse import (
+    LOAD_COLUMN,
+    PARQUET,
+    BatchLoad,
+    TableFormat,
+    append_table,
+    batch_loads,
+    conform,
+    create_tables,
+    file_names,
+    file_writer,
+    path_exists,
+    read_warehouse_table,
+    table_location,
+)
 from reelhouse.streaming.ingest import start_ingest
-from reelhouse.streaming.sinks import drain
+from reelhouse.streaming.sinks import drain, write_batch
 
 LOAD_ORDER = ("directors", "actors", "movies_genres", "female_count")
+#: The loads of exports are numbered under this name, so that a refresh can replace them.
+EXPORTS = "exports"
+
+
+def export_tables(spark: SparkSession, directors_csv: str, actors_csv: str, genres_csv: str) -> dict[str, DataFrame]:
+    """The rows that the three exports give for each table, in load order."""
+    directors = read_csv(spark, directors_csv)
+    actors = read_csv(spark, actors_csv)
+    return {
+        "directors": female_people(directors),
+        "actors": female_people(actors),
+        "movies_genres": movie_genres(read_csv(spark, genres_csv)),
+        "female_count": female_count(directors, actors),
+    }
+
+
+def next_load(spark: SparkSession, warehouse: str, table: str, stored: TableFormat) -> int:
+    """The number of a table's next load of exports; only one job at a time may load them."""
+    path = table_location(warehouse, table)
+    if not path_exists(spark, path):
+        return 0
+    loads = batch_loads(file_names(spark, path, stored))[0]
+    return max((load.last + 1 for load in loads if load.stream == EXPORTS), default=0)
 
 
 def load_batch(
@@ -36,19 +74,67 @@ def load_batch(
     nameless and repeated female rows count there but are not stored in
     the people tables.
     """
-    directors = read_csv(spark, directors_csv)
-    actors = read_csv(spark, actors_csv)
-    genres = read_csv(spark, genres_csv)
-    frames = {
-        "directors": female_people(directors),
-        "actors": female_people(actors),
-        "movies_genres": movie_genres(genres),
-        "female_count": female_count(directors, actors),
-    }
-    written = [(name, append_table(frames[name], warehouse, name, stored)) for name in LOAD_ORDER]
+    frames = export_tables(spark, directors_csv, actors_csv, genres_csv)
+    written = []
+    for name in LOAD_ORDER:
+        number = next_load(spark, warehouse, name, stored)
+        load = BatchLoad(EXPORTS, number, number)
+        written.append((name, append_table(frames[name], warehouse, name, stored, load.load_id)))
     return spark.createDataFrame(written, "table_name STRING, rows_appended BIGINT")
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> tuple[int, int, int]:
+    """Rows of ``old``, rows that ``new`` has more of, and rows that it has fewer of.
+
+    Whole rows are compared with their number of copies; NULLs are equal.
+    """
+    sides = old.withColumn("change", F.lit(-1)).unionByName(new.withColumn("change", F.lit(1)))
+    copies = sides.groupBy(*old.columns).agg(F.sum("change").alias("change"), F.count_if(F.col("change") < 0).alias("before"))
+    figures = copies.agg(
+        F.sum("before"), F.sum(F.greatest("change", F.lit(0))), F.sum(F.greatest(-F.col("change"), F.lit(0)))
+    ).first()
+    return tuple(n or 0 for n in figures)
+
+
+def refresh_batch_tables(
+    spark: SparkSession,
+    directors_csv: str,
+    actors_csv: str,
+    genres_csv: str,
+    warehouse: str,
+    stored: TableFormat = PARQUET,
+) -> DataFrame:
+    """Bring the four tables of ``load_batch`` to what newer exports say.
+
+    Afterwards each table holds what a load of these exports alone would have
+    written.  Returns ``table_name, rows_before, added, removed, rows_after``;
+    a changed row counts as one removed and one added.
+
+    A table that differs gets one new load that takes the place of all earlier
+    loads of exports in the moment its write commits, so readers never see a
+    half-refreshed or doubled table, and a refresh that stopped can run again.
+    A table that doesn't differ isn't written.  The replaced files stay on disk
+    for readers that still use them; a retention job of the storage may remove
+    them.
+    """
+    frames = export_tables(spark, directors_csv, actors_csv, genres_csv)
+    create_tables(spark, warehouse, LOAD_ORDER, stored)
+    figures = []
+    for name in LOAD_ORDER:
+        before, added, removed = row_changes(read_warehouse_table(spark, warehouse, name, stored), conform(frames[name], name))
+        after = before + added - removed
+        if added or removed:
+            load_id = BatchLoad(EXPORTS, 0, max(1, next_load(spark, warehouse, name, stored))).load_id
+            path = table_location(warehouse, name)
+            if after:
+                write_batch(conform(frames[name], name), path, load_id, stored)
+            else:  # a partitioned write of no rows would leave no load behind
+                file_writer(conform(frames[name], name), stored).save(f"{path}/{LOAD_COLUMN}={load_id}")
+        figures.append((name, before, added, removed, after))
+    ddl = "table_name STRING, rows_before BIGINT, added BIGINT, removed BIGINT, rows_after BIGINT"
+    return spark.createDataFrame(figures, ddl)
+
+
 def publish_lines(spark: SparkSession, path: str, sink: str, *, kafka: dict[str, str] | None = None) -> DataFrame:
     """Publish every line of a text file as one keyless record.
 

@@ -99,14 +99,16 @@ def save_table(df: DataFrame, table: str, format: str, mode: str = "append", **o
     conform(df, table).write.format(format).mode(mode).options(**options).save()
 
 
-def append_table(df: DataFrame, warehouse: str, table: str, stored: TableFormat = PARQUET) -> int:
+def append_table(
+    df: DataFrame, warehouse: str, table: str, stored: TableFormat = PARQUET, load_id: str | None = None
+) -> int:
     """Append ``df`` to a table and return the number of rows this write added.
 
     Each append lands in its own ``load_id=<id>`` folder, so the input is
     computed once and the rows of this load are counted in that folder alone
     (for Parquet, from its footers); readers hide the column.
     """
-    load_id = uuid.uuid4().hex
+    load_id = load_id or uuid.uuid4().hex
     location = table_location(warehouse, table)
     rows = conform(df, table).withColumn(LOAD_COLUMN, F.lit(load_id))
     file_writer(rows, stored).mode("append").partitionBy(LOAD_COLUMN).save(location)
@@ -142,6 +144,11 @@ def batch_loads(files: Iterable[str]) -> tuple[list[BatchLoad], list[BatchLoad]]
     return current, replaced
 
 
+def file_names(spark: SparkSession, path: str, stored: TableFormat = PARQUET) -> list[str]:
+    """All data files under ``path``, those of replaced loads included."""
+    return spark.read.schema("none INT").format(stored.name).load(path).inputFiles()
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType, stored: TableFormat = PARQUET) -> DataFrame:
     """The rows under ``path`` with the columns of ``schema``; bookkeeping columns and replaced loads are hidden.
 

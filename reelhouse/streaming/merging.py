@@ -23,6 +23,7 @@ from reelhouse.sources.warehouse import (
     BatchLoad,
     TableFormat,
     batch_loads,
+    file_names,
     read_warehouse_table,
     table_location,
 )
@@ -44,13 +45,9 @@ def load_folder(path: str, load: BatchLoad) -> str:
     return f"{path}/{LOAD_COLUMN}={load.load_id}"
 
 
-def _all_files(spark: SparkSession, path: str, stored: TableFormat) -> list[str]:
-    return spark.read.schema("none INT").format(stored.name).load(path).inputFiles()
-
-
 def table_files(spark: SparkSession, path: str, stored: TableFormat = PARQUET) -> list[str]:
     """The data files of a table's loads, without those of replaced loads."""
-    files = _all_files(spark, path, stored)
+    files = file_names(spark, path, stored)
     replaced = {b.load_id for b in batch_loads(files)[1]}
     return [f for f in files if (load := LOAD.search(f)) and load[1] not in replaced]
 
@@ -67,7 +64,7 @@ def merge_loads(
     rows of them; then every load takes part, however large.
     """
     groups: list[list[tuple[BatchLoad, int]]] = [[]]
-    for load in batch_loads(_all_files(spark, path, stored))[0]:
+    for load in batch_loads(file_names(spark, path, stored))[0]:
         if stream not in (None, load.stream):
             continue
         store, folder = file_system(spark, load_folder(path, load))
