@@ -1,10 +1,12 @@
 """Exact duplicates found with a two-pass Bloom filter.
 
-The first pass hashes every text and counts how often each cell of a
-fixed-size bit table is hit; cells hit more than once become a Bloom filter
-of possibly repeated hashes.  The second pass tests each row against it:
-only rows whose cells were all hit twice are shuffled and compared by their
-full SHA-256, every other row is unique and passes straight through.
+The first pass hashes every text and counts how often each cell of a bit
+table is hit, which moves two cell numbers a row and no texts; cells hit more
+than once become a Bloom filter of possibly repeated hashes.  The second pass
+tests each row against it: only rows whose cells were all hit twice are
+shuffled and compared by their full SHA-256, every other row is unique and
+passes straight through.  The table grows with the corpus, so that the share
+of unique rows that take the shuffled way stays below two in a hundred.
 """
 
 from __future__ import annotations
@@ -16,6 +18,15 @@ from reelhouse.llm.text import settled
 
 #: Bits that one bitmap row covers, as fixed by Spark's bitmap functions.
 BITMAP_BITS = 32768
+#: Cells for each row: two hits a row then leave 12% of the cells hit by any other row, and 1.4% of both.
+CELLS_PER_ROW = 16
+#: Largest filter, 256 MB, as every executor holds it.
+MAX_FILTER_BITS = 1 << 31
+
+
+def filter_size(rows: int) -> int:
+    """Bits of the filter for a number of rows, in whole bitmap rows."""
+    return min(max(1, -(-rows * CELLS_PER_ROW // BITMAP_BITS)) * BITMAP_BITS, MAX_FILTER_BITS)
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,7 +59,7 @@ def _is_set(bits: Column, cell: Column) -> Column:
 
 
 def find_exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = 1 << 26
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """One row per document with the document that stands for its text.
 
@@ -59,11 +70,12 @@ def find_exact_duplicates(
     an empty result, and rows repeated under one id count towards
     ``group_size`` and are kept or dropped together.
 
-    ``filter_bits`` fixes the size of the filter, and so what is broadcast:
-    8 MB at the default.  When a corpus outgrows it, more unique rows take the
-    shuffled way and the result stays the same; raise it with the corpus.
+    ``filter_bits`` is the size of the filter, and so of what is broadcast: by
+    default two bytes a row, up to 256 MB.  Beyond 134 million rows more unique
+    rows take the shuffled way, and the result stays the same.
     """
     digests = settled(text_digests(docs, id_col, text_col))
+    filter_bits = filter_bits or filter_size(digests.count())
     bitmaps = F.broadcast(repeated_cells(digests, filter_bits))
     first, second = _cells(F.col("text_sha256"), filter_bits)
     tested = digests

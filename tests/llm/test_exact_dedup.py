@@ -4,7 +4,9 @@ from collections import defaultdict
 
 from helpers import ODD_TEXTS, by_id, documents, made_up_texts
 
-from reelhouse.llm.exact_dedup import find_exact_duplicates
+from pyspark.sql import functions as F
+
+from reelhouse.llm.exact_dedup import MAX_FILTER_BITS, filter_size, find_exact_duplicates, repeated_cells
 
 
 def brute_force(rows):
@@ -33,6 +35,15 @@ def test_full_filter_still_gives_whole_groups(spark):
     assert got[3001].keep_id == 3000 and got[3001].group_size == 2
 
 
+def test_filter_grows_with_the_corpus(spark):
+    """Few cells are hit twice by chance, for a small corpus and for one ten times as large."""
+    assert filter_size(0) == 32768 and filter_size(10**12) == MAX_FILTER_BITS
+    for rows in (20_000, 200_000):
+        digests = spark.range(rows).select(F.sha2(F.col("id").cast("string").cast("binary"), 256).alias("text_sha256"))
+        cells = repeated_cells(digests, filter_size(rows)).agg(F.sum(F.bitmap_count("bits"))).first()[0]
+        assert cells < 0.01 * filter_size(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert find_exact_duplicates(documents(spark, [])).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (4, "ab"), (None, "c"), (5, "d"), (5, "d")], "doc_id long, text string")
