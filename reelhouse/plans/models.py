@@ -58,24 +58,52 @@ def name_tokens(first_name, kind):
     return F.concat(F.array(*feats), *grams)
 
 
+def name_shares(train: DataFrame) -> DataFrame:
+    """Smoothed share of women per name, for names with a clear majority."""
+    counts = train.groupBy("name").agg(F.sum("label").alias("women"), F.count(F.lit(1)).alias("people"))
+    clear = counts.where(F.col("women") * 2 != F.col("people"))
+    return clear.select("name", ((F.col("women") + 1) / (F.col("people") + 2)).alias("name_share"))
+
+
+def _gender_scores(train: DataFrame, people: DataFrame) -> DataFrame:
+    """``people`` with the shares of women that their name, the spelling model and all of ``train`` suggest."""
+    model = LogisticRegression(maxIter=100, regParam=0.003, elasticNetParam=0.0).fit(train)
+    overall = train.agg(F.avg("label")).first()[0]
+    scored = model.transform(people).withColumns(
+        {"model_share": vector_to_array("probability")[1], "overall_share": F.lit(overall)}
+    )
+    return scored.join(name_shares(train), "name", "left")
+
+
 def predict_missing_gender(raw_directors: DataFrame, raw_actors: DataFrame) -> DataFrame:
     """Learn gender from first names and score every person with a first name.
 
-    Logistic regression on hashed name features, trained on people of class
-    F or M whose id is not a multiple of five.  ``p_female`` is the model's
-    probability of class F; ``predicted_class`` is 'F' from 0.5 up.
+    Training rows are people of class F or M whose id is not a multiple of
+    five.  A name that mostly one class bears there gets its own smoothed share
+    of women.  For other names a logistic regression on the spelling decides,
+    unless the share of women among all is right more often for the new names in
+    a quarter of the training rows, as can be when they are few.
+    ``predicted_class`` is 'F' from a ``p_female`` of 0.5 up.
     """
     people = people_first_names(raw_directors, raw_actors).where(F.col("first_name").isNotNull())
-    people = people.withColumn("tokens", name_tokens(F.col("first_name"), F.col("kind")))
+    people = people.withColumns(
+        {"name": F.lower(F.trim("first_name")), "tokens": name_tokens(F.col("first_name"), F.col("kind"))}
+    )
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18)
     featured = tf.transform(people)
     train = featured.where(F.col("gender_class").isin("F", "M") & ~held_out()).withColumn(
         "label", (F.col("gender_class") == "F").cast("double")
     )
-    model = LogisticRegression(maxIter=100, regParam=0.003, elasticNetParam=0.0).fit(train)
-    scored = model.transform(featured)
-    p_female = vector_to_array("probability")[1]
-    return scored.select(
+    quarter = F.col("id") % 5 == 1
+    tried = _gender_scores(train.where(~quarter), train.where(quarter)).where("name_share IS NULL")
+
+    def right(share: str):
+        return F.count_if((F.col(share) >= 0.5) == (F.col("label") == 1))
+
+    by_model, by_overall = tried.agg(right("model_share"), right("overall_share")).first()
+    otherwise = "model_share" if by_model >= by_overall else "overall_share"
+    p_female = F.coalesce("name_share", otherwise)
+    return _gender_scores(train, featured).select(
         "kind",
         "id",
         "gender_class",
