@@ -223,7 +223,9 @@ def people_in_both_exports(raw_directors: DataFrame, raw_actors: DataFrame) -> D
 
     Two such names agree in a form that leaves out at most one character, so
     names are joined on the hashes of those forms instead of being compared all
-    with all.
+    with all.  A name has more forms than characters, which size estimates of
+    the exports don't show, so these joins are merges: none may send a whole
+    side to every executor.
     """
     names = people_names(raw_directors, raw_actors).groupBy("kind", "name_key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
@@ -233,10 +235,10 @@ def people_in_both_exports(raw_directors: DataFrame, raw_actors: DataFrame) -> D
     directors, actors = of_kind("directors", "director"), of_kind("actors", "actor")
     ours = directors.select("director_name", F.explode(shortened("director_name")).alias("form"))
     theirs = actors.select("actor_name", F.explode(shortened("actor_name")).alias("form"))
-    pairs = ours.join(theirs, "form").select("director_name", "actor_name").distinct()
+    pairs = ours.join(theirs.hint("merge"), "form").select("director_name", "actor_name").distinct()
     equal = F.col("director_name") == F.col("actor_name")
     near = pairs.where(equal | one_error_apart("director_name", "actor_name"))
-    return near.join(directors, "director_name").join(actors, "actor_name").select(
+    return near.join(directors.hint("merge"), "director_name").join(actors.hint("merge"), "actor_name").select(
         "director_name", "actor_name", F.when(equal, 0).otherwise(1).alias("typing_errors"), "director_ids", "actor_ids"
     )
 

@@ -37,3 +37,12 @@ def test_names_one_error_apart_are_found(spark):
     got = people_in_both_exports(*frames).collect()
     assert {(r.director_name, r.actor_name): (r.typing_errors, r.director_ids, r.actor_ids) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_no_side_is_sent_whole(spark, tmp_path, capsys):
+    # Small exports, as the size of large ones is underestimated: names made up for this test.
+    for name in ("directors", "actors"):
+        spark.createDataFrame([("1", "1", "Ann", "Lee", "F", "1999")], COLUMNS).write.parquet(str(tmp_path / name))
+    people_in_both_exports(*[spark.read.parquet(str(tmp_path / name)) for name in ("directors", "actors")]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
