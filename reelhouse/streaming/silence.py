@@ -104,8 +104,8 @@ def start_silence_alerts(
             .drop("alerted")
         )
         changed = opened.unionByName(ended).withColumn(VERSION, F.lit(start[0] + batch_id).cast("bigint"))
-        write_batch(changed.coalesce(1), path, f"{stream_id(spark, checkpoint)}-{batch_id}")
-        write_batch(moved.drop("known").coalesce(1), clock_path, batch_id % 2)
+        write_batch(changed.repartition(1), path, f"{stream_id(spark, checkpoint)}-{batch_id}")
+        write_batch(moved.drop("known").repartition(1), clock_path, batch_id % 2)
         moved.unpersist()
         rows.unpersist()
 

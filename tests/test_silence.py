@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+from reelhouse.streaming import silence
 from reelhouse.streaming.silence import read_silences, start_silence_alerts
 from reelhouse.streaming.sinks import drain
 
@@ -51,3 +52,14 @@ def test_alerts_after_every_batch_and_restart(spark, tmp_path):
         got = [tuple(r) for r in read_silences(spark, alerts).collect()]
         assert len(got) == len(set(got))
         assert set(got) == brute_silences(seen)
+
+
+def test_records_are_not_gathered_in_one_task(spark, tmp_path, capsys, monkeypatch):
+    """Alerts go into one file, but the records behind them stay spread."""
+    write = silence.write_batch
+    monkeypatch.setattr(silence, "write_batch", lambda rows, *to: (rows.explain(), write(rows, *to)))
+    feed, alerts, checkpoint = (str(tmp_path / name) for name in ("feed", "alerts", "checkpoint"))
+    spark.createDataFrame(next(made_up_batches(seed=4, count=1)), FEED).write.parquet(feed)
+    drain(start_silence_alerts(spark.readStream.schema(FEED).parquet(feed), alerts, checkpoint, available_now=True))
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Coalesce 1" not in plans
