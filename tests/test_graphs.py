@@ -139,3 +139,13 @@ def test_pagerank_splits_crowded_nodes(spark):
     got = {r.left: r.rank for r in ranks.collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[a] - r) <= 1e-3 * r for a, r in expected.items())
+
+
+def test_pagerank_needs_few_passes(spark):
+    """A long chain of shared movies settles in 15 passes, and the ranks are right."""
+    pairs = [(m, a) for m in range(1, 40) for a in (m, m + 1)] + [(1, a) for a in range(50, 80)]
+    ranks, _ = bipartite_pagerank(frame(spark, pairs).selectExpr("actor_id AS left", "id AS right"), max_iterations=15)
+    expected = brute_pagerank(pairs)
+    got = {r.left: r.rank for r in ranks.collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[a] - r) <= 1e-4 * r for a, r in expected.items())
