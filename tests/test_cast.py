@@ -57,3 +57,10 @@ def test_similar_movies_rank_by_overlap(spark):
         (1, 1, 2, 2, 2 / 3), (1, 2, 5, 2, 2 / 3), (2, 1, 5, 2, 1.0), (2, 2, 1, 2, 2 / 3),
         (3, 1, 1, 1, 0.25), (5, 1, 2, 2, 1.0), (5, 2, 1, 2, 2 / 3),
     ]
+
+
+def test_co_stars_travel_as_lists(spark, capsys):
+    pairs = spark.createDataFrame([(1, 5), (1, 3), (1, 9)], "id long, actor_id long")
+    cast.co_star_pairs(pairs).explain()
+    plan = capsys.readouterr().out
+    assert "actor_b" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "actor_b" in line]
