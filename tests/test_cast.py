@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 from reelhouse.plans import cast
@@ -59,6 +60,19 @@ def test_similar_movies_rank_by_overlap(spark):
     ]
 
 
+def test_similar_movies_against_all_pairs(spark):
+    """Casts above ``crowd`` are counted another way, with the same ranks."""
+    rng = random.Random(3)
+    casts = {m: set(rng.choices(range(1, 30), range(1, 30), k=rng.randint(1, 9))) for m in range(1, 41)}
+    pairs = spark.createDataFrame([(m, a) for m, actors in casts.items() for a in actors], "id long, actor_id long")
+    expected = set()
+    for m, cast_m in casts.items():
+        others = [(-len(cast_m & c) / len(cast_m | c), o, len(cast_m & c)) for o, c in casts.items() if o != m and cast_m & c]
+        expected |= {(m, rank, o, n, -s) for rank, (s, o, n) in enumerate(sorted(others)[:10], 1)}
+    got = [tuple(r) for r in cast.similar_movies(pairs, crowd=5).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_co_stars_travel_as_lists(spark, capsys):
     pairs = spark.createDataFrame([(1, 5), (1, 3), (1, 9)], "id long, actor_id long")
     cast.co_star_pairs(pairs).explain()
