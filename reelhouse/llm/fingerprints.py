@@ -9,7 +9,7 @@ the bits that their filters share beyond what chance explains.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -149,7 +149,7 @@ def overlap(one: bytes, other: bytes, noise: float = 0.1) -> float:
     return float((best_a @ size_a + best_b @ size_b) / (size_a.sum() + size_b.sum()))
 
 
-def in_blocks(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
+def in_blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     """The texts in UTF-8, in groups of about ``BLOCK`` bytes; NULL becomes empty."""
     group: list[bytes] = []
     size = 0
@@ -172,7 +172,7 @@ def entropy_ranks(docs: DataFrame, text_col: str = "text") -> list[int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for group in in_blocks(batch.column(0).to_pylist()):
+            for group in in_blocks(text.as_py() for text in batch.column(0)):
                 data, _, whole = joined(group)
                 for at in range(0, len(data) - WINDOW, BLOCK):
                     levels = entropy_levels(data[at : at + BLOCK + WINDOW - 1])
