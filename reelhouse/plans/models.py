@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import gender_class, lenient_int
+from reelhouse.operators.relational import spread_out
 from reelhouse.plans.movies import finite_score
 from reelhouse.plans.people import people_with_kind
 
@@ -171,10 +172,10 @@ def actor_recommendations(pairs: DataFrame, links: DataFrame, state: DataFrame,
     together = (
         pairs.join(links.select("id", "director_id").distinct(), "id")
         .join(known, "id", "left")
-        .groupBy("director_id", "actor_id")
-        .agg(
-            F.count(F.lit(1)).alias("shared_movies"), F.avg("score").alias("mean_score"), F.max("year").alias("latest_year")
-        )
+        .select("director_id", "actor_id", "score", "year")
+    )
+    together = spread_out(together, "director_id", "actor_id").groupBy("director_id", "actor_id").agg(
+        F.count(F.lit(1)).alias("shared_movies"), F.avg("score").alias("mean_score"), F.max("year").alias("latest_year")
     )
     order = Window.partitionBy("director_id").orderBy(
         F.desc("shared_movies"), F.desc_nulls_last("mean_score"), F.desc_nulls_last("latest_year"), "actor_id"
