@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelhouse.plans import cast, models
+from reelhouse.streaming.repeats import first_copies
 
 
 def crew(spark):
@@ -27,3 +28,10 @@ def test_cast_pairs_are_made_distinct_in_all_partitions(spark):
 
 def test_recommendations_are_counted_in_all_partitions(spark):
     assert dealt_by_number(models.actor_recommendations(*crew(spark)))
+
+
+def test_redelivered_records_are_sorted_after_dealing(spark):
+    rows = spark.range(100).select((F.col("id") % 40).cast("string").alias("record"), F.lit(b"x").alias("value"))
+    out = first_copies(rows)
+    assert dealt_by_number(out)
+    assert out.count() == 40
