@@ -21,6 +21,11 @@ def dealt_by_number(df):
     return "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_collaborations_are_counted_in_all_partitions(spark):
+    pairs, links, _ = crew(spark)
+    assert parts(cast.actor_director_collaborations(pairs, links)) > 1
+
+
 def test_cast_pairs_are_made_distinct_in_all_partitions(spark):
     lines = spark.range(300).select(F.concat_ws(";", F.col("id") % 50, "id", F.lit("Self")).cast("binary").alias("value"))
     assert parts(cast.cast_pairs(lines)) > 1
