@@ -35,6 +35,15 @@ def test_recommendations_are_counted_in_all_partitions(spark):
     assert dealt_by_number(models.actor_recommendations(*crew(spark)))
 
 
+def test_repeat_casting_counts_places_after_the_first_year(spark):
+    pairs = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (3, 8)], "id BIGINT, actor_id BIGINT")
+    links = spark.createDataFrame([(1, 5), (2, 5), (3, 5)], "id BIGINT, director_id BIGINT")
+    state = spark.createDataFrame([(1, 1990), (2, 1990), (3, 1995)], "id BIGINT, year INT")
+    out = cast.repeat_casting_by_director(pairs, links, state)
+    assert [tuple(r) for r in out.collect()] == [(5, 4, 1, 2, 0.25)]
+    assert dealt_by_number(out)
+
+
 def test_redelivered_records_are_sorted_after_dealing(spark):
     rows = spark.range(100).select((F.col("id") % 40).cast("string").alias("record"), F.lit(b"x").alias("value"))
     out = first_copies(rows)
