@@ -44,6 +44,19 @@ def test_repeat_casting_counts_places_after_the_first_year(spark):
     assert dealt_by_number(out)
 
 
+def test_roles_meet_versions_without_being_sorted(spark):
+    roles = spark.sql(
+        "SELECT 0 AS partition, id AS offset, TIMESTAMP'2020-01-02' AS timestamp, CAST(concat(id + 1, ';2;Self') AS BINARY) AS value FROM range(3)"
+    )
+    history = spark.sql(
+        "SELECT id + 1 AS id, 1 AS version, 't' AS title, 1990L AS year, 5D AS score, TIMESTAMP'2020-01-01' AS valid_from, "
+        "CAST(NULL AS TIMESTAMP) AS valid_to FROM range(3)"
+    )
+    out = cast.roles_with_movie_version(roles, history)
+    assert [r.title for r in out.collect()] == ["t"] * 3
+    assert "ShuffledHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_redelivered_records_are_sorted_after_dealing(spark):
     rows = spark.range(100).select((F.col("id") % 40).cast("string").alias("record"), F.lit(b"x").alias("value"))
     out = first_copies(rows)
