@@ -150,11 +150,15 @@ def movie_score_model(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame
 
 
 def movie_genre_clusters(state: DataFrame, genres: DataFrame, cast_sizes: DataFrame, k: int = 8) -> DataFrame:
-    """Group movies by genre mix, release year and cast size with k-means (standardised features)."""
+    """Group movies by genre mix, release year and cast size with k-means.
+
+    Features are scaled but not centred: distances are the same, and the mostly
+    empty genre mixes stay sparse in the rows that k-means keeps in memory.
+    """
     feats, inputs = movie_features(state, genres, cast_sizes)
     feats = feats.withColumn("cast_size", F.log1p("cast_size"))
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(feats)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=11, maxIter=30).fit(scaled)
     return model.transform(scaled).select(
         "id", "title", "year", F.col("cast_size").alias("log_cast_size"), F.col("prediction").alias("cluster")

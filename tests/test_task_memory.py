@@ -1,5 +1,6 @@
 """Rows that are sorted or counted in memory stay spread over all shuffle partitions."""
 
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from reelhouse.plans import cast, models
@@ -62,3 +63,12 @@ def test_redelivered_records_are_sorted_after_dealing(spark):
     out = first_copies(rows)
     assert dealt_by_number(out)
     assert out.count() == 40
+
+
+def test_clusters_keep_genre_mixes_sparse(spark, monkeypatch):
+    seen, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, df: seen.append(df.first()["features"]) or fit(self, df))
+    state = crew(spark)[2].withColumns({"title": F.lit("t"), "genre_id": F.col("id") % 3})
+    genres = state.select("id", F.concat(F.lit("g"), F.col("id") % 5).alias("genre"))
+    models.movie_genre_clusters(state, genres, state.select("id", F.col("id").alias("distinct_actors")))
+    assert isinstance(seen[0], SparseVector)
