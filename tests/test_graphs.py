@@ -87,6 +87,28 @@ def test_components(spark, seed):
     assert got == brute_components(pairs)
 
 
+def test_components_join_all_edges_in_the_first_round_only(spark, monkeypatch):
+    pairs = random_pairs(1)
+    edges = frame(spark, pairs)
+    join, joined = type(edges).join, []
+
+    def counted(self, *args, **kwargs):
+        joined.append(self.count())
+        return join(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(edges), "join", counted)
+    graphs.costar_components(edges).collect()
+    assert len(joined) > 2
+    assert [n for n in joined if n >= len(pairs)] == [len(pairs)] * 2
+
+
+def test_components_of_a_long_chain_and_of_no_edges(spark):
+    chain = [(n, a) for n in range(1, 12) for a in (n, n + 1)] + [(50, 90), (51, 90)]
+    got = {r.actor_id: r.component for r in graphs.costar_components(frame(spark, chain * 2)).collect()}
+    assert got == {**dict.fromkeys(range(1, 13), 1), 90: 90}
+    assert graphs.costar_components(frame(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("seed", [1, 3])
 def test_hops(spark, seed):
     pairs = random_pairs(seed)
