@@ -31,8 +31,8 @@ from reelhouse.sources.warehouse import (
     read_warehouse_table,
     table_location,
 )
-from reelhouse.streaming.ingest import start_ingest
-from reelhouse.streaming.sinks import drain, write_batch
+from reelhouse.streaming.ingest import ingest_all
+from reelhouse.streaming.sinks import write_batch
 
 LOAD_ORDER = ("directors", "actors", "movies_genres", "female_count")
 #: The loads of exports are numbered under this name, so that a refresh can replace them.
@@ -177,17 +177,7 @@ def run_all_loads(
     """
     create_tables(spark, warehouse, stored=stored)
     load_batch(spark, directors_csv, actors_csv, genres_csv, warehouse, stored)
-    running = [
-        start_ingest(feeds[topic], spec, warehouse, f"{checkpoints}/{spec.table}", available_now=available_now, stored=stored)
-        for topic, spec in FEEDS.items()
-    ]
-    try:
-        for query in running:
-            drain(query)
-    finally:
-        for query in running:
-            if query.isActive:
-                query.stop()
+    ingest_all(feeds, warehouse, checkpoints, available_now=available_now, stored=stored)
     counts = [(name, read_warehouse_table(spark, warehouse, name, stored).count()) for name in TABLE_DDL]
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
 
